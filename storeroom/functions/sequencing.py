@@ -141,3 +141,39 @@ def top_positions(df: DataFrame, order: Sequence, limit: int, offset: int = 0,
     page = page.limit(limit)
     return page.withColumn(
         out, (F.lit(offset) + F.row_number().over(Window.orderBy(*order))).cast("long"))
+
+
+def carry_before(df: DataFrame, keys: Sequence[str], order_col: str,
+                 items: dict[str, tuple[Column, Column]],
+                 buckets: int | None = None) -> DataFrame:
+    """Per key, the last value set strictly before each row, in ``order_col`` order.
+
+    ``items`` maps an output name to ``(flag, value)``: a row sets the item when
+    ``flag`` is true, and may set it to NULL.  Adds ``<name>_before``, a struct
+    ``{v}`` holding the last value set earlier for the same key, or NULL when
+    nothing was set before (the caller then falls back to the snapshot value).
+    Runs per ``(key, bucket)`` with the carry between buckets taken from a
+    per-bucket aggregate, so a hot key is never ranked in a single task.
+    """
+    keys = list(keys)
+    keyed = with_range_bucket(df, order_col, buckets)
+    local_w = Window.partitionBy(*keys, _BUCKET).orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, -1)
+    carry_w = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(
+        Window.unboundedPreceding, -1)
+    setters = {name: F.when(flag, F.struct(value.alias("v"))) for name, (flag, value) in
+               items.items()}
+    local = keyed
+    for name, setter in setters.items():
+        local = local.withColumn(f"_lb_{name}", F.last(setter, ignorenulls=True).over(local_w))
+    per_bucket = keyed.groupBy(*keys, _BUCKET).agg(*[
+        F.max_by(setter, F.when(setter.isNotNull(), F.col(order_col))).alias(f"_bl_{name}")
+        for name, setter in setters.items()])
+    carries = per_bucket.select(*keys, _BUCKET, *[
+        F.last(f"_bl_{name}", ignorenulls=True).over(carry_w).alias(f"_cb_{name}")
+        for name in setters])
+    out = local.join(carries, [*keys, _BUCKET])
+    for name in setters:
+        out = out.withColumn(f"{name}_before", F.coalesce(f"_lb_{name}", f"_cb_{name}")).drop(
+            f"_lb_{name}", f"_cb_{name}")
+    return out.drop(_BUCKET)
