@@ -681,3 +681,47 @@ def stock_settings(store: Store, updates: DataFrame,
 
 def stock_update_messages(feed: DataFrame) -> DataFrame:
     return feed_messages(feed, "stock_update").select("seq", "ts", "product_id", "stock")
+
+
+def update_tracking(store: Store, updates: DataFrame) -> RuleResult:
+    """Courier updates ``(seq, ts, order_id, shipping_status, set_tracking_number,
+    tracking_number)``: set shipping status and tracking number (cleared when the
+    update omits it) and stamp ``last_updated``; a NULL shipping status is
+    rejected.  Unknown orders are ignored.  Order-change effects follow.
+
+    The report has one row per existing order with an applied update:
+    ``order_id, shipping_status, tracking_number, last_updated`` after the run.
+    """
+    valid = updates.where(F.col("shipping_status").isNotNull())
+    changes = valid.select(
+        "seq", F.lit(0).alias("step"), "ts", "order_id", F.lit(False).alias("set_status"),
+        F.lit(None).cast("string").alias("status"), F.lit(True).alias("set_shipping_status"),
+        "shipping_status", F.lit(True).alias("set_tracking_number"),
+        F.when(F.coalesce(F.col("set_tracking_number"), F.lit(False)), F.col("tracking_number"))
+        .alias("tracking_number"))
+    result = order_change_effects(store, changes)
+    touched = result.decisions.where(F.col("outcome") == "applied").select("order_id").distinct()
+    report = result.store.orders.join(touched, "order_id", "left_semi").select(
+        "order_id", "shipping_status", "tracking_number", "last_updated")
+    return RuleResult(report, result.store, result.changed, result.messages, result.decisions)
+
+
+def bulk_order_status(store: Store, ids: DataFrame, status: str, as_of) -> RuleResult:
+    """Set one status on the listed orders (repeats act once), stamped ``as_of``.
+
+    Order-change effects follow (a change to Cancelled restocks once and is
+    logged).  The report lists ``order_id, product_id, status, last_updated``
+    of each listed existing order after the run.
+    """
+    listed = ids.select("order_id").distinct()
+    changes = listed.select(
+        F.col("order_id").alias("seq"), F.lit(0).alias("step"), ts_lit(as_of).alias("ts"),
+        "order_id", F.lit(True).alias("set_status"), F.lit(status).alias("status"),
+        F.lit(False).alias("set_shipping_status"),
+        F.lit(None).cast("string").alias("shipping_status"),
+        F.lit(False).alias("set_tracking_number"),
+        F.lit(None).cast("string").alias("tracking_number"))
+    result = order_change_effects(store, changes)
+    report = result.store.orders.join(listed, "order_id", "left_semi").select(
+        "order_id", "product_id", "status", "last_updated")
+    return RuleResult(report, result.store, result.changed, result.messages, result.decisions)
