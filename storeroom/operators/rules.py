@@ -1,7 +1,9 @@
 """Business rules over change feeds: orders, checkouts, order edits, returns, stock.
 
 Each rule turns a batch of change messages into new table snapshots and effect
-rows (stock moves, alerts, activity log, notifications, payments).  A batch gives
+rows (stock moves, alerts, activity log, notifications, payments).  Per-message
+decisions, which several outputs reuse, are cut from their lineage with a
+reliable ``checkpoint()`` in the session's checkpoint directory.  A batch gives
 the same result as applying its messages one at a time in ``seq`` order: every
 per-key sequence (an order's edits, a product's stock) is evaluated with the
 bucketed scans of :mod:`storeroom.functions.sequencing`, so a hot product or
@@ -223,7 +225,7 @@ def admit_orders(store: Store, requests: DataFrame,
                 .otherwise(F.lit("out_of_stock")))
     stock_after = F.when(s0 > 0, s0 - F.least(rank, s0)).otherwise(s0).cast("int")
     decided = rows.withColumn("decision", decision).withColumn(
-        "stock_after", F.when(F.col("_known"), stock_after))
+        "stock_after", F.when(F.col("_known"), stock_after)).checkpoint()
     admitted = next_ids(decided.where(F.col("decision") == "admitted"), store.orders,
                         "order_id", ["seq"], "order_id")
     decisions = decided.join(admitted.select("seq", "order_id"), "seq", "left").select(
@@ -311,7 +313,7 @@ def checkout_orders(store: Store, checkouts: DataFrame,
     # A NULL quantity never fits: give it a demand no stock can meet.
     demand = F.when(F.col("quantity").isNull(), F.lit(1 << 40)).otherwise(F.col("quantity"))
     scanned = keyed_scan(live.withColumn("_demand", demand), ["product_id"], ["seq"],
-                         delta=-F.col("_demand"))
+                         delta=-F.col("_demand")).checkpoint()
     # Before the first misfit every request fitted: stock after = s0 + run_sum.
     fits = (F.col("s0") + F.col("run_min")) >= 0
     prefix = scanned.where(fits).select(
@@ -333,7 +335,8 @@ def checkout_orders(store: Store, checkouts: DataFrame,
                 .when(F.coalesce(F.col("accepted"), F.lit(False)), F.lit("accepted"))
                 .otherwise(F.lit("insufficient_stock")))
     decided = rows.withColumn("decision", decision).withColumn(
-        "stock_after", F.when(F.col("_known") & F.col("s0").isNotNull(), F.col("stock_after")))
+        "stock_after", F.when(F.col("_known") & F.col("s0").isNotNull(),
+                              F.col("stock_after"))).checkpoint()
     accepted = next_ids(decided.where(F.col("decision") == "accepted"), store.orders,
                         "order_id", ["seq"], "order_id").withColumn(
         "total_amount", (F.col("price") * F.col("quantity")).cast(MONEY_SUM))
@@ -422,7 +425,8 @@ def order_change_effects(store: Store, changes: DataFrame,
                                         F.lit(True).alias("_product"))
     effects = (carried.withColumn("restocked", restocked).withColumn("notified", notified)
                .join(product_ids, "o_product_id", "left")
-               .withColumn("stocked", F.col("restocked") & F.coalesce("_product", F.lit(False))))
+               .withColumn("stocked", F.col("restocked") & F.coalesce("_product", F.lit(False)))
+               .checkpoint())
     decisions = marked.join(effects.select("seq", "step", "restocked", "notified", "stocked"),
                             ["seq", "step"], "left").select(
         "seq", "step", "order_id", "outcome",
@@ -549,7 +553,7 @@ def return_decisions(store: Store, decisions: DataFrame, restock_once: bool = Fa
                            {"status": (F.lit(True), F.col("return_status"))})
     carried = carried.withColumn("old_status", F.when(F.col("status_before").isNotNull(),
                                                       F.col("status_before.v"))
-                                 .otherwise(F.col("snap_status")))
+                                 .otherwise(F.col("snap_status"))).checkpoint()
     approved = carried.where((F.col("old_status") == "Requested")
                              & (F.col("return_status") == "Approved"))
     rejected = carried.where((F.col("old_status") == "Requested")
@@ -662,7 +666,7 @@ def stock_settings(store: Store, updates: DataFrame,
     steps = transitions_of(carried.select(
         "product_id", "seq", "ts", F.col("stock").alias("new"),
         F.when(F.col("stock_before").isNotNull(), F.col("stock_before.v"))
-        .otherwise(F.col("s0")).alias("old")), threshold)
+        .otherwise(F.col("s0")).alias("old")), threshold).checkpoint()
     summary = steps.groupBy("product_id").agg(
         F.max_by("new", "seq").cast("int").alias("final_stock"),
         F.count(F.lit(1)).alias("updates"),

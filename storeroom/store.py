@@ -43,34 +43,41 @@ def empty_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 class Store:
-    """A bundle of the store's table DataFrames, keyed by table name."""
+    """A bundle of the store's table DataFrames, keyed by table name.
 
-    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame],
-                 missing: Iterable[str] = ()):
+    Tables of a store opened with :meth:`read` are scanned lazily, on first use,
+    so a report that needs two tables never lists or opens the other ten.
+    """
+
+    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame | None],
+                 missing: Iterable[str] = (), folder: str | None = None):
         self.spark = spark
         self._tables = dict(tables)
-        self.missing = frozenset(missing)
+        self._missing = set(missing)
+        self.folder = folder
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str,
              tables: Iterable[str] = STORE_TABLES) -> Store:
-        """Open the tables of a store folder lazily.
+        """Open the tables of a store folder (lazily).
 
         A table whose files are absent becomes an empty table of its declared
         schema and is listed in :attr:`missing` (the coupon and return reports
         treat an absent table as empty).
         """
-        frames, missing = {}, []
-        for name in tables:
-            df = read_table(spark, folder, name, allow_missing=True)
-            if df is None:
-                df = empty_table(spark, name)
-                missing.append(name)
-            frames[name] = df
-        return cls(spark, frames, missing)
+        return cls(spark, {name: None for name in tables}, folder=folder)
+
+    def _load(self, table: str) -> DataFrame:
+        df = read_table(self.spark, self.folder, table, allow_missing=True)
+        if df is None:
+            df = empty_table(self.spark, table)
+            self._missing.add(table)
+        self._tables[table] = df
+        return df
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self._tables[table]
+        df = self._tables[table]
+        return self._load(table) if df is None else df
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
@@ -79,31 +86,38 @@ class Store:
     def names(self) -> tuple[str, ...]:
         return tuple(self._tables)
 
+    @property
+    def missing(self) -> frozenset[str]:
+        for name, df in self._tables.items():
+            if df is None:
+                self._load(name)
+        return frozenset(self._missing)
+
     def replace(self, **tables: DataFrame) -> Store:
         """A new store with the given tables swapped in."""
-        return Store(self.spark, {**self._tables, **tables},
-                     self.missing - set(tables))
+        return Store(self.spark, {**self._tables, **tables}, self._missing - set(tables),
+                     self.folder)
 
     # Short names for the most used tables.
     @property
     def products(self) -> DataFrame:
-        return self._tables["shop_products"]
+        return self["shop_products"]
 
     @property
     def orders(self) -> DataFrame:
-        return self._tables["shop_orders"]
+        return self["shop_orders"]
 
     @property
     def shoppers(self) -> DataFrame:
-        return self._tables["shoppers"]
+        return self["shoppers"]
 
     @property
     def sellers(self) -> DataFrame:
-        return self._tables["sellers"]
+        return self["sellers"]
 
     @property
     def feed(self) -> DataFrame:
-        return self._tables["store_feed"]
+        return self["store_feed"]
 
     def write(self, folder: str, tables: Iterable[str] | None = None) -> None:
         """Write tables to ``folder`` in the same layout :meth:`read` expects.
@@ -111,4 +125,4 @@ class Store:
         The folder must be new: a snapshot never overwrites its input.
         """
         for name in (tables or self.names):
-            self._tables[name].write.mode("errorifexists").parquet(table_path(folder, name))
+            self[name].write.mode("errorifexists").parquet(table_path(folder, name))
