@@ -52,6 +52,7 @@ def import_csv(spark: SparkSession, table: DataFrame, table_name: str, path: str
     parsed = (spark.read.schema(schema)
               .option("header", True).option("multiLine", True).option("mode", "PERMISSIVE")
               .option("columnNameOfCorruptRecord", CORRUPT).option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .csv(path)
               .withColumn("line_no", F.monotonically_increasing_id()))
     staged_path = f"{scratch or work_folder(spark, 'csv_import')}/parsed.parquet"

@@ -64,7 +64,7 @@ def export_orders_csv(store: Store, path: str) -> DataFrame:
     """Write the order export as CSV with the fixed header and return its rows.
 
     Fields are quoted where needed (commas, quotes, newlines survive a round
-    trip); NULLs are empty fields; the date is ``yyyy-MM-dd``.  The sort is
+    trip, white space is kept); NULLs are empty fields; the date is ``yyyy-MM-dd``.  The sort is
     kept in the written part files (range partitions in order).
     """
     rows = orders_for_export(store)
@@ -75,11 +75,14 @@ def export_orders_csv(store: Store, path: str) -> DataFrame:
         F.col("status").alias(ORDER_CSV_HEADER[3]),
         F.col("total_amount").cast("string").alias(ORDER_CSV_HEADER[4]))
     (out.write.mode("errorifexists").option("header", True).option("quoteAll", False)
-     .option("escape", '"').option("nullValue", "").option("emptyValue", '""').csv(path))
+     .option("escape", '"').option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
     return rows
 
 
 def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an order CSV export back (all fields as text)."""
     return (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
