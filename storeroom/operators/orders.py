@@ -74,14 +74,33 @@ def _newest():
     return (F.desc("order_date"), F.asc("order_id"))
 
 
+def _dims_for(top: DataFrame, store: Store):
+    """Shoppers and products named by a top-k slice of orders.
+
+    The slice has at most ``limit`` rows, so broadcasting its ids is safe; each
+    dimension is reduced by a semi join before it meets the slice, instead of
+    being broadcast or shuffled whole.
+    """
+    ids = F.broadcast(top.select("customer_id", "product_id"))
+    shoppers = store.shoppers.join(ids.select("customer_id").distinct(), "customer_id",
+                                   "left_semi")
+    products = store.products.join(ids.select("product_id").distinct(), "product_id",
+                                   "left_semi")
+    return shoppers, products
+
+
 def recent_orders(store: Store, limit: int = 20) -> DataFrame:
     """The newest orders (later-dated rows count as newest) with full details.
 
-    The top-k runs on the order table alone; only ``limit`` rows reach the joins.
+    The top-k runs once on the order table alone (checkpointed: at most
+    ``limit`` rows); only those rows reach the joins.
     """
-    newest = top_positions(store.orders, _newest(), limit)
-    details = order_details(store.replace(shop_orders=newest.drop("position")))
-    return (details.join(newest.select("order_id", "position"), "order_id")
+    newest = top_positions(store.orders, _newest(), limit).checkpoint()
+    shoppers, products = _dims_for(newest, store)
+    details = order_details(store.replace(shop_orders=newest.drop("position"),
+                                          shoppers=shoppers, shop_products=products))
+    positions = newest.select(F.col("order_id").alias("_oid"), "position")
+    return (details.join(F.broadcast(positions), details["order_id"] == positions["_oid"])
             .select(F.col("position").cast("int").alias("position"), "order_id", "order_date",
                     "total_amount", "status", "shipping_status", "tracking_number",
                     "customer_id", "customer_name", "customer_email", "customer_phone",
@@ -101,8 +120,9 @@ FROM ({ORDER_DETAILS_SQL}) d ORDER BY order_date DESC, order_id LIMIT {int(limit
 def pending_orders(store: Store, limit: int = 20) -> DataFrame:
     """The newest orders with status exactly Pending, with the buyer's name and email."""
     pending = store.orders.where(F.col("status") == "Pending")
-    newest = top_positions(pending, _newest(), limit)
-    c = store.shoppers.select(F.col("customer_id").alias("c_id"),
+    newest = top_positions(pending, _newest(), limit).checkpoint()
+    shoppers, _ = _dims_for(newest, store)
+    c = shoppers.select(F.col("customer_id").alias("c_id"),
                               F.col("name").alias("customer_name"),
                               F.col("email").alias("customer_email"))
     joined = newest.join(c, newest["customer_id"] == c["c_id"], "left")
