@@ -23,6 +23,7 @@ The rules:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -269,22 +270,35 @@ _FOLD_SCHEMA = ("seq long, product_id long, accepted boolean, stock_before int,
                 "stock_after int")
 
 
-def _greedy_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Greedy checkout over one product's remaining requests, in seq order."""
-    pdf = pdf.sort_values("seq", kind="stable")
-    stock = int(pdf["start"].iloc[0])
-    accepted, before, after = [], [], []
-    for q in pdf["quantity"]:
-        before.append(stock)
-        if pd.isna(q) or int(q) > stock:
-            accepted.append(False)
-        else:
-            stock -= int(q)
-            accepted.append(True)
-        after.append(stock)
-    return pd.DataFrame({"seq": pdf["seq"].astype("int64"),
-                         "product_id": pdf["product_id"].astype("int64"),
-                         "accepted": accepted, "stock_before": before, "stock_after": after})
+def _greedy_fold(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Greedy checkout over one product's remaining requests, streamed in seq order.
+
+    Rows arrive as an iterator of Arrow batches already sorted by seq, so only
+    the running stock is held in memory, however many requests a product has.
+    """
+    stock, last_seq = None, None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        if stock is None:
+            stock = int(pdf["start"].iloc[0])
+        seqs = pdf["seq"].to_numpy()
+        if (last_seq is not None and seqs[0] <= last_seq) or (seqs[1:] <= seqs[:-1]).any():
+            raise RuntimeError("checkout fold received requests out of seq order")
+        last_seq = seqs[-1]
+        accepted, before, after = [], [], []
+        for q in pdf["quantity"]:
+            before.append(stock)
+            if pd.isna(q) or int(q) > stock:
+                accepted.append(False)
+            else:
+                stock -= int(q)
+                accepted.append(True)
+            after.append(stock)
+        yield pd.DataFrame({"seq": pdf["seq"].astype("int64"),
+                            "product_id": pdf["product_id"].astype("int64"),
+                            "accepted": accepted, "stock_before": before,
+                            "stock_after": after})
 
 
 def checkout_orders(store: Store, checkouts: DataFrame,
@@ -299,7 +313,8 @@ def checkout_orders(store: Store, checkouts: DataFrame,
     Exactly, without a fold where possible: per product, as long as every request
     so far fitted, stock is ``s0 - running sum``; the first request that does not
     fit is found with one bucketed running minimum.  Only requests from that
-    point on are folded, per product, in a Pandas function.
+    point on are folded per product by a Pandas function that streams the
+    product's rows in seq order with constant memory.
 
     Effects: accepted checkouts become Pending orders dated midnight of ``ts``
     with no product or shipping status, and 'Credit Card' payments of the total
@@ -326,8 +341,11 @@ def checkout_orders(store: Store, checkouts: DataFrame,
              .where(F.col("seq") == F.col("_first"))
              .select("product_id",
                      (F.col("s0") + F.col("run_sum") + F.col("_demand")).alias("start")))
-    folded = (rest.select("seq", "product_id", "quantity").join(start, "product_id")
-              .groupBy("product_id").applyInPandas(_greedy_fold, _FOLD_SCHEMA))
+    # Hash partitions sorted by (product, seq) already satisfy the grouping's
+    # required distribution and order, so each product's rows stream in seq order.
+    pending = (rest.select("seq", "product_id", "quantity").join(start, "product_id")
+               .repartition("product_id").sortWithinPartitions("product_id", "seq"))
+    folded = pending.groupBy("product_id").applyInPandas(_greedy_fold, _FOLD_SCHEMA)
     outcome = prefix.unionByName(folded)
 
     rows = joined.join(outcome.drop("product_id"), "seq", "left")

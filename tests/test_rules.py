@@ -220,3 +220,14 @@ def test_stock_updates_match_model(spark, folder):
         assert (row["final_stock"], row["updates"], row["last_transition"],
                 row["last_transition_ts"]) == (want["final"], want["updates"], want["last"],
                                                want["ts"]), pid
+
+
+def test_checkout_fold_streams_small_batches_in_order(spark, sf001):
+    """With three-row Arrow batches each product's fold spans many batches."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "3")
+    try:
+        test_checkout_matches_model(spark, sf001)
+    finally:
+        spark.conf.set(key, old)
