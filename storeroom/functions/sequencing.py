@@ -62,7 +62,8 @@ def ordered_positions(df: DataFrame, order_cols: Sequence[str], out: str = "posi
 
 
 def keyed_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
-               delta: Column | str | None = None, buckets: int | None = None) -> DataFrame:
+               delta: Column | str | None = None, buckets: int | None = None,
+               min_where: Column | None = None) -> DataFrame:
     """Per key, in ``order_cols`` order, add running values without a hot-key task.
 
     Adds ``rank`` (1-based place within the key) and, when ``delta`` is given,
@@ -70,20 +71,25 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     as 0) and ``run_min`` (running minimum of ``run_sum``).  The running minimum
     is what the floor rule for stock needs: with opening stock ``s0 >= 0`` and
     sales skipped at zero, stock is ``s0 + run_sum - least(0, s0 + run_min)``.
+    With ``min_where``, ``run_min`` only takes rows where it holds (NULL before
+    the first such row).
     """
     keys = list(keys)
     d = F.coalesce((F.col(delta) if isinstance(delta, str) else delta), F.lit(0)) \
         if delta is not None else F.lit(0)
-    keyed = with_range_bucket(df, order_cols[0], buckets).withColumn("_d", d.cast("long"))
+    keyed = (with_range_bucket(df, order_cols[0], buckets).withColumn("_d", d.cast("long"))
+             .withColumn("_m", F.coalesce(min_where, F.lit(False)) if min_where is not None
+                         else F.lit(True)))
     inner = Window.partitionBy(*keys, _BUCKET).orderBy(*order_cols)
     running = Window.partitionBy(*keys, _BUCKET).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = (keyed
              .withColumn("_lrank", F.row_number().over(inner))
              .withColumn("_lsum", F.sum("_d").over(running))
-             .withColumn("_lmin", F.min("_lsum").over(running)))
+             .withColumn("_lmin", F.min(F.when(F.col("_m"), F.col("_lsum"))).over(running)))
     per_bucket = local.groupBy(*keys, _BUCKET).agg(
-        F.count(F.lit(1)).alias("_bn"), F.sum("_d").alias("_bsum"), F.min("_lsum").alias("_bmin"))
+        F.count(F.lit(1)).alias("_bn"), F.sum("_d").alias("_bsum"),
+        F.min(F.when(F.col("_m"), F.col("_lsum"))).alias("_bmin"))
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = (per_bucket
@@ -98,7 +104,8 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
         own_min = F.col("_sum0") + F.col("_lmin")
         out = (out.withColumn("run_sum", F.col("_sum0") + F.col("_lsum"))
                .withColumn("run_min", F.least(own_min, F.col("_prev_min"))))
-    return out.drop(_BUCKET, "_d", "_lrank", "_lsum", "_lmin", "_rank0", "_sum0", "_prev_min")
+    return out.drop(_BUCKET, "_d", "_m", "_lrank", "_lsum", "_lmin", "_rank0", "_sum0",
+                    "_prev_min")
 
 
 def sorted_positions(df: DataFrame, order: Sequence, out: str = "position",

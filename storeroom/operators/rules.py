@@ -196,6 +196,8 @@ class RuleResult:
     messages: DataFrame | None = None
     # Per order change: outcome and effects (returns' cascades).
     order_decisions: DataFrame | None = None
+    # Stock moves applied: ``(product_id, _order, ts, delta)``.
+    moves: DataFrame | None = None
 
 
 def admit_orders(store: Store, requests: DataFrame,
@@ -482,7 +484,8 @@ def order_change_effects(store: Store, changes: DataFrame,
                        F.col("notification_type").alias("kind"), F.col("message").alias("text"),
                        "created_at", "_order"))
     return RuleResult(decisions, new_store, ("shop_orders", "shop_products", "inventory_alerts",
-                                             "activity_log", "notifications"), messages)
+                                             "activity_log", "notifications"), messages,
+                      moves=restocks.select("product_id", "_order", "ts", "delta"))
 
 
 def order_patches(feed: DataFrame) -> DataFrame:
@@ -604,12 +607,16 @@ def return_decisions(store: Store, decisions: DataFrame, restock_once: bool = Fa
     extra = own_restock.where(F.col("_own_restock")).select(
         "product_id", effect_order("seq", 2).alias("_order"), "ts", F.lit(1).alias("delta"))
     products = cascade.store.products
+    moves = cascade.moves.unionByName(extra)
     if restock_once:
         undo = cascade.decisions.where((F.col("step") == 1) & F.col("stocked")).join(
-            approved.select("seq", F.col("r_order_id").alias("order_id")), ["seq", "order_id"])
+            approved.select("seq", "ts", F.col("r_order_id").alias("order_id")),
+            ["seq", "order_id"])
         undo = undo.join(store.orders.select("order_id", "product_id"), "order_id").select(
-            "product_id", F.lit(-1).alias("delta"))
+            "product_id", (F.col("seq").cast("double") * 16 + 1).alias("_order"), "ts",
+            F.lit(-1).alias("delta"))
         products = apply_stock_moves(products, undo)
+        moves = moves.unionByName(undo)
     products = apply_stock_moves(products, extra)
     alerts = apply_alert_transitions(cascade.store["inventory_alerts"],
                                      restock_transitions(cascade.store.products, extra, threshold))
@@ -655,7 +662,8 @@ def return_decisions(store: Store, decisions: DataFrame, restock_once: bool = Fa
                        "created_at", "_order"))
     return RuleResult(decided, new_store,
                       ("return_requests", "shop_orders", "shop_products", "inventory_alerts",
-                       "payments", "notifications", "activity_log"), messages, cascade.decisions)
+                       "payments", "notifications", "activity_log"), messages, cascade.decisions,
+                      moves)
 
 
 def return_decision_messages(feed: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ returns its per-message decisions.  Inputs are never overwritten.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from storeroom.operators import rules
+from storeroom.operators import feed, rules
 from storeroom.plans.snapshots import write_tables
+from storeroom.session import work_folder
 from storeroom.store import Store
 
 
@@ -84,62 +84,17 @@ def return_request_effects(spark: SparkSession, folder: str) -> DataFrame:
     return rules.return_request_effects(Store.read(spark, folder)["return_requests"])
 
 
-FEED_STAGES = ("order_request", "checkout", "order_patch", "return_decision", "stock_update")
-
-
 def apply_store_feed(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
-    """Apply the whole feed: order requests, checkouts, order patches with return
-    decisions, then stock settings, each stage on the snapshot the last one wrote.
-
-    Messages of one kind are applied in seq order; order patches and the order
-    changes that approved returns cause are evaluated together in seq order.
-    Each stage's snapshot is written before the next reads it, which keeps
-    every plan short and lets a lost executor recompute only its stage.
-    Returns one row per message: ``seq, kind, outcome``.
-    """
-    from storeroom.session import work_folder
+    """Apply the whole feed in seq order, every kind interleaved, with all cascades.
 
+    Order requests, checkouts, order patches, return decisions and stock
+    settings act on stock in one per-product sequence (see
+    :mod:`storeroom.operators.feed`).  Writes every changed table and the
+    per-message outcomes to a new folder; returns ``seq, kind, outcome``.
+    """
     target = out_folder or work_folder(spark, "apply_store_feed")
-    store = Store.read(spark, folder)
-    outcomes = []
-
-    def stage(label: str, result: rules.RuleResult, current: Store) -> Store:
-        stage_folder = f"{target}/{label}"
-        write_tables(spark, label, {n: result.store[n] for n in result.changed}, stage_folder)
-        tables = {n: Store.read(spark, stage_folder, [n])[n] for n in result.changed}
-        return current.replace(**tables)
-
-    requests = rules.feed_messages(store.feed, "order_request").select(
-        "seq", "ts", "customer_id", "product_id", "total_amount")
-    result = rules.admit_orders(store, requests)
-    outcomes.append(result.decisions.select("seq", F.lit("order_request").alias("kind"),
-                                            F.col("decision").alias("outcome")))
-    store = stage("1_orders", result, store)
-
-    checkouts = rules.feed_messages(store.feed, "checkout").select(
-        "seq", "ts", "customer_id", "product_id", "quantity")
-    result = rules.checkout_orders(store, checkouts)
-    outcomes.append(result.decisions.select("seq", F.lit("checkout").alias("kind"),
-                                            F.col("decision").alias("outcome")))
-    store = stage("2_checkouts", result, store)
-
-    result = rules.return_decisions(store, rules.return_decision_messages(store.feed),
-                                    order_changes=rules.order_patches(store.feed))
-    outcomes.append(result.decisions.select("seq", F.lit("return_decision").alias("kind"),
-                                            "outcome"))
-    outcomes.append(result.order_decisions.where(F.col("step") == 0).select(
-        "seq", F.lit("order_patch").alias("kind"), "outcome"))
-    store = stage("3_order_changes", result, store)
-
-    result = rules.stock_settings(store, rules.stock_update_messages(store.feed))
-    store = stage("4_stock", result, store)
-    applied = rules.feed_messages(store.feed, "stock_update").join(
-        store.products.select("product_id"), "product_id", "left_semi").select(
-        "seq", F.lit("stock_update").alias("kind"), F.lit("applied").alias("outcome"))
-    outcomes.append(applied)
-
-    report = outcomes[0]
-    for part in outcomes[1:]:
-        report = report.unionByName(part)
-    write_tables(spark, "apply_store_feed", {"outcomes": report}, f"{target}/report")
+    outcomes, new_store, changed, _machine = feed.apply_feed(Store.read(spark, folder))
+    write_tables(spark, "apply_store_feed", {name: new_store[name] for name in changed},
+                 f"{target}/tables")
+    write_tables(spark, "apply_store_feed", {"outcomes": outcomes}, f"{target}/report")
     return spark.read.parquet(f"{target}/report/outcomes.parquet")

@@ -231,3 +231,92 @@ def test_checkout_fold_streams_small_batches_in_order(spark, sf001):
         test_checkout_matches_model(spark, sf001)
     finally:
         spark.conf.set(key, old)
+
+
+def model_whole_feed(folder):
+    """Every message of the feed, one at a time in seq order, all kinds interleaved."""
+    stock = {p["product_id"]: p["quantityavailable"] for p in _rows(folder, "shop_products")}
+    orders = {o["order_id"]: dict(o) for o in _rows(folder, "shop_orders")}
+    returns = {r["id"]: dict(r) for r in _rows(folder, "return_requests")}
+    seen, outcome = set(), {}
+
+    def restock(pid):
+        if pid in stock and stock[pid] is not None:
+            stock[pid] += 1
+
+    def change_order(order, status=None, ship=None, set_status=False, set_ship=False):
+        old_status, old_ship = order["status"], order["shipping_status"]
+        if set_status:
+            order["status"] = status
+        if set_ship:
+            order["shipping_status"] = ship
+        if ((_ne(old_status, "Cancelled") and order["status"] == "Cancelled")
+                or (_ne(old_ship, "Returned") and order["shipping_status"] == "Returned")):
+            restock(order["product_id"])
+
+    for m in sorted(_rows(folder, "store_feed"), key=lambda r: r["seq"]):
+        if m["seq"] in seen:
+            continue
+        seen.add(m["seq"])
+        kind, pid = m["kind"], m["product_id"]
+        if kind in ("order_request", "checkout"):
+            if pid not in stock:
+                outcome[m["seq"]] = "unknown_product"
+                continue
+            s = stock[pid]
+            if kind == "order_request":
+                if s is not None and s <= 0:
+                    outcome[m["seq"]] = "out_of_stock"
+                    continue
+                if s is not None:
+                    stock[pid] = s - 1
+                outcome[m["seq"]] = "admitted"
+            else:
+                q = m["quantity"]
+                if s is None or q is None or q > s:
+                    outcome[m["seq"]] = "insufficient_stock"
+                    continue
+                stock[pid] = s - q
+                outcome[m["seq"]] = "accepted"
+        elif kind == "order_patch":
+            flags = [bool(m[f"set_{f}"]) for f in rules.ORDER_PATCH_FIELDS]
+            if not any(flags):
+                outcome[m["seq"]] = "empty_patch"
+            elif m["order_id"] not in orders:
+                outcome[m["seq"]] = "unknown_order"
+            else:
+                change_order(orders[m["order_id"]], m["status"], m["shipping_status"],
+                             flags[0], flags[1])
+                outcome[m["seq"]] = "applied"
+        elif kind == "return_decision":
+            status, ret = m["return_status"], returns.get(m["return_id"])
+            if status not in rules.RETURN_STATUSES:
+                outcome[m["seq"]] = "invalid_status"
+            elif ret is None:
+                outcome[m["seq"]] = "unknown_return"
+            else:
+                old, ret["status"] = ret["status"], status
+                if old == "Requested" and status == "Approved":
+                    if ret["order_id"] in orders:
+                        change_order(orders[ret["order_id"]], ship="Returned", set_ship=True)
+                    restock(ret["product_id"])
+                outcome[m["seq"]] = "applied"
+        elif kind == "stock_update":
+            if pid in stock:
+                stock[pid] = m["stock"]
+                outcome[m["seq"]] = "applied"
+            else:
+                outcome[m["seq"]] = "unknown_product"
+    return outcome, stock
+
+
+def test_whole_feed_matches_model(spark, folder):
+    from storeroom.operators import feed
+
+    outcomes, new_store, _, _ = feed.apply_feed(Store.read(spark, folder))
+    got = {r["seq"]: r["outcome"] for r in outcomes.collect()}
+    want, stock = model_whole_feed(folder)
+    assert got == want
+    final = {r["product_id"]: r["quantityavailable"] for r in
+             new_store.products.select("product_id", "quantityavailable").collect()}
+    assert final == stock

@@ -61,3 +61,14 @@ def test_carry_before_equals_window(spark):
     want = df.select("seq", F.last(F.when(F.col("f"), F.struct(F.col("v").alias("v"))),
                                    ignorenulls=True).over(w).alias("v_before"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_keyed_scan_masked_minimum(spark):
+    df = _frame(spark)
+    got = keyed_scan(df, ["k"], ["seq"], delta="d", buckets=7, min_where=F.col("f")).select(
+        "seq", "run_min")
+    w = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    want = (df.withColumn("run_sum", F.sum("d").over(w))
+            .withColumn("run_min", F.min(F.when(F.col("f"), F.col("run_sum"))).over(w))
+            .select("seq", "run_min"))
+    assert sorted(got.collect()) == sorted(want.collect())
