@@ -194,6 +194,24 @@ def delete_products(products: DataFrame, ids: DataFrame, orders: DataFrame):
     return remaining, report
 
 
+def bulk_update_stock(products: DataFrame, settings: DataFrame | None = None,
+                      value: int | None = None, order_col: str = "seq") -> DataFrame:
+    """Set absolute stock: per product from ``settings (product_id, seq, stock)``,
+    the last setting winning, or ``value`` for every product.  Unknown ids are
+    ignored.  Alert transitions of such settings are derived by
+    :func:`storeroom.operators.rules.stock_settings`.
+    """
+    if value is not None:
+        return products.withColumn("quantityavailable", F.lit(value).cast("int")).select(
+            *products.columns)
+    if settings is None:
+        raise EmptyChangeList("give stock settings or one value for all products")
+    flagged = settings.select("product_id", order_col, F.lit(True).alias("set_quantityavailable"),
+                              F.col("stock").alias("quantityavailable"))
+    reduced = last_values(flagged, "product_id", ["quantityavailable"], order_col)
+    return patch(products, "product_id", reduced, ["quantityavailable"])
+
+
 # ----------------------------------------------------------------- sellers
 
 

@@ -2,8 +2,8 @@
 
 Every job reads the whole store tables it needs and returns a lazy DataFrame;
 nothing is collected.  Parameters default to the store's standard report
-settings: the books close at :data:`BOOKS_CLOSE` (the reference time of "today"
-figures) and month-range reports cover the first half of 2024.
+settings: "today" figures are measured at :data:`BOOKS_CLOSE`, the close of the
+2024 books, and month-range reports cover the first half of 2024.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storeroom.operators import admin, catalog, customers, orders, quality, sales, search, views
 from storeroom.store import Store
 
-# Reference time of "today" figures: the close of the 2024 books.
+# The moment "today" figures are measured at: the close of the 2024 books.
 BOOKS_CLOSE = datetime(2024, 12, 31, 23, 59, 59)
 # Default month range of the revenue and category reports.
 RANGE_FROM, RANGE_TO = "2024-01", "2024-06"
