@@ -135,13 +135,22 @@ def sorted_positions(df: DataFrame, order: Sequence, out: str = "position",
             .drop(_BUCKET, "_offset"))
 
 
+# Beyond this many places a page is cut from range-partitioned positions instead
+# of a top-k, whose tasks would each hold ``offset + limit`` rows.
+TOP_K_MAX_PLACES = 100_000
+
+
 def top_positions(df: DataFrame, order: Sequence, limit: int, offset: int = 0,
                   out: str = "position") -> DataFrame:
     """The rows at places ``offset + 1 .. offset + limit`` of ``order``, numbered.
 
     Planned as a distributed top-k (each task keeps its best ``offset + limit``
-    rows); the final numbering runs over at most ``limit`` rows.
+    rows); the final numbering runs over at most ``limit`` rows.  Deep pages
+    use :func:`sorted_positions` and a range filter on the position.
     """
+    if offset + limit > TOP_K_MAX_PLACES:
+        placed = sorted_positions(df, order, out=out)
+        return placed.where((F.col(out) > offset) & (F.col(out) <= offset + limit))
     page = df.orderBy(*order)
     if offset:
         page = page.offset(offset)

@@ -72,3 +72,14 @@ def test_keyed_scan_masked_minimum(spark):
             .withColumn("run_min", F.min(F.when(F.col("f"), F.col("run_sum"))).over(w))
             .select("seq", "run_min"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_deep_pages_equal_top_k(spark, monkeypatch):
+    from storeroom.functions import sequencing
+
+    df = _frame(spark)
+    order = [F.desc("d"), F.asc("seq")]
+    shallow = sequencing.top_positions(df, order, 40, offset=2000).select("seq", "position")
+    monkeypatch.setattr(sequencing, "TOP_K_MAX_PLACES", 10)
+    deep = sequencing.top_positions(df, order, 40, offset=2000).select("seq", "position")
+    assert sorted(shallow.collect()) == sorted(deep.collect())
