@@ -204,8 +204,15 @@ def apply_feed(store: Store, threshold: int = LOW_STOCK_THRESHOLD):
     products = rules._set_stock(store.products, final)
     steps = machine.select("product_id", "_order", "ts", F.col("stock_before").alias("old"),
                            F.col("stock_after").alias("new"))
-    alerts = rules.apply_alert_transitions(store["inventory_alerts"],
-                                           rules.transitions_of(steps, threshold))
+    # An admitted order leaving stock at or below the threshold upserts a pending
+    # alert even when stock was already low; crossings follow the transitions.
+    placed_low = machine.where((F.col("kind") == "request") & F.col("accepted")
+                               & (F.col("stock_after") <= threshold)).select(
+        "product_id", (F.col("_order") + 1).alias("_order"), "ts",
+        F.lit("to_low").alias("transition"))
+    alert_events = rules.transitions_of(steps, threshold).select(
+        "product_id", "_order", "ts", "transition").unionByName(placed_low)
+    alerts = rules.apply_alert_transitions(store["inventory_alerts"], alert_events)
     new_store = cascade.store.replace(
         shop_orders=orders, payments=payments, activity_log=activity, shoppers=shoppers,
         shop_products=products, inventory_alerts=alerts)

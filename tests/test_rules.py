@@ -320,3 +320,36 @@ def test_whole_feed_matches_model(spark, folder):
     final = {r["product_id"]: r["quantityavailable"] for r in
              new_store.products.select("product_id", "quantityavailable").collect()}
     assert final == stock
+
+
+def model_alerts_after_settings(folder):
+    """The alert table after applying each stock setting's transition in seq order."""
+    stock = {p["product_id"]: p["quantityavailable"] for p in _rows(folder, "shop_products")}
+    alerts = [dict(a) for a in _rows(folder, "inventory_alerts")]
+    for m in _messages(folder, "stock_update"):
+        pid = m["product_id"]
+        if pid not in stock:
+            continue
+        old, new = stock[pid], m["stock"]
+        stock[pid] = new
+        if old is None or new is None:
+            continue
+        key = (pid, "low_stock")
+        if old > THRESHOLD >= new:
+            alerts = [a for a in alerts if (a["product_id"], a["alert_type"]) != key]
+            alerts.append({"product_id": pid, "alert_type": "low_stock",
+                           "alert_status": "pending", "created_at": m["ts"]})
+        elif old <= THRESHOLD < new:
+            for a in alerts:
+                if (a["product_id"], a["alert_type"]) == key:
+                    a["alert_status"] = "resolved"
+    return sorted(((a["product_id"] or 0), a["alert_type"] or "", a["alert_status"],
+                   str(a["created_at"])) for a in alerts)
+
+
+def test_alerts_after_settings_match_model(spark, folder):
+    store = Store.read(spark, folder)
+    result = rules.stock_settings(store, rules.stock_update_messages(store.feed))
+    got = sorted(((r["product_id"] or 0), r["alert_type"] or "", r["alert_status"],
+                  str(r["created_at"])) for r in result.store["inventory_alerts"].collect())
+    assert got == model_alerts_after_settings(folder)
