@@ -9,6 +9,8 @@ next to the stream's output.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def _folder(spark: SparkSession, out_folder: str | None, label: str) -> str:
     return out_folder or work_folder(spark, label)
 
 
+def _tables_folder(target: str) -> str:
+    """A new folder for the tables one run derives (a resumed run writes a new one)."""
+    return f"{target}/tables-{uuid.uuid4().hex[:12]}"
+
+
 def stream_feed_dedup(spark: SparkSession, folder: str, out_folder: str | None = None,
                       max_files: int | None = None) -> DataFrame:
     """Land the change feed as a stream, one row per distinct seq."""
@@ -50,7 +57,7 @@ def stream_customer_totals(spark: SparkSession, folder: str, out_folder: str | N
         for c, src, t in [(f.name, {"total_orders": "_n", "lifetime_value": "_v",
                                     "avg_order_value": "_a"}.get(f.name), f.dataType)
                           for f in shoppers.schema.fields]])
-    write_tables(spark, "customer_totals", {"shoppers": updated}, f"{target}/tables")
+    write_tables(spark, "customer_totals", {"shoppers": updated}, _tables_folder(target))
     return totals
 
 
@@ -67,7 +74,7 @@ def stream_stock_alerts(spark: SparkSession, folder: str, out_folder: str | None
         "product_id", F.lit(0.0).alias("_order"), F.col("last_transition_ts").alias("ts"),
         F.col("last_transition").alias("transition"))
     alerts = rules.apply_alert_transitions(store["inventory_alerts"], last)
-    write_tables(spark, "stock_alerts", {"inventory_alerts": alerts}, f"{target}/tables")
+    write_tables(spark, "stock_alerts", {"inventory_alerts": alerts}, _tables_folder(target))
     return summaries
 
 
@@ -92,7 +99,7 @@ def stream_change_messages(spark: SparkSession, folder: str, out_folder: str | N
     write_tables(spark, "change_messages", {
         "activity_log": rules.append_logs(store["activity_log"], logs),
         "notifications": rules.append_notices(store["notifications"], notices)},
-        f"{target}/tables")
+        _tables_folder(target))
     return messages
 
 

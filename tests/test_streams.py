@@ -70,3 +70,47 @@ def test_change_message_stream_equals_batch(spark, sf001, scratch):
 
 def _row_key(row):
     return tuple((v is None, str(v)) for v in row)
+
+
+def _staged_feed(spark, folder, parts=4):
+    """Two copies of the split feed: one with the first half of its files, one with all."""
+    full = _split_feed(spark, folder, parts)
+    half = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed_dir = os.path.join(full, "store_feed.parquet")
+    # Files in the order they were written, which is seq order.
+    files = sorted((f for f in os.listdir(feed_dir) if f.endswith(".parquet")),
+                   key=lambda f: os.path.getmtime(os.path.join(feed_dir, f)))
+    for name in os.listdir(full):
+        if name != "store_feed.parquet":
+            os.symlink(os.path.join(full, name), os.path.join(half, name))
+    os.makedirs(os.path.join(half, "store_feed.parquet"))
+    for f in files[: len(files) // 2]:
+        os.symlink(os.path.join(full, "store_feed.parquet", f),
+                   os.path.join(half, "store_feed.parquet", f))
+    return half, full, files[len(files) // 2:]
+
+
+def _resume_with_rest(half, full, rest):
+    for f in rest:
+        os.symlink(os.path.join(full, "store_feed.parquet", f),
+                   os.path.join(half, "store_feed.parquet", f))
+
+
+def test_stock_alert_stream_survives_restart(spark, sf001, scratch):
+    half, full, rest = _staged_feed(spark, sf001)
+    streams.stream_stock_alerts(spark, half, out_folder=scratch, max_files=1).count()
+    _resume_with_rest(half, full, rest)
+    got = streams.stream_stock_alerts(spark, half, out_folder=scratch, max_files=1)
+    store = Store.read(spark, sf001)
+    want = rules.stock_settings(store, rules.stock_update_messages(store.feed)).decisions
+    cols = ["product_id", "final_stock", "updates", "last_transition", "last_transition_ts"]
+    assert sorted(spark_rows(got.select(*cols))) == sorted(spark_rows(want.select(*cols)))
+
+
+def test_change_message_stream_survives_restart(spark, sf001, scratch):
+    half, full, rest = _staged_feed(spark, sf001)
+    streams.stream_change_messages(spark, half, out_folder=scratch, max_files=1).count()
+    _resume_with_rest(half, full, rest)
+    got = streams.stream_change_messages(spark, half, out_folder=scratch, max_files=1)
+    want = streams.batch_change_messages(Store.read(spark, sf001))
+    assert sorted(spark_rows(got), key=_row_key) == sorted(spark_rows(want), key=_row_key)
