@@ -235,13 +235,17 @@ def customer_history(store: Store, customer_id: int) -> DataFrame:
 
 
 def customer_history_sql(customer_id: int) -> str:
-    """Flattened form: ``items`` appear as its first element's fields."""
+    blank = "p.name IS NULL OR regexp_matches(p.name, '^\\s*$')"
     return f"""
 SELECT o.order_id, o.order_date, o.total_amount, o.status, o.shipping_status, o.tracking_number,
        c.customer_id, c.name AS customer_name, c.email AS customer_email, c.phone AS customer_phone,
        p.product_id, p.name AS product_name, p.category AS product_category, p.price AS product_price,
        strftime(o.order_date, '%Y-%m-%d %H:%M') AS formatted_date,
-       CASE WHEN p.name IS NULL OR regexp_matches(p.name, '^\\s*$') THEN 0 ELSE 1 END AS item_count
+       CASE WHEN {blank} THEN CAST([] AS STRUCT(product_name VARCHAR, category VARCHAR,
+                                               qty INTEGER, price DECIMAL(10,2))[])
+            ELSE [{{'product_name': p.name, 'category': p.category, 'qty': 1,
+                   'price': o.total_amount}}] END AS items,
+       CASE WHEN {blank} THEN 0 ELSE 1 END AS item_count
 FROM shop_orders o
 JOIN shoppers c ON o.customer_id = c.customer_id
 LEFT JOIN shop_products p ON o.product_id = p.product_id

@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from storeroom.operators import admin, catalog, customers, orders, quality, sales, search, views
+from storeroom.session import work_folder
 from storeroom.store import Store
 
 # The moment "today" figures are measured at: the close of the 2024 books.
@@ -259,6 +260,13 @@ def table_statistics(spark: SparkSession, folder: str) -> DataFrame:
     return quality.table_statistics(spark, folder)
 
 
-def global_search(spark: SparkSession, folder: str, term: str = "ven",
-                  limit: int = 10) -> DataFrame:
-    return search.global_search(_store(spark, folder), term, limit)
+def global_search(spark: SparkSession, folder: str, term: str = "ven", limit: int = 10,
+                  out_folder: str | None = None) -> DataFrame:
+    """Search every text column of every table; the kept rows' full content is
+    written as JSON lines (``table_name, match_rank, row_key, row_json``) and the
+    match list ``table_name, match_rank, row_key`` is returned."""
+    target = out_folder or work_folder(spark, "global_search")
+    matches = search.global_search(_store(spark, folder), term, limit)
+    matches.write.mode("errorifexists").json(f"{target}/matches")
+    return (spark.read.schema(matches.schema).json(f"{target}/matches")
+            .select("table_name", "match_rank", "row_key"))

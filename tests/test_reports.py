@@ -88,8 +88,7 @@ def test_report_matches_oracle(spark, request, folder_name, name):
 
 def test_customer_history_matches_oracle(spark, sf001):
     df = reports.customer_history(spark, sf001)
-    cols = [c for c in df.columns if c != "items"]
-    assert_same(df, duckdb_store(sf001), customers.customer_history_sql(1), columns=cols)
+    assert_same(df, duckdb_store(sf001), customers.customer_history_sql(1))
     for row in df.collect():
         assert len(row["items"]) == row["item_count"]
         if row["items"]:
@@ -98,7 +97,17 @@ def test_customer_history_matches_oracle(spark, sf001):
 
 def test_global_search_matches_oracle(spark, sf001):
     df = reports.global_search(spark, sf001)
-    assert_same(df.drop("row_json"), duckdb_store(sf001), search.global_search_sql("ven"))
+    assert_same(df, duckdb_store(sf001), search.global_search_sql("ven"))
+
+
+def test_global_search_keeps_full_rows_as_json(spark, sf001, scratch):
+    import json
+
+    reports.global_search(spark, sf001, out_folder=scratch).count()
+    rows = spark.read.json(f"{scratch}/matches").collect()
+    assert rows
+    first = json.loads(rows[0]["row_json"])
+    assert "ven" in " ".join(str(v).lower() for v in first.values())
 
 
 def test_global_search_rejects_empty_term(spark, sf001):
