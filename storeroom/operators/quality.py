@@ -111,3 +111,55 @@ def table_statistics(spark: SparkSession, folder: str,
     return (stats.select("table_name", "row_count",
                          F.round(F.col("bytes") / F.lit(1048576.0), 2).alias("size_mb"))
             .orderBy(F.desc("size_mb"), "table_name"))
+
+
+def duplicate_checkout_payments(store: Store) -> DataFrame:
+    """Counter-checkout payments charged more than once for the same order.
+
+    A counter payment has a payment method.  Payments of one order with the same
+    amount and payment date are one charge taken several times (under new
+    payment ids).  One row per such group: ``order_id, amount, payment_date,
+    charges, first_payment_id, last_payment_id, overcharged`` (amount times the
+    extra charges).  Grouping, not pairing, so a much-repeated charge costs one
+    aggregate row.
+    """
+    counter = store["payments"].where(F.col("payment_method").isNotNull())
+    groups = counter.groupBy("order_id", "amount", "payment_date").agg(
+        F.count(F.lit(1)).alias("charges"), F.min("payment_id").alias("first_payment_id"),
+        F.max("payment_id").alias("last_payment_id"))
+    return groups.where(F.col("charges") > 1).select(
+        "order_id", "amount", "payment_date", "charges", "first_payment_id", "last_payment_id",
+        (F.col("amount") * (F.col("charges") - 1)).cast("decimal(20,2)").alias("overcharged"))
+
+
+DUPLICATE_CHECKOUT_PAYMENTS_SQL = """
+SELECT order_id, amount, payment_date, CAST(count(*) AS BIGINT) AS charges,
+       min(payment_id) AS first_payment_id, max(payment_id) AS last_payment_id,
+       CAST(amount * (count(*) - 1) AS DECIMAL(20,2)) AS overcharged
+FROM payments WHERE payment_method IS NOT NULL
+GROUP BY order_id, amount, payment_date HAVING count(*) > 1
+"""
+
+
+def review_double_submissions(store: Store) -> DataFrame:
+    """Reviews submitted more than once: same product, customer, rating and comment.
+
+    One row per repeated content: ``product_id, customer_id, rating,
+    first_review_id, submissions, first_at, last_at``.  NULL fields compare
+    equal here, as a repeated empty review is a repeat too.
+    """
+    reviews = store["product_reviews"]
+    groups = reviews.groupBy("product_id", "customer_id", "rating", "comment").agg(
+        F.count(F.lit(1)).alias("submissions"), F.min("review_id").alias("first_review_id"),
+        F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
+    return groups.where(F.col("submissions") > 1).select(
+        "product_id", "customer_id", "rating", "first_review_id", "submissions", "first_at",
+        "last_at")
+
+
+REVIEW_DOUBLE_SUBMISSIONS_SQL = """
+SELECT product_id, customer_id, rating, min(review_id) AS first_review_id,
+       CAST(count(*) AS BIGINT) AS submissions, min(created_at) AS first_at,
+       max(created_at) AS last_at
+FROM product_reviews GROUP BY product_id, customer_id, rating, comment HAVING count(*) > 1
+"""

@@ -270,3 +270,11 @@ def global_search(spark: SparkSession, folder: str, term: str = "ven", limit: in
     matches.write.mode("errorifexists").json(f"{target}/matches")
     return (spark.read.schema(matches.schema).json(f"{target}/matches")
             .select("table_name", "match_rank", "row_key"))
+
+
+def duplicate_checkout_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_checkout_payments(_store(spark, folder))
+
+
+def review_double_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.review_double_submissions(_store(spark, folder))

@@ -75,6 +75,10 @@ CASES = {
     "orphaned_products": (reports.orphaned_products, quality.ORPHANED_PRODUCTS_SQL),
     "orphaned_orders": (reports.orphaned_orders, quality.ORPHANED_ORDERS_SQL),
     "data_health_check": (reports.data_health_check, quality.DATA_HEALTH_CHECK_SQL),
+    "duplicate_checkout_payments": (reports.duplicate_checkout_payments,
+                                    quality.DUPLICATE_CHECKOUT_PAYMENTS_SQL),
+    "review_double_submissions": (reports.review_double_submissions,
+                                  quality.REVIEW_DOUBLE_SUBMISSIONS_SQL),
 }
 
 
