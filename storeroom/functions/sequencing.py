@@ -117,10 +117,11 @@ def sorted_positions(df: DataFrame, order: Sequence, out: str = "position",
     partitions are consecutive slices of it; each slice is numbered by a window
     inside its partition, and slice offsets come from a table of one row per
     partition (bounded by ``partitions``, so broadcasting it is safe).  By
-    default there are as many slices as the session's shuffle partitions.
+    default each slice holds about :data:`ROWS_PER_BUCKET` rows.
     """
     if partitions is None:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = df.count()
+        partitions = max(1, min(MAX_BUCKETS, math.ceil(rows / ROWS_PER_BUCKET)))
     sliced = df.repartitionByRange(partitions, *order).withColumn(
         _BUCKET, F.spark_partition_id())
     counts = sliced.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
