@@ -88,7 +88,7 @@ def stream_change_messages(spark: SparkSession, folder: str, out_folder: str | N
     feed = fs.read_table_stream(spark, folder, "store_feed", max_files)
     fs.run_to_end(fs.change_messages_stream(feed, store.orders, store["return_requests"],
                                             f"{target}/messages", f"{target}/checkpoint"))
-    messages = spark.read.parquet(f"{target}/messages")
+    messages = fs.latest_messages(spark, f"{target}/messages")
     ordered = messages.withColumn("_order", F.col("seq").cast("double"))
     logs = ordered.where(F.col("target") == "activity_log").select(
         "user_type", "user_id", F.col("kind").alias("action"), F.col("text").alias("details"),

@@ -214,9 +214,12 @@ def latest_stock_summaries(spark: SparkSession, log_path: str) -> DataFrame:
 
 # ----------------------------------------------------------------- change messages
 
-MESSAGE_OUT = ("seq long, target string, user_type string, user_id long, kind string, "
-               "text string, created_at timestamp_ntz")
+MESSAGE_OUT = ("key_order_id long, seq long, target string, user_type string, user_id long, "
+               "kind string, text string, created_at timestamp_ntz")
 ORDER_STATE = "exists boolean, body string"
+_MESSAGE_FIELDS = ("seq", "ts", "kind", "set_status", "status", "set_shipping_status",
+                   "shipping_status", "set_tracking_number", "return_id", "return_status",
+                   "r_status", "r_customer_id", "refund_amount", "r_exists")
 
 
 def _ne(a, b) -> bool:
@@ -224,71 +227,99 @@ def _ne(a, b) -> bool:
 
 
 def _val(x):
-    return None if x is None or (isinstance(x, float) and pd.isna(x)) or x is pd.NA else x
-
-
-def _messages_fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    order_id = int(key[0])
-    if state.exists:
-        exists, body = state.get
-        st = json.loads(body)
-    else:
-        exists, st = None, None
+    if x is None or x is pd.NA or x is pd.NaT:
+        return None
+    if isinstance(x, float) and pd.isna(x):
+        return None
+    if hasattr(x, "item"):
+        return x.item()
+    return x
+
+
+def _replay(order_id: int, snapshot: dict, history: list[dict]) -> list[tuple]:
+    """All messages of one order's changes, replayed from its snapshot in seq order."""
+    exists = snapshot["exists"]
+    cur = {"status": snapshot["status"], "ship": snapshot["ship"]}
+    customer = snapshot["customer"]
+    returns: dict[str, str] = {}
     out = []
-    rows = []
-    for pdf in batches:
-        rows.extend(pdf.to_dict("records"))
-    if st is None and rows:
-        first = rows[0]
-        exists = bool(first["o_exists"])
-        st = {"status": _val(first["o_status"]), "ship": _val(first["o_ship"]),
-              "customer": _val(first["o_customer_id"]), "returns": {}, "seen": []}
-    seen = set(st["seen"]) if st else set()
-    for row in sorted(rows, key=lambda r: r["seq"]):
-        seq = int(row["seq"])
-        if seq in seen:
-            continue
-        seen.add(seq)
-        ts = row["ts"]
-        customer = st["customer"]
+    for row in sorted(history, key=lambda r: r["seq"]):
+        seq, ts = row["seq"], pd.Timestamp(row["ts"])
         if row["kind"] == "order_patch":
-            flags = [bool(_val(row["set_status"])), bool(_val(row["set_shipping_status"])),
-                     bool(_val(row["set_tracking_number"]))]
+            flags = [bool(row["set_status"]), bool(row["set_shipping_status"]),
+                     bool(row["set_tracking_number"])]
             if not any(flags) or not exists:
                 continue
-            old_status, old_ship = st["status"], st["ship"]
+            old_status, old_ship = cur["status"], cur["ship"]
             if flags[0]:
-                st["status"] = _val(row["status"])
+                cur["status"] = row["status"]
             if flags[1]:
-                st["ship"] = _val(row["shipping_status"])
-            out.extend(_order_effects(seq, ts, order_id, customer, old_status, old_ship, st))
+                cur["ship"] = row["shipping_status"]
+            out.extend(_order_effects(seq, ts, order_id, customer, old_status, old_ship, cur))
             continue
-        status = _val(row["return_status"])
-        if status not in RETURN_STATUSES or not bool(row["r_exists"]):
+        status = row["return_status"]
+        if status not in RETURN_STATUSES or not row["r_exists"]:
             continue
         rid = str(int(row["return_id"]))
-        old = st["returns"].get(rid, _val(row["r_status"]))
-        st["returns"][rid] = status
-        r_customer = _val(row["r_customer_id"])
-        r_customer = None if r_customer is None else int(r_customer)
+        old = returns.get(rid, row["r_status"])
+        returns[rid] = status
+        r_customer = None if row["r_customer_id"] is None else int(row["r_customer_id"])
         if old == "Requested" and status == "Approved":
             if exists:
-                old_status, old_ship = st["status"], st["ship"]
-                st["ship"] = "Returned"
-                out.extend(_order_effects(seq, ts, order_id, customer, old_status, old_ship, st))
-            amount = _val(row["refund_amount"])
+                old_status, old_ship = cur["status"], cur["ship"]
+                cur["ship"] = "Returned"
+                out.extend(_order_effects(seq, ts, order_id, customer, old_status, old_ship, cur))
+            amount = row["refund_amount"]
             text = (None if amount is None else
                     f"Your return #{rid} has been approved. Refund: ₹{amount:.2f}")
-            out.append((seq, "notifications", "customer", r_customer, "return_approved", text,
-                        ts))
+            out.append((seq, "notifications", "customer", r_customer, "return_approved", text, ts))
         elif old == "Requested" and status == "Rejected":
             out.append((seq, "notifications", "customer", r_customer, "return_rejected",
                         f"Your return request #{rid} has been rejected", ts))
-    if st is not None:
-        st["seen"] = sorted(seen)
-        state.update((exists, json.dumps(st, default=str)))
-    yield pd.DataFrame(out, columns=["seq", "target", "user_type", "user_id", "kind", "text",
-                                     "created_at"]).astype({"user_id": "Int64"})
+    return out
+
+
+def _messages_fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
+    """Keep one order's change history; emit all of its messages, replayed in seq order.
+
+    A message that arrives after a higher seq is still replayed at its place, and
+    a redelivered seq is kept once, so the latest emission per order is exact.
+    """
+    order_id = int(key[0])
+    if state.exists:
+        _, body = state.get
+        st = json.loads(body)
+    else:
+        st = None
+    rows = []
+    for pdf in batches:
+        rows.extend(pdf.to_dict("records"))
+    if st is None:
+        first = rows[0]
+        st = {"snapshot": {"exists": bool(first["o_exists"]), "status": _val(first["o_status"]),
+                           "ship": _val(first["o_ship"]),
+                           "customer": _val(first["o_customer_id"])},
+              "history": []}
+    seen = {h["seq"] for h in st["history"]}
+    for row in rows:
+        seq = int(row["seq"])
+        if seq in seen:
+            continue
+        seen.add(seq)
+        entry = {f: _val(row[f]) for f in _MESSAGE_FIELDS}
+        entry["seq"] = seq
+        entry["ts"] = str(pd.Timestamp(row["ts"]))
+        st["history"].append(entry)
+    state.update((st["snapshot"]["exists"], json.dumps(st)))
+    # A marker row (no target) records this emission even when it holds no message,
+    # so an order whose messages all disappeared still has a latest emission.
+    out = [(None, None, None, None, None, None, None)]
+    out.extend(_replay(order_id, st["snapshot"], st["history"]))
+    frame = pd.DataFrame(out, columns=["seq", "target", "user_type", "user_id", "kind", "text",
+                                       "created_at"]).astype({"user_id": "Int64",
+                                                              "seq": "Int64"})
+    frame.insert(0, "key_order_id", order_id)
+    yield frame
 
 
 def _order_effects(seq, ts, order_id, customer, old_status, old_ship, st):
@@ -338,9 +369,22 @@ def change_messages_stream(feed: DataFrame, orders: DataFrame, returns: DataFram
                     F.col("refund_amount").cast("double").alias("refund_amount"), "r_exists",
                     "o_status", "o_ship", "o_customer_id", "o_exists"))
     out = msgs.groupBy("key_order_id").applyInPandasWithState(
-        _messages_fn, MESSAGE_OUT, ORDER_STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = (out.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-              .outputMode("append"))
+        _messages_fn, MESSAGE_OUT, ORDER_STATE, "update", GroupStateTimeout.NoTimeout)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out_path)
+
+    writer = (out.writeStream.outputMode("update").foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(out_path)
+    return writer.start()
+
+
+def latest_messages(spark: SparkSession, out_path: str) -> DataFrame:
+    """Each order's messages from the latest micro-batch that touched it."""
+    log = spark.read.parquet(out_path)
+    latest = log.groupBy("key_order_id").agg(F.max("batch_id").alias("batch_id"))
+    return (log.join(latest, ["key_order_id", "batch_id"], "left_semi")
+            .where(F.col("target").isNotNull())
+            .select("seq", "target", "user_type", "user_id", "kind", "text", "created_at"))

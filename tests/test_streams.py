@@ -107,6 +107,19 @@ def test_stock_alert_stream_survives_restart(spark, sf001, scratch):
     assert sorted(spark_rows(got.select(*cols))) == sorted(spark_rows(want.select(*cols)))
 
 
+def test_change_message_stream_places_late_messages(spark, sf001, scratch):
+    """Feed files arriving newest first: every message is late, the result is still exact."""
+    src = _split_feed(spark, sf001)
+    feed_dir = os.path.join(src, "store_feed.parquet")
+    files = sorted((f for f in os.listdir(feed_dir) if f.endswith(".parquet")),
+                   key=lambda f: os.path.getmtime(os.path.join(feed_dir, f)))
+    for offset, f in enumerate(reversed(files)):
+        os.utime(os.path.join(feed_dir, f), (1_000_000 + offset, 1_000_000 + offset))
+    got = streams.stream_change_messages(spark, src, out_folder=scratch, max_files=1)
+    want = streams.batch_change_messages(Store.read(spark, sf001))
+    assert sorted(spark_rows(got), key=_row_key) == sorted(spark_rows(want), key=_row_key)
+
+
 def test_change_message_stream_survives_restart(spark, sf001, scratch):
     half, full, rest = _staged_feed(spark, sf001)
     streams.stream_change_messages(spark, half, out_folder=scratch, max_files=1).count()
