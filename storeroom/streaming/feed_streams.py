@@ -24,7 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from storeroom.functions.expressions import LOW_STOCK_THRESHOLD, RETURN_STATUSES
+from storeroom.functions.expressions import (
+    LOW_STOCK_THRESHOLD,
+    MONEY_SUM,
+    RETURN_STATUSES,
+    half_up_ratio,
+)
 from storeroom.schemas import schema_of
 
 
@@ -106,8 +111,6 @@ def customer_totals_stream(orders: DataFrame, log_path: str, checkpoint: str,
 
 def latest_customer_totals(spark: SparkSession, log_path: str) -> DataFrame:
     """The newest totals per customer from the update log (rewritten batches are identical)."""
-    from storeroom.functions.expressions import MONEY_SUM, half_up_ratio
-
     log = spark.read.parquet(log_path)
     latest = log.groupBy("customer_id").agg(
         F.max_by(F.struct("total_orders", "amount_sum", "amount_count"), "batch_id").alias("t"))

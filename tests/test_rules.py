@@ -353,3 +353,23 @@ def test_alerts_after_settings_match_model(spark, folder):
     got = sorted(((r["product_id"] or 0), r["alert_type"] or "", r["alert_status"],
                   str(r["created_at"])) for r in result.store["inventory_alerts"].collect())
     assert got == model_alerts_after_settings(folder)
+
+
+@pytest.fixture()
+def small_buckets(monkeypatch):
+    """Split every seq range into buckets of about 50 rows, as a large feed would be."""
+    from storeroom.functions import sequencing
+
+    monkeypatch.setattr(sequencing, "ROWS_PER_BUCKET", 50)
+
+
+def test_rules_match_models_with_many_buckets(spark, sf001, small_buckets):
+    test_order_intake_matches_model(spark, sf001)
+    test_checkout_matches_model(spark, sf001)
+    test_order_patches_match_model(spark, sf001)
+    test_return_decisions_match_model(spark, sf001)
+    test_stock_updates_match_model(spark, sf001)
+
+
+def test_whole_feed_matches_model_with_many_buckets(spark, sf001, small_buckets):
+    test_whole_feed_matches_model(spark, sf001)
