@@ -163,3 +163,56 @@ SELECT product_id, customer_id, rating, min(review_id) AS first_review_id,
        max(created_at) AS last_at
 FROM product_reviews GROUP BY product_id, customer_id, rating, comment HAVING count(*) > 1
 """
+
+
+def refund_reconciliation(store: Store) -> DataFrame:
+    """Refund payments per order against what approved returns owe.
+
+    Per order with a refund payment (type exactly 'refund') or a return whose
+    status is Approved or Refunded: ``order_id, refund_due`` (sum of those
+    returns' refund amounts), ``approved_returns``, ``refunded`` (sum of refund
+    payments), ``refund_payments``, ``order_amount`` and ``issue``: the first of
+    ``over_order_amount`` (refunded more than the order cost),
+    ``extra_payments`` (more refund payments than approved returns),
+    ``short_paid`` (refunded less than due), else ``ok``.
+    """
+    paid = (store["payments"].where(F.col("payment_type") == "refund").groupBy("order_id")
+            .agg(F.sum("amount").cast("decimal(20,2)").alias("refunded"),
+                 F.count(F.lit(1)).alias("refund_payments")))
+    due = (store["return_requests"].where(F.col("status").isin("Approved", "Refunded"))
+           .groupBy("order_id")
+           .agg(F.sum("refund_amount").cast("decimal(20,2)").alias("refund_due"),
+                F.count(F.lit(1)).alias("approved_returns")))
+    both = due.join(paid, "order_id", "full").join(
+        store.orders.select("order_id", F.col("total_amount").alias("order_amount")),
+        "order_id", "left")
+    refunded = F.coalesce("refunded", F.lit(0))
+    issue = (F.when(refunded > F.col("order_amount"), F.lit("over_order_amount"))
+             .when(F.coalesce("refund_payments", F.lit(0))
+                   > F.coalesce("approved_returns", F.lit(0)), F.lit("extra_payments"))
+             .when(refunded < F.coalesce("refund_due", F.lit(0)), F.lit("short_paid"))
+             .otherwise(F.lit("ok")))
+    return both.select(
+        "order_id", "refund_due", F.coalesce("approved_returns", F.lit(0)).alias("approved_returns"),
+        "refunded", F.coalesce("refund_payments", F.lit(0)).alias("refund_payments"),
+        "order_amount", issue.alias("issue"))
+
+
+REFUND_RECONCILIATION_SQL = """
+WITH paid AS (SELECT order_id, CAST(sum(amount) AS DECIMAL(20,2)) AS refunded,
+                     count(*) AS refund_payments
+              FROM payments WHERE payment_type = 'refund' GROUP BY order_id),
+due AS (SELECT order_id, CAST(sum(refund_amount) AS DECIMAL(20,2)) AS refund_due,
+               count(*) AS approved_returns
+        FROM return_requests WHERE status IN ('Approved', 'Refunded') GROUP BY order_id),
+b AS (SELECT coalesce(d.order_id, p.order_id) AS order_id, d.refund_due,
+             CAST(coalesce(d.approved_returns, 0) AS BIGINT) AS approved_returns, p.refunded,
+             CAST(coalesce(p.refund_payments, 0) AS BIGINT) AS refund_payments
+      FROM due d FULL JOIN paid p ON d.order_id = p.order_id)
+SELECT b.*, o.total_amount AS order_amount,
+       CASE WHEN coalesce(refunded, 0) > o.total_amount THEN 'over_order_amount'
+            WHEN refund_payments > approved_returns THEN 'extra_payments'
+            WHEN coalesce(refunded, 0) < coalesce(refund_due, 0) THEN 'short_paid'
+            ELSE 'ok' END AS issue
+FROM b LEFT JOIN shop_orders o ON o.order_id = b.order_id
+"""

@@ -278,3 +278,7 @@ def duplicate_checkout_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_double_submissions(spark: SparkSession, folder: str) -> DataFrame:
     return quality.review_double_submissions(_store(spark, folder))
+
+
+def refund_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.refund_reconciliation(_store(spark, folder))

@@ -79,6 +79,7 @@ CASES = {
                                     quality.DUPLICATE_CHECKOUT_PAYMENTS_SQL),
     "review_double_submissions": (reports.review_double_submissions,
                                   quality.REVIEW_DOUBLE_SUBMISSIONS_SQL),
+    "refund_reconciliation": (reports.refund_reconciliation, quality.REFUND_RECONCILIATION_SQL),
 }
 
 
