@@ -174,11 +174,12 @@ def apply_feed(store: Store, threshold: int = LOW_STOCK_THRESHOLD):
     # New orders in seq order: admitted requests and accepted checkouts.
     midnight = F.date_trunc("day", F.col("ts")).cast("timestamp_ntz")
     new_rows = (req.where(F.col("outcome") == "admitted").select(
-        "seq", "customer_id", "product_id", F.col("ts").alias("order_date"), "total_amount",
+        "seq", "ts", "customer_id", "product_id", F.col("ts").alias("order_date"),
+        "total_amount",
         F.lit("Pending").alias("shipping_status"), F.col("ts").alias("last_updated"),
         F.lit(False).alias("_checkout"))
         .unionByName(chk.where(F.col("outcome") == "accepted").select(
-            "seq", "customer_id", F.lit(None).cast("long").alias("product_id"),
+            "seq", "ts", "customer_id", F.lit(None).cast("long").alias("product_id"),
             midnight.alias("order_date"),
             (F.col("price") * F.col("quantity")).cast("decimal(10,2)").alias("total_amount"),
             F.lit(None).cast("string").alias("shipping_status"), midnight.alias("last_updated"),
@@ -196,7 +197,7 @@ def apply_feed(store: Store, threshold: int = LOW_STOCK_THRESHOLD):
     logs = rules.log_rows(new_orders, "system", "order_placed",
                           F.concat(F.lit("Order #"), F.col("order_id").cast("string"),
                                    F.lit(" placed")),
-                          F.col("customer_id"), F.col("order_date"), rules.effect_order("seq", 1))
+                          F.col("customer_id"), F.col("ts"), rules.effect_order("seq", 1))
     activity = rules.append_logs(cascade.store["activity_log"], logs)
     shoppers = rules.refresh_customer_totals(store.shoppers, orders, new_orders)
 
