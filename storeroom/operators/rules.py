@@ -216,6 +216,7 @@ def admit_orders(store: Store, requests: DataFrame,
     logged by the system, and touched shoppers' stored totals are recomputed.
     """
     products = store.products
+    requests = requests.select("seq", "ts", "customer_id", "product_id", "total_amount")
     known = products.select("product_id", F.col("quantityavailable").alias("s0"),
                             F.lit(True).alias("_known"))
     joined = requests.join(known, "product_id", "left")
@@ -323,6 +324,7 @@ def checkout_orders(store: Store, checkouts: DataFrame,
     dated midnight; stock is lowered; low-stock transitions update alerts.
     """
     products = store.products
+    checkouts = checkouts.select("seq", "ts", "customer_id", "product_id", "quantity")
     known = products.select("product_id", F.col("quantityavailable").alias("s0"),
                             F.col("price"), F.lit(True).alias("_known"))
     joined = checkouts.join(known, "product_id", "left")
@@ -413,7 +415,10 @@ def order_change_effects(store: Store, changes: DataFrame,
     non-null and differ.
     """
     orders = store.orders
-    ordered = changes.withColumn("_order", effect_order("seq", 0) + F.col("step"))
+    ordered = changes.select(
+        "seq", "step", "ts", "order_id", *[c for f in ORDER_PATCH_FIELDS
+                                           for c in (f"set_{f}", f)]
+    ).withColumn("_order", effect_order("seq", 0) + F.col("step"))
     flags = [F.coalesce(F.col(f"set_{f}"), F.lit(False)) for f in ORDER_PATCH_FIELDS]
     any_set = flags[0] | flags[1] | flags[2]
     snapshot = orders.select("order_id", F.col("customer_id").alias("o_customer_id"),
@@ -559,6 +564,7 @@ def return_decisions(store: Store, decisions: DataFrame, restock_once: bool = Fa
     order patches), evaluated together with the returns' own in seq order.
     """
     returns = store["return_requests"]
+    decisions = decisions.select("seq", "ts", "return_id", "return_status")
     snap = returns.select(F.col("id").alias("return_id"), F.col("status").alias("snap_status"),
                           F.col("order_id").alias("r_order_id"),
                           F.col("product_id").alias("r_product_id"),
@@ -686,7 +692,7 @@ def stock_settings(store: Store, updates: DataFrame,
     """
     products = store.products
     known = products.select("product_id", F.col("quantityavailable").alias("s0"))
-    rows = updates.join(known, "product_id")
+    rows = updates.select("seq", "ts", "product_id", "stock").join(known, "product_id")
     carried = carry_before(rows, ["product_id"], "seq",
                            {"stock": (F.lit(True), F.col("stock"))})
     steps = transitions_of(carried.select(
