@@ -13,6 +13,8 @@ order is never ranked inside a single task.  Redelivered copies of a message
 The rules:
 
 * :func:`admit_orders` -- order requests against live stock (sale skipped at 0).
+* :func:`order_placed_effects` -- stock, alerts, log and totals of orders inserted
+  by any other path (imports, inserts).
 * :func:`checkout_orders` -- counter checkouts, greedy against stock.
 * :func:`order_change_effects` -- order patches: restocks, log, shipping notices.
 * :func:`return_decisions` -- return status changes: refunds, returns, restocks.
@@ -761,3 +763,41 @@ def bulk_order_status(store: Store, ids: DataFrame, status: str, as_of) -> RuleR
     report = result.store.orders.join(listed, "order_id", "left_semi").select(
         "order_id", "product_id", "status", "last_updated")
     return RuleResult(report, result.store, result.changed, result.messages, result.decisions)
+
+
+def order_placed_effects(store: Store, new_orders: DataFrame,
+                         threshold: int = LOW_STOCK_THRESHOLD) -> RuleResult:
+    """Effects of orders inserted by any path (imports, inserts): stock, alerts, log, totals.
+
+    ``new_orders`` are rows already in the order table's shape.  Per order, stock
+    drops by 1 only while it is above 0 -- with ``n`` orders for a product that is
+    ``greatest(s - n, 0)`` from a positive ``s``, else ``s`` unchanged.  When stock
+    after an order is at most ``threshold`` a pending alert is upserted (even if
+    stock was low already), created at the order's date; each order is logged by
+    the system; stored totals of the orders' shoppers are recomputed.  The orders
+    themselves are appended.
+    """
+    orders = new_orders.select(*store.orders.columns)
+    known = store.products.select("product_id", F.col("quantityavailable").alias("s0"))
+    ranked = keyed_scan(orders.where(F.col("product_id").isNotNull()).join(known, "product_id"),
+                        ["product_id"], ["order_id"])
+    after = F.when(F.col("s0") > 0, F.greatest(F.col("s0") - F.col("rank"), F.lit(0))) \
+        .otherwise(F.col("s0"))
+    stepped = ranked.withColumn("stock_after", after.cast("int")).checkpoint()
+    final = stepped.groupBy("product_id").agg(F.max_by("stock_after", "order_id").alias("_final"))
+    low = stepped.where(F.col("stock_after") <= threshold).select(
+        "product_id", F.lit("low_stock").alias("alert_type"),
+        F.lit("pending").alias("alert_status"), F.col("order_date").alias("created_at"),
+        F.col("order_id").alias("seq"))
+    logs = log_rows(orders, "system", "order_placed",
+                    F.concat(F.lit("Order #"), F.col("order_id").cast("string"), F.lit(" placed")),
+                    F.col("customer_id"), F.col("order_date"), F.col("order_id").cast("double"))
+    all_orders = append(store.orders, orders)
+    new_store = store.replace(
+        shop_orders=all_orders, shop_products=_set_stock(store.products, final),
+        inventory_alerts=upsert(store["inventory_alerts"], low, ["product_id", "alert_type"]),
+        activity_log=append_logs(store["activity_log"], logs),
+        shoppers=refresh_customer_totals(store.shoppers, all_orders, orders))
+    return RuleResult(stepped.select("order_id", "product_id", "stock_after"), new_store,
+                      ("shop_orders", "shop_products", "inventory_alerts", "activity_log",
+                       "shoppers"))

@@ -185,3 +185,39 @@ def test_every_report_runs_on_an_empty_store(spark, scratch):
         job(spark, scratch).collect()
     row = reports.dashboard_stats(spark, scratch).collect()[0]
     assert row["total_orders"] == 0 and row["total_revenue"] == D("0.00")
+
+
+def test_placed_orders_lower_stock_only_above_zero(spark):
+    store = _store(spark)
+    placed = spark.createDataFrame(
+        [(10 + pid, 1, pid, AS_OF, D("10.00"), "Pending", "Pending", None, AS_OF)
+         for pid in (1, 3, 4)], schema_of("shop_orders"))
+    result = rules.order_placed_effects(store, placed)
+    stock = {r["product_id"]: r["quantityavailable"] for r in result.store.products.collect()}
+    assert (stock[1], stock[3], stock[4]) == (10, 0, -2)
+    alerts = result.store["inventory_alerts"].collect()
+    assert sorted(a["product_id"] for a in alerts if a["alert_status"] == "pending") == [1, 3, 4]
+    assert result.store["activity_log"].count() == 3
+
+
+def test_cancel_and_return_in_one_patch_restocks_once(spark):
+    store = _store(spark)
+    feed = _feed(spark, [{"seq": 1, "ts": AS_OF, "kind": "order_patch", "order_id": 1,
+                          "set_status": True, "status": "Cancelled",
+                          "set_shipping_status": True, "shipping_status": "Returned",
+                          "set_tracking_number": False}])
+    result = rules.order_change_effects(store, rules.order_patches(feed))
+    assert result.store.products.where("product_id = 1").collect()[0]["quantityavailable"] == 12
+    assert result.store["activity_log"].count() == 1
+    assert result.store["notifications"].count() == 1
+
+
+def test_shipping_from_null_notifies_nobody(spark):
+    store = _store(spark)
+    feed = _feed(spark, [{"seq": 1, "ts": AS_OF, "kind": "order_patch", "order_id": 4,
+                          "set_status": False, "set_shipping_status": True,
+                          "shipping_status": "Shipped", "set_tracking_number": False}])
+    result = rules.order_change_effects(store, rules.order_patches(feed))
+    row = result.decisions.collect()[0]
+    assert (row["outcome"], row["notified"]) == ("applied", False)
+    assert result.store["notifications"].count() == 0
