@@ -11,10 +11,13 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeroom.operators import rules
 from storeroom.operators.views import register_views
-from storeroom.schemas import STORE_TABLES
+from storeroom.plans.snapshots import write_tables
+from storeroom.schemas import STORE_TABLES, TABLE_KEY
 from storeroom.session import work_folder
 from storeroom.sources import compact, exports, invoices, snapshot
+from storeroom.sources.csv_import import import_csv
 from storeroom.store import Store
 
 # Tables the compaction job rewrites by default: the large, growing ones.
@@ -78,3 +81,36 @@ def run_sql(spark: SparkSession, folder: str, text: str = DEFAULT_ADMIN_QUERY,
     register_views(Store.read(spark, folder, STORE_TABLES))
     result = spark.sql(text, args or {})
     return result.crossJoin(result.agg(F.count(F.lit(1)).alias("row_count")))
+
+
+def import_table(spark: SparkSession, folder: str, table: str, path: str,
+                 out_folder: str | None = None) -> DataFrame:
+    """Import a headed CSV file into one store table and write the new snapshot.
+
+    Imported orders get the order-placed effects (stock, alerts, log, shopper
+    totals); imported return requests get their admin notice and customer log
+    row.  Returns the import report ``inserted, skipped``.
+    """
+    target = out_folder or work_folder(spark, f"import_{table}")
+    store = Store.read(spark, folder)
+    new_table, report, skipped = import_csv(spark, store[table], table, path,
+                                            scratch=f"{target}/staging")
+    added = new_table.join(store[table].select(TABLE_KEY[table]), TABLE_KEY[table], "left_anti")
+    if table == "shop_orders":
+        result = rules.order_placed_effects(store, added)
+        tables = {name: result.store[name] for name in result.changed}
+    elif table == "return_requests":
+        effects = rules.return_request_effects(added)
+        notices = rules.notice_rows(effects, "admin", "return_request", F.col("admin_message"),
+                                    F.lit(None), F.col("created_at"), F.col("id").cast("double"))
+        logs = rules.log_rows(effects, "customer", "return_requested", F.col("log_details"),
+                              F.col("customer_id"), F.col("created_at"),
+                              F.col("id").cast("double"))
+        tables = {"return_requests": new_table,
+                  "notifications": rules.append_notices(store["notifications"], notices),
+                  "activity_log": rules.append_logs(store["activity_log"], logs)}
+    else:
+        tables = {table: new_table}
+    write_tables(spark, f"import_{table}", tables, f"{target}/tables")
+    skipped.write.mode("errorifexists").json(f"{target}/skipped")
+    return report

@@ -224,3 +224,23 @@ def test_nightly_maintenance_matches_oracle(spark, odd):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     df = maintenance.nightly_maintenance(spark, odd, out_folder=os.path.join(out, "m"))
     assert_same(df, duckdb_store(odd), maintenance.nightly_maintenance_sql())
+
+
+def test_imported_orders_get_their_effects(spark, sf0001, scratch):
+    # A made-up CSV of two orders for product 1, one of them with an extra field.
+    path = os.path.join(scratch, "orders.csv")
+    with open(path, "w") as fh:
+        fh.write("customer_id,product_id,order_date,total_amount,status\n"
+                 "1,1,2024-12-31 10:00:00,100.00,Pending\n"
+                 "1,1,2024-12-31 11:00:00,50.00,Pending,extra\n")
+    out = os.path.join(scratch, "out")
+    report = io_jobs.import_table(spark, sf0001, "shop_orders", path, out_folder=out).collect()[0]
+    assert (report["inserted"], report["skipped"]) == (1, 1)
+    new = Store.read(spark, os.path.join(out, "tables"))
+    before = Store.read(spark, sf0001)
+    assert new.orders.count() == before.orders.count() + 1
+    logs = new["activity_log"].join(before["activity_log"], "activity_id", "left_anti").collect()
+    assert [r["action"] for r in logs] == ["order_placed"]
+    s0 = before.products.where("product_id = 1").collect()[0]["quantityavailable"]
+    s1 = new.products.where("product_id = 1").collect()[0]["quantityavailable"]
+    assert s1 == (max(s0 - 1, 0) if s0 is not None and s0 > 0 else s0)
