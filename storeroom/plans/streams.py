@@ -62,14 +62,24 @@ def stream_customer_totals(spark: SparkSession, folder: str, out_folder: str | N
 
 
 def stream_stock_alerts(spark: SparkSession, folder: str, out_folder: str | None = None,
-                        max_files: int | None = None) -> DataFrame:
-    """Track stock from the feed's stock updates as a stream; then upsert alerts."""
+                        max_files: int | None = None,
+                        tail_size: int = fs.STOCK_TAIL) -> DataFrame:
+    """Track stock from the feed's stock updates as a stream; then upsert alerts.
+
+    Products the stream could not place exactly (a message older than the state's
+    tail) are recomputed from the whole feed with the batch rule.
+    """
     target = _folder(spark, out_folder, "stock_alerts")
-    store = Store.read(spark, folder, ["shop_products", "inventory_alerts"])
+    store = Store.read(spark, folder, ["shop_products", "inventory_alerts", "store_feed"])
     feed = fs.read_table_stream(spark, folder, "store_feed", max_files)
     fs.run_to_end(fs.stock_alerts_stream(feed, store.products, f"{target}/log",
-                                         f"{target}/checkpoint"))
-    summaries = fs.latest_stock_summaries(spark, f"{target}/log")
+                                         f"{target}/checkpoint", tail_size=tail_size))
+    streamed = fs.latest_stock_summaries(spark, f"{target}/log")
+    stale = streamed.where(F.col("stale")).select("product_id")
+    batch = rules.stock_settings(store, rules.stock_update_messages(store.feed).join(
+        stale, "product_id", "left_semi")).decisions
+    summaries = (streamed.where(~F.col("stale")).drop("stale")
+                 .unionByName(batch.select(*[c for c in streamed.columns if c != "stale"])))
     last = summaries.where(F.col("last_transition").isNotNull()).select(
         "product_id", F.lit(0.0).alias("_order"), F.col("last_transition_ts").alias("ts"),
         F.col("last_transition").alias("transition"))

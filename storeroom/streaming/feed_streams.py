@@ -125,76 +125,97 @@ def latest_customer_totals(spark: SparkSession, log_path: str) -> DataFrame:
 
 # ----------------------------------------------------------------- stock alerts
 
-STOCK_STATE = "s0 int, s0_null boolean, seqs string"
+STOCK_STATE = "s0 int, s0_null boolean, body string"
 STOCK_OUT = ("product_id long, final_stock int, updates long, last_transition string, "
-             "last_transition_ts timestamp_ntz")
+             "last_transition_ts timestamp_ntz, stale boolean")
+# Updates kept per product in state; older ones are folded into a summary.
+STOCK_TAIL = 1000
 
 
-def _stock_summary(pid, s0, history, threshold):
-    """Summary of one product's stock history ``[(seq, stock, ts_us)]`` in seq order."""
-    old, last, last_ts = s0, None, None
-    for _, stock, ts in history:
-        if old is not None and stock is not None:
-            if old > threshold >= stock:
-                last, last_ts = "to_low", ts
-            elif old <= threshold < stock:
-                last, last_ts = "to_ok", ts
-        old = stock
-    final = history[-1][1] if history else None
-    return (pid, final, len(history), last, last_ts)
+def _transition(old, new, threshold):
+    if old is None or new is None:
+        return None
+    if old > threshold >= new:
+        return "to_low"
+    if old <= threshold < new:
+        return "to_ok"
+    return None
 
 
-def _stock_state_fn(threshold: int):
+def _stock_state_fn(threshold: int, tail_size: int):
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
         pid = int(key[0])
         if state.exists:
-            s0, s0_null, seqs = state.get
-            history = [tuple(h) for h in json.loads(seqs)]
+            s0, s0_null, body = state.get
+            st = json.loads(body)
         else:
-            s0, s0_null, history = None, True, []
-        seen = {h[0] for h in history}
+            s0, s0_null, st = None, True, None
+        rows = []
         for pdf in batches:
-            if not state.exists and not history and len(pdf):
-                first = pdf.iloc[0]
-                s0_null = bool(pd.isna(first["s0"]))
-                s0 = None if s0_null else int(first["s0"])
-            for row in pdf.itertuples(index=False):
-                if int(row.seq) in seen:
-                    continue
-                seen.add(int(row.seq))
-                stock = None if pd.isna(row.stock) else int(row.stock)
-                ts = pd.Timestamp(row.ts).value // 1000
-                history.append((int(row.seq), stock, int(ts)))
-        # A message below the last applied seq is placed at its seq position.
-        history.sort(key=lambda h: h[0])
-        state.update((s0, s0_null, json.dumps(history)))
-        pid_, final, updates, last, last_ts = _stock_summary(
-            pid, None if s0_null else s0, history, threshold)
+            rows.extend(pdf.to_dict("records"))
+        if st is None:
+            s0_null = bool(pd.isna(rows[0]["s0"]))
+            s0 = None if s0_null else int(rows[0]["s0"])
+            # base: stock after the folded part; dropped: updates folded; pre: the
+            # folded part's last transition and its time.
+            st = {"tail": [], "base": s0, "dropped": 0, "pre": None, "pre_ts": None,
+                  "stale": False}
+        seen = {h[0] for h in st["tail"]}
+        oldest = st["tail"][0][0] if st["dropped"] and st["tail"] else None
+        for row in rows:
+            seq = int(row["seq"])
+            if seq in seen:
+                continue
+            if oldest is not None and seq < oldest:
+                # Older than the kept tail: it cannot be placed from state.
+                st["stale"] = True
+                continue
+            seen.add(seq)
+            stock = None if pd.isna(row["stock"]) else int(row["stock"])
+            st["tail"].append((seq, stock, int(pd.Timestamp(row["ts"]).value // 1000)))
+        st["tail"].sort(key=lambda h: h[0])
+        while len(st["tail"]) > tail_size:
+            seq, stock, ts = st["tail"].pop(0)
+            move = _transition(st["base"], stock, threshold)
+            if move:
+                st["pre"], st["pre_ts"] = move, ts
+            st["base"], st["dropped"] = stock, st["dropped"] + 1
+        old, last, last_ts = st["base"], st["pre"], st["pre_ts"]
+        for _, stock, ts in st["tail"]:
+            move = _transition(old, stock, threshold)
+            if move:
+                last, last_ts = move, ts
+            old = stock
+        state.update((s0, s0_null, json.dumps(st)))
+        final = st["tail"][-1][1] if st["tail"] else st["base"]
         yield pd.DataFrame({
-            "product_id": [pid_], "final_stock": pd.array([final], dtype="Int32"),
-            "updates": [updates], "last_transition": [last],
+            "product_id": [pid], "final_stock": pd.array([final], dtype="Int32"),
+            "updates": [st["dropped"] + len(st["tail"])], "last_transition": [last],
             "last_transition_ts": [pd.Timestamp(last_ts, unit="us") if last_ts is not None
-                                   else pd.NaT]})
+                                   else pd.NaT],
+            "stale": [st["stale"]]})
     return fn
 
 
 def stock_alerts_stream(feed: DataFrame, products: DataFrame, log_path: str, checkpoint: str,
-                        threshold: int = LOW_STOCK_THRESHOLD,
-                        available_now: bool = True) -> StreamingQuery:
+                        threshold: int = LOW_STOCK_THRESHOLD, available_now: bool = True,
+                        tail_size: int = STOCK_TAIL) -> StreamingQuery:
     """Track stock of known products from the feed's stock updates.
 
-    Per product the state holds the opening stock and the applied ``(seq,
-    stock, ts)`` history, so a redelivered message acts once and a message
-    that arrives after a higher seq is still placed at its seq position.  Each
-    micro-batch writes the changed products' summaries (batch-id tagged) to
-    ``log_path``.
+    Per product the state holds the last ``tail_size`` applied ``(seq, stock,
+    ts)`` updates and a summary of the older ones, so state stays bounded while
+    a redelivered message acts once and a late message within the tail is
+    placed at its seq position.  A message older than the tail marks the
+    product ``stale``; :func:`storeroom.plans.streams.stream_stock_alerts`
+    recomputes stale products exactly from the feed.  Each micro-batch writes
+    the changed products' summaries (batch-id tagged) to ``log_path``.
     """
     known = products.select("product_id", F.col("quantityavailable").alias("s0"))
     updates = (feed.where(F.col("kind") == "stock_update")
                .select("seq", "ts", "product_id", "stock")
                .join(known, "product_id"))
     summaries = updates.groupBy("product_id").applyInPandasWithState(
-        _stock_state_fn(threshold), STOCK_OUT, STOCK_STATE, "update",
+        _stock_state_fn(threshold, tail_size), STOCK_OUT, STOCK_STATE, "update",
         GroupStateTimeout.NoTimeout)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -211,7 +232,7 @@ def latest_stock_summaries(spark: SparkSession, log_path: str) -> DataFrame:
     log = spark.read.parquet(log_path)
     return (log.groupBy("product_id")
             .agg(F.max_by(F.struct("final_stock", "updates", "last_transition",
-                                   "last_transition_ts"), "batch_id").alias("s"))
+                                   "last_transition_ts", "stale"), "batch_id").alias("s"))
             .select("product_id", "s.*"))
 
 

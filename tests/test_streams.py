@@ -127,3 +127,28 @@ def test_change_message_stream_survives_restart(spark, sf001, scratch):
     got = streams.stream_change_messages(spark, half, out_folder=scratch, max_files=1)
     want = streams.batch_change_messages(Store.read(spark, sf001))
     assert sorted(spark_rows(got), key=_row_key) == sorted(spark_rows(want), key=_row_key)
+
+
+def test_stock_alert_stream_bounded_tail_stays_exact(spark, sf001, scratch):
+    """A three-update tail with newest-first files: old messages fall back to the batch rule."""
+    src = _split_feed(spark, sf001)
+    feed_dir = os.path.join(src, "store_feed.parquet")
+    files = sorted((f for f in os.listdir(feed_dir) if f.endswith(".parquet")),
+                   key=lambda f: os.path.getmtime(os.path.join(feed_dir, f)))
+    for offset, f in enumerate(reversed(files)):
+        os.utime(os.path.join(feed_dir, f), (1_000_000 + offset, 1_000_000 + offset))
+    got = streams.stream_stock_alerts(spark, src, out_folder=scratch, max_files=1, tail_size=3)
+    store = Store.read(spark, sf001)
+    want = rules.stock_settings(store, rules.stock_update_messages(store.feed)).decisions
+    cols = ["product_id", "final_stock", "updates", "last_transition", "last_transition_ts"]
+    assert sorted(spark_rows(got.select(*cols))) == sorted(spark_rows(want.select(*cols)))
+
+
+def test_stock_alert_stream_small_tail_in_order(spark, sf001, scratch):
+    """In seq order a small tail folds old updates into the summary, no recompute needed."""
+    src = _split_feed(spark, sf001)
+    got = streams.stream_stock_alerts(spark, src, out_folder=scratch, max_files=1, tail_size=2)
+    store = Store.read(spark, sf001)
+    want = rules.stock_settings(store, rules.stock_update_messages(store.feed)).decisions
+    cols = ["product_id", "final_stock", "updates", "last_transition", "last_transition_ts"]
+    assert sorted(spark_rows(got.select(*cols))) == sorted(spark_rows(want.select(*cols)))
