@@ -2,7 +2,7 @@
 
 * Distinct shoppers per month use HyperLogLog++ (``approx_count_distinct``):
   fixed-size sketches merged across partitions, never a set of ids.
-* Amount quantiles use ``percentile_approx`` (a mergeable quantile summary).
+* Amount quantiles use KLL sketches, built per product and merged per category.
 * Heavy hitters are an exact per-product count: map-side partial aggregation
   already bounds each task's state by the number of products it sees, so no
   sampling or sketch error is needed.
@@ -34,20 +34,30 @@ FROM shop_orders GROUP BY 1 ORDER BY 1
 """
 
 
-def approx_order_amount_quantiles(store: Store, accuracy: int = 10000) -> DataFrame:
+# Sketch size of the amount quantiles: normalized rank error about 0.2 percent.
+QUANTILE_SKETCH_K = 2000
+
+
+def approx_order_amount_quantiles(store: Store, k: int = QUANTILE_SKETCH_K) -> DataFrame:
     """Approximate median, 90th and 99th percentile of order amount per category.
 
-    Rank error is at most ``n / accuracy`` per category.  Orders without a
-    matching product are left out; NULL amounts are ignored.
+    Orders are first reduced to one mergeable KLL quantile sketch per product
+    (partial aggregation absorbs a hot product), so the join to the catalogue
+    sees one row per product; sketches are then merged per category.  Orders
+    without a matching product are left out; NULL amounts are ignored.
     """
-    orders = store.orders.where(F.col("total_amount").isNotNull()).select(
-        "product_id", "total_amount")
-    joined = orders.join(store.products.select("product_id", "category"), "product_id")
-    q = F.percentile_approx(F.col("total_amount").cast("double"), [0.5, 0.9, 0.99], accuracy)
-    return (joined.groupBy("category")
-            .agg(F.count(F.lit(1)).alias("orders"), q.alias("_q"))
-            .select("category", "orders", F.col("_q")[0].alias("p50"),
-                    F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
+    amounts = store.orders.where(F.col("total_amount").isNotNull()
+                                 & F.col("product_id").isNotNull())
+    per_product = amounts.groupBy("product_id").agg(
+        F.kll_sketch_agg_double(F.col("total_amount").cast("double"), F.lit(k)).alias("sk"),
+        F.count(F.lit(1)).alias("n"))
+    joined = per_product.join(store.products.select("product_id", "category"), "product_id")
+    merged = joined.groupBy("category").agg(
+        F.kll_merge_agg_double("sk").alias("sk"), F.sum("n").cast("long").alias("orders"))
+    return merged.select(
+        "category", "orders",
+        *[F.kll_sketch_get_quantile_double("sk", F.lit(q)).alias(name)
+          for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99"))])
 
 
 def approx_top_products(store: Store, share: float = 0.01) -> DataFrame:
