@@ -118,3 +118,15 @@ def test_global_search_keeps_full_rows_as_json(spark, sf001, scratch):
 def test_global_search_rejects_empty_term(spark, sf001):
     with pytest.raises(ValueError):
         reports.global_search(spark, sf001, term="")
+
+
+def test_table_statistics_counts_every_row(spark, odd):
+    got = {r["table_name"]: (r["row_count"], r["size_mb"]) for r in
+           reports.table_statistics(spark, odd).collect()}
+    con = duckdb_store(odd)
+    for name, (rows, size_mb) in got.items():
+        assert rows == con.execute(f"SELECT count(*) FROM {name}").fetchone()[0], name
+        assert size_mb >= 0
+    assert len(got) == 12
+    ordered = [r["size_mb"] for r in reports.table_statistics(spark, odd).collect()]
+    assert ordered == sorted(ordered, reverse=True)
