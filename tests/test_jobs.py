@@ -244,3 +244,18 @@ def test_imported_orders_get_their_effects(spark, sf0001, scratch):
     s0 = before.products.where("product_id = 1").collect()[0]["quantityavailable"]
     s1 = new.products.where("product_id = 1").collect()[0]["quantityavailable"]
     assert s1 == (max(s0 - 1, 0) if s0 is not None and s0 > 0 else s0)
+
+
+def test_compaction_never_adds_files(spark, odd, scratch):
+    out = os.path.join(scratch, "compact")
+    files_in = spark.read.parquet(table_path(odd, "activity_log")).select(
+        "_metadata.file_path").distinct().count()
+    row = io_jobs.compact_tables(spark, odd, out, tables=("activity_log",)).collect()[0]
+    assert row["files_out"] <= max(files_in, 1)
+
+
+def test_invoice_run_writes_one_page_per_order(spark, sf0001, scratch):
+    lines = io_jobs.invoice_run(spark, sf0001, out_folder=scratch)
+    pages = spark.read.parquet(os.path.join(scratch, "invoices.parquet"))
+    assert pages.count() == lines.count() == Store.read(spark, sf0001).orders.count()
+    assert pages.where(~F.col("html").startswith("<!DOCTYPE html>")).count() == 0

@@ -152,3 +152,19 @@ def test_stock_alert_stream_small_tail_in_order(spark, sf001, scratch):
     want = rules.stock_settings(store, rules.stock_update_messages(store.feed)).decisions
     cols = ["product_id", "final_stock", "updates", "last_transition", "last_transition_ts"]
     assert sorted(spark_rows(got.select(*cols))) == sorted(spark_rows(want.select(*cols)))
+
+
+def test_customer_totals_stream_survives_restart(spark, sf001, scratch):
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    orders = spark.read.parquet(table_path(sf001, "shop_orders"))
+    target = os.path.join(src, "shop_orders.parquet")
+    orders.where("order_id % 2 = 0").coalesce(1).write.parquet(target)
+    spark.read.parquet(table_path(sf001, "shoppers")).write.parquet(table_path(src, "shoppers"))
+    streams.stream_customer_totals(spark, src, out_folder=scratch).count()
+    # New orders arrive as a new file; the resumed stream adds them to the totals.
+    orders.where("order_id % 2 = 1").coalesce(1).write.mode("append").parquet(target)
+    got = streams.stream_customer_totals(spark, src, out_folder=scratch)
+    want = (orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+            .agg(F.count(F.lit(1)).alias("total_orders")))
+    assert sorted(spark_rows(got.select("customer_id", "total_orders"))) == \
+        sorted(spark_rows(want))
