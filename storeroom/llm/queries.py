@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from storeroom.llm import (
     byte_bpe,
     decontaminate,
+    jaccard_join,
     language,
     licenses,
     neighbours,
+    substrings,
+    suffixes,
     toxicity,
     url_filter,
 )
@@ -59,6 +62,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
 
 
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingle count and near-copy group of every document."""
+    return jaccard_join.near_copies(table(spark, folder, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest neighbours of every 20th vector."""
     vectors = neighbours.usable_vectors(table(spark, folder, "embeddings"))
@@ -66,6 +74,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
                                      vectors.where("vec_id % 20 = 0"), NEIGHBOURS)
 
 
+def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without word sequences that stand earlier."""
+    found = substrings.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed",
+                        F.sha2("kept", 256).alias("kept_sha256"), "starts", "lengths")
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents contain, with the evidence."""
     items = decontaminate.split_answer(table(spark, folder, "benchmark"))
@@ -87,6 +102,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         "languages")
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without byte sequences of documents with smaller ids."""
+    found = suffixes.remove_shared_bytes(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed",
+                        F.size("starts").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"), "starts", "lengths")
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's ids and of the text decoded from them."""
     docs = table(spark, folder, "documents").select("doc_id", "text")

@@ -48,3 +48,29 @@ def window_codes(codes: np.ndarray, size: int) -> np.ndarray:
             return scramble(out)
         block = block[:-width] * np.uint64(factor) + block[width:]
         width, factor = width * 2, factor * factor & MASK
+
+
+def anchor_places(codes: np.ndarray, width: int) -> np.ndarray:
+    """For each run of ``width`` neighbouring codes, the place of its smallest, leftmost if tied.
+
+    Equal runs have their anchor at the same place within the run, wherever they stand, so two
+    texts can share a run only if they share its anchor.
+    """
+    if len(codes) < width:
+        return np.empty(0, np.int64)
+    low = (codes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(codes), dtype=np.uint64)
+    size = 1
+    while size * 2 <= width:
+        low = np.minimum(low[:-size], low[size:])
+        size *= 2
+    if size < width:
+        low = np.minimum(low[:size - width], low[width - size:])
+    return (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
+def covered(starts: np.ndarray, size: int, length: int) -> np.ndarray:
+    """Which of ``length`` places lie in a window of ``size`` places that begins at a start."""
+    edges = np.zeros(length + 1, np.int64)
+    np.add.at(edges, starts, 1)
+    np.add.at(edges, starts + size, -1)
+    return np.cumsum(edges[:-1]) > 0
