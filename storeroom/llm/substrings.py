@@ -78,7 +78,6 @@ def repeated_starts(codes: np.ndarray, unique: np.ndarray | None,
     return starts[~(first & mine)]
 
 
-@F.pandas_udf("n_words long, n_removed long, starts array<long>, lengths array<long>, kept binary")
 def _cut(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
     coder = WordCodes()
     for batch in batches:
@@ -117,6 +116,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                          F.col("_found").alias("found")).mapInPandas(_edges, "key long, edge long")
            .groupBy("edge").agg(F.min("key").alias("_key"))
            .groupBy("_key").agg(F.collect_list("edge").alias("_own")))
-    cut = marked.join(own, "_key", "left").withColumn("_cut", _cut("_text", "_found", "_own"))
+    cut = F.pandas_udf(_cut, "n_words long, n_removed long, starts array<long>,"
+                             " lengths array<long>, kept binary")
+    done = marked.join(own, "_key", "left").withColumn("_cut", cut("_text", "_found", "_own"))
     new = ("n_words", "n_removed", "starts", "lengths", "kept")
-    return cut.select(*[F.col(f"`{c}`") for c in docs.columns if c not in new], "_cut.*")
+    return done.select(*[F.col(f"`{c}`") for c in docs.columns if c not in new], "_cut.*")
