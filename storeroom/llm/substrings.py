@@ -36,8 +36,8 @@ def _anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     coder = WordCodes()
     for batch in batches:
         ids, anchors, places = [], [], []
-        for key, text in zip(batch["key"], batch["text"], strict=True):
-            groups, at = _anchored(coder.of(text.split()))
+        for key, text in zip(batch["_key"], batch["_text"], strict=True):
+            groups, at = _anchored(coder.of((text or b"").split()))
             at = np.unique(at)
             ids.append(np.full(len(at), key, np.int64))
             anchors.append(groups[at].view(np.int64))
@@ -60,8 +60,9 @@ def _edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     coder = WordCodes()
     for batch in batches:
         ids, edges = [], []
-        for key, text, unique in zip(batch["key"], batch["text"], batch["found"], strict=True):
-            edge = np.unique(_may_repeat(coder.of(text.split()), unique)[1])
+        for key, text, unique in zip(batch["_key"], batch["_text"], batch["_found"],
+                                     strict=True):
+            edge = np.unique(_may_repeat(coder.of((text or b"").split()), unique)[1])
             ids.append(np.full(len(edge), key, np.int64))
             edges.append(edge)
         if ids:
@@ -83,7 +84,7 @@ def _cut(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for text, unique, own in zip(*batch, strict=True):
-            words = text.split()
+            words = (text or b"").split()
             gone = covered(repeated_starts(coder.of(words), unique, own), SPAN, len(words))
             edges = np.flatnonzero(np.diff(np.concatenate([[0], gone.astype(np.int8), [0]])))
             rows.append((len(words), int(gone.sum()), edges[::2], edges[1::2] - edges[::2],
@@ -103,21 +104,22 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     id are versions of one document: none is a repeat of another, and each is cut by itself.
     Columns named like the new ones are replaced, all others stay.
     """
-    texts = docs.withColumns({
-        "_key": F.coalesce("doc_id", F.lit(NO_ID)).cast("long"),
-        "_text": F.coalesce(F.col("text").cast("binary"), F.lit(b""))}).repartition("_key")
-    plain = texts.select(F.col("_key").alias("key"), F.col("_text").alias("text"))
-    single = (plain.mapInPandas(_anchors, "key long, anchor long, at int")
+    new = ("n_words", "n_removed", "starts", "lengths", "kept")
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text", *new)]
+    # Every branch below reads all columns, so that they share one exchange.
+    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("_key"),
+                        F.col("text").cast("binary").alias("_text"), *others).repartition("_key")
+    single = (texts.mapInPandas(_anchors, "key long, anchor long, at int")
               .groupBy("anchor").agg(F.count("*").alias("n"), F.max("key").alias("_key"),
                                      F.max("at").alias("at"))
               .where("n = 1").groupBy("_key").agg(F.collect_list("at").alias("_found")))
     marked = texts.join(single, "_key", "left")
-    own = (marked.select(F.col("_key").alias("key"), F.col("_text").alias("text"),
-                         F.col("_found").alias("found")).mapInPandas(_edges, "key long, edge long")
+    own = (marked.mapInPandas(_edges, "key long, edge long")
            .groupBy("edge").agg(F.min("key").alias("_key"))
            .groupBy("_key").agg(F.collect_list("edge").alias("_own")))
     cut = F.pandas_udf(_cut, "n_words long, n_removed long, starts array<long>,"
                              " lengths array<long>, kept binary")
-    done = marked.join(own, "_key", "left").withColumn("_cut", cut("_text", "_found", "_own"))
-    new = ("n_words", "n_removed", "starts", "lengths", "kept")
-    return done.select(*[F.col(f"`{c}`") for c in docs.columns if c not in new], "_cut.*")
+    return marked.join(own, "_key", "left").withColumns({
+        "doc_id": F.when(F.col("_key") != NO_ID, F.col("_key")),
+        "text": F.col("_text").cast("string"), "_cut": cut("_text", "_found", "_own"),
+    }).select(*[F.col(f"`{c}`") for c in docs.columns if c not in new], "_cut.*")
