@@ -16,10 +16,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import combinations
 from math import comb
+from zlib import compress, decompress
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeroom.llm.components import connected_components
@@ -30,6 +31,8 @@ SIMILAR = 80  # percent
 CELL_BITS = 22  # shingles share this many counters, whatever the size of the corpus
 SLICES = 64
 LARGEST_SMALL = 16  # sizes above this have too many subsets at any cost
+BITMAP = 1024  # bits; a shingle flips one of them
+FILTER_BITS = 23  # of the filter of ids whose texts are compared, 1 MB
 NO_ID = -(1 << 63)  # stands for a NULL id
 
 
@@ -45,7 +48,7 @@ def needed(size: int) -> int:
 
 
 def _profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Set sizes, the small sets themselves, and at the end counters of all shingles."""
+    """Set sizes, bitmaps and the small sets themselves; at the end, counters of all shingles."""
     coder, counts = WordCodes(), np.zeros(1 << CELL_BITS, np.int64)
     for batch in batches:
         sets = [shingles(text, coder) for text in batch["text"]]
@@ -54,15 +57,20 @@ def _profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                   minlength=len(counts))
         yield pd.DataFrame({
             "key": batch["key"], "n": [len(s) for s in sets], "slice": None, "counts": None,
+            "bits": [np.packbits(np.bincount(s & np.uint64(BITMAP - 1), minlength=BITMAP)
+                                 .astype(np.uint8) & 1).view(np.int64) for s in sets],
             "small": [s.view(np.int64) if 0 < len(s) <= LARGEST_SMALL else None for s in sets]})
-    yield pd.DataFrame({"key": None, "n": None, "small": None, "slice": range(SLICES), "counts": [
-        part.astype(np.uint32).tobytes() for part in np.split(counts, SLICES)]})
+    yield pd.DataFrame({
+        "key": None, "n": None, "small": None, "bits": None, "slice": range(SLICES),
+        "counts": [compress(part.astype(np.uint32).tobytes(), 1)
+                   for part in np.split(counts, SLICES)]})
 
 
 def _rarity(profile: DataFrame) -> np.ndarray:
     """Binary order of magnitude of every counter's total: 4 MB at any size of the corpus."""
     def total(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        counts = sum(np.frombuffer(c, np.uint32).astype(np.int64) for c in rows["counts"])
+        counts = sum(np.frombuffer(decompress(c), np.uint32).astype(np.int64)
+                     for c in rows["counts"])
         return pd.DataFrame([{"slice": key[0], "counts": np.frexp(counts)[1].astype(
             np.uint8).tobytes()}])
 
@@ -113,7 +121,47 @@ def _boundary(profile: DataFrame, rarity: np.ndarray) -> int:
     return boundary
 
 
-def _similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _possible_pairs(pairs: DataFrame, profile: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sizes and bitmaps allow a link, each once.
+
+    Sets of n and m shingles that link differ in at most (n + m) / 9 of them, and their bitmaps
+    differ in no more bits than the sets in shingles.
+    """
+    sets = profile.where("n > 0").select("key", "n", "bits")
+    both = (pairs.join(sets.toDF("b", "m", "bits_b"), "b").join(sets.toDF("a", "n", "bits_a"), "a"))
+    flips = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                        F.lit(0), lambda total, n: total + n)
+    size = F.col("n") + F.col("m")
+    return (both.where(f"100 * least(n, m) >= {SIMILAR} * greatest(n, m)")
+            .where((100 + SIMILAR) * flips <= (100 - SIMILAR) * size)
+            .select("a", "b").distinct().checkpoint())
+
+
+def _with_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``texts`` without most rows whose key isn't among the ids.
+
+    A filter of fixed size keeps rows from the shuffle of the join that follows. It passes every id
+    asked for, and more of the others the more ids there are.
+    """
+    def cell(key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(1 << FILTER_BITS))
+
+    rows = (ids.select(cell("id").alias("cell")).groupBy(F.expr("cell div 32768").alias("part"))
+            .agg(F.bitmap_construct_agg(F.col("cell") % 32768).alias("bits")).collect())
+    table = np.zeros((1 << FILTER_BITS) // 32768 * 4096, np.uint8)
+    for row in rows:
+        table[row["part"] * 4096:(row["part"] + 1) * 4096] = np.frombuffer(row["bits"], np.uint8)
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def wanted(cells: pd.Series) -> pd.Series:
+        at = cells.to_numpy()
+        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return texts.where(wanted(cell("key")))
+
+
+def _similar_pairs(pairs: DataFrame, profile: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose documents link."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder, last, one = WordCodes(), None, np.empty(0, np.uint64)
@@ -127,6 +175,8 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 links.append(100 * both >= SIMILAR * (len(one) + len(two) - both) > 0)
             yield batch.loc[links, ["a", "b"]]
 
+    pairs = _possible_pairs(pairs, profile)
+    texts = _with_ids(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     with_b = pairs.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
     return (with_b.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
             .select("a", "b", "text_a", "text_b").mapInPandas(compare, "a long, b long"))
@@ -144,7 +194,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("key"),
                         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     profile = texts.mapInPandas(
-        _profile, "key long, n int, small array<long>, slice int, counts binary").checkpoint()
+        _profile, "key long, n int, small array<long>, bits array<long>, slice int,"
+                  " counts binary").checkpoint()
     rarity = _rarity(profile)
     boundary = _boundary(profile, rarity)
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
@@ -173,7 +224,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
              .where("head <> last").select("list", "head"))
     lists = entries.join(heads, "list").checkpoint()
     first = lists.where("doc <> head").select(F.col("head").alias("a"), F.col("doc").alias("b"))
-    links = _similar_pairs(first.distinct(), texts).checkpoint()
+    links = _similar_pairs(first.distinct(), profile, texts).checkpoint()
     groups = connected_components(links)
 
     # Lists whose members are in several components still hold pairs to compare.
@@ -187,7 +238,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     pairs = (rest.join(other, "list")
              .where(f"doc < b and part <> other and 100 * least(n, m) >= {SIMILAR} * greatest(n, m)")
              .select(F.col("doc").alias("a"), "b").distinct())
-    links = links.union(_similar_pairs(pairs, texts))
+    links = links.union(_similar_pairs(pairs, profile, texts))
     groups = connected_components(links)
     return (profile.where("n is not null").join(groups, F.col("key") == F.col("node"), "left")
             .select(F.when(F.col("key") != NO_ID, F.col("key")).alias("doc_id"),
