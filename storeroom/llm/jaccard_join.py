@@ -28,7 +28,7 @@ from storeroom.llm.words import ODD, WordCodes, scramble, window_codes
 
 SHINGLE = 5  # words
 SIMILAR = 80  # percent
-CELL_BITS = 22  # shingles share this many counters, whatever the size of the corpus
+CELL_BITS = 21  # shingles share this many counters, whatever the size of the corpus
 SLICES = 64
 LARGEST_SMALL = 16  # sizes above this have too many subsets at any cost
 BITMAP = 1024  # bits; a shingle flips one of them
@@ -67,7 +67,7 @@ def _profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _rarity(profile: DataFrame) -> np.ndarray:
-    """Binary order of magnitude of every counter's total: 4 MB at any size of the corpus."""
+    """Binary order of magnitude of every counter's total: 2 MB at any size of the corpus."""
     def total(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         counts = sum(np.frombuffer(decompress(c), np.uint32).astype(np.int64)
                      for c in rows["counts"])
@@ -203,7 +203,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     def postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = WordCodes()
         for batch in batches:
-            keys, ids, sizes = [], [], []
+            keys, ids = [], []
             for key, text in zip(batch["key"], batch["text"], strict=True):
                 codes = shingles(text, coder)
                 size, parts = len(codes), []
@@ -214,29 +214,30 @@ def near_copies(docs: DataFrame) -> DataFrame:
                 for part in parts:
                     keys.append(part.view(np.int64))
                     ids.append(np.full(len(part), key, np.int64))
-                    sizes.append(np.full(len(part), size, np.int32))
             if keys:
-                yield pd.DataFrame({"list": np.concatenate(keys), "doc": np.concatenate(ids),
-                                    "n": np.concatenate(sizes)})
+                yield pd.DataFrame({"list": np.concatenate(keys), "doc": np.concatenate(ids)})
 
-    entries = texts.mapInPandas(postings, "list long, doc long, n int")
-    heads = (entries.groupBy("list").agg(F.min("doc").alias("head"), F.max("doc").alias("last"))
-             .where("head <> last").select("list", "head"))
+    entries = texts.mapInPandas(postings, "list long, doc long")
+    heads = (entries.groupBy("list").agg(F.min("doc").alias("head"), F.count("*").alias("docs"))
+             .where("docs > 1").select("list", "head"))
     lists = entries.join(heads, "list").checkpoint()
     first = lists.where("doc <> head").select(F.col("head").alias("a"), F.col("doc").alias("b"))
     links = _similar_pairs(first.distinct(), profile, texts).checkpoint()
     groups = connected_components(links)
 
     # Lists whose members are in several components still hold pairs to compare.
-    named = (lists.join(groups, lists["doc"] == groups["node"], "left")
-             .select("list", "head", "doc", "n", F.coalesce("component", "doc").alias("part")))
+    known = (profile.where("n > 0").groupBy(F.col("key").alias("doc")).agg(
+                 F.min("n").alias("low_n"), F.max("n").alias("n")).join(groups, F.col("doc") == F.col("node"), "left")
+             .select("doc", "low_n", "n", F.coalesce("component", "doc").alias("part")))
+    named = lists.join(known, "doc")
     open_ = (named.groupBy("list").agg(F.min("part").alias("low"), F.max("part").alias("high"))
              .where("low <> high").select("list"))
     rest = named.join(open_, "list").where("doc <> head")
-    other = rest.select("list", F.col("doc").alias("b"), F.col("n").alias("m"),
-                        F.col("part").alias("other"))
+    other = rest.select("list", F.col("doc").alias("b"), F.col("low_n").alias("low_m"),
+                        F.col("n").alias("m"), F.col("part").alias("other"))
     pairs = (rest.join(other, "list")
-             .where(f"doc < b and part <> other and 100 * least(n, m) >= {SIMILAR} * greatest(n, m)")
+             .where("doc < b and part <> other")
+             .where(f"100 * least(n, m) >= {SIMILAR} * greatest(low_n, low_m)")
              .select(F.col("doc").alias("a"), "b").distinct())
     links = links.union(_similar_pairs(pairs, profile, texts))
     groups = connected_components(links)
