@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from storeroom.llm.words import WordCodes, window_codes
 
 CELL = 64  # a passage is two cells of this many words, so it holds each part of an item whole
-THRESHOLD = 0.5  # of the score that an item's part has against itself
+THRESHOLD = 0.65  # of the score that an item's part has against itself
 OVERLAP = 0.6  # of the question's, and of the answer's, word sequences
 SEQUENCE = 3
-ITEMS_PER_INDEX = 4096
-BLOCK = 16
+ITEMS_PER_INDEX = 1024
+BLOCK = 8
 K1, B = 1.2, 0.75
 
 WORDS = re.compile(r"\w+").findall
@@ -41,9 +41,8 @@ class ItemIndex:
     """Posting lists of item parts, with each word's largest weight in every block of parts."""
 
     words: dict[str, int]
-    starts: np.ndarray
-    parts: np.ndarray
-    weights: np.ndarray
+    block_terms: list[np.ndarray]  # words of each block of parts
+    block_weights: list[np.ndarray]  # their weights in each of its parts
     block_most: np.ndarray  # words x blocks
     most: np.ndarray
     item_of: np.ndarray
@@ -79,12 +78,18 @@ class ItemIndex:
         weight = weight * idf[term.astype(int)]
         own = np.bincount(part.astype(int), weights=weight, minlength=len(parts))
         weight = weight / own[part.astype(int)]
-        order = np.lexsort((part, term))
-        term, part, weight = term[order].astype(int), part[order].astype(int), weight[order]
-        block_most = np.zeros((len(words), len(parts) // BLOCK + 1))
+        term, part = term.astype(int), part.astype(int)
+        block_most = np.zeros((len(words), len(parts) // BLOCK + 1), np.float32)
         np.maximum.at(block_most, (term, part // BLOCK), weight)
-        return cls(words, np.searchsorted(term, np.arange(len(words) + 1)), part, weight,
-                   block_most, block_most.max(axis=1, initial=0.0), np.array(item_of, int), ids,
+        block_terms, block_weights = [], []
+        for block in range(block_most.shape[1]):
+            here = part // BLOCK == block
+            listed, row = np.unique(term[here], return_inverse=True)
+            weights = np.zeros((len(listed), BLOCK))
+            weights[row, part[here] % BLOCK] = weight[here]
+            block_terms.append(listed)
+            block_weights.append(weights)
+        return cls(words, block_terms, block_weights, block_most, block_most.max(axis=1, initial=0.0), np.array(item_of, int), ids,
                    [sequences(coded(q)) for q in questions],
                    [sequences(coded(a)) for a in answers])
 
@@ -99,10 +104,16 @@ class ItemIndex:
         pairs = np.unique(known // CELL * len(self.words) + terms[known])
         cell, term = np.divmod(pairs, len(self.words))
         bound = np.bincount(cell, weights=self.most[term], minlength=len(words) // CELL + 2)
+        if (bound[:-1] + bound[1:]).max() < THRESHOLD:
+            return
+        # The same bound for each block of parts; only blocks that reach the threshold are scored.
+        cells, first = np.unique(cell, return_index=True)
+        bounds = np.zeros((len(bound), self.block_most.shape[1]), np.float32)
+        bounds[cells] = np.add.reduceat(self.block_most[term], first, axis=0)
         best: dict[int, float] = {}
-        for at in np.flatnonzero(bound[:-1] + bound[1:] >= THRESHOLD):
-            first, last = np.searchsorted(cell, [at, at + 2])
-            for part, score in self.scored(np.unique(term[first:last])):
+        for at, block in zip(*np.nonzero(bounds[:-1] + bounds[1:] >= THRESHOLD), strict=True):
+            low, high = np.searchsorted(cell, [at, at + 2])
+            for part, score in self.scored(np.unique(term[low:high]), block):
                 item = self.item_of[part]
                 best[item] = max(score, best.get(item, 0.0))
         if not best:
@@ -114,17 +125,15 @@ class ItemIndex:
             if min(shares) >= OVERLAP:
                 yield self.ids[item], min(score, 1.0), *shares
 
-    def scored(self, terms: np.ndarray) -> Iterator[tuple[int, float]]:
-        """Item parts that these words give a score above the threshold."""
-        for block in np.flatnonzero(self.block_most[terms].sum(axis=0) >= THRESHOLD):
-            scores = np.zeros(BLOCK)
-            for term in terms[self.block_most[terms, block] > 0]:
-                listed = slice(self.starts[term], self.starts[term + 1])
-                parts = self.parts[listed]
-                low, high = np.searchsorted(parts, [block * BLOCK, (block + 1) * BLOCK])
-                scores[parts[low:high] - block * BLOCK] += self.weights[listed][low:high]
-            for i in np.flatnonzero(scores >= THRESHOLD):
-                yield int(block * BLOCK + i), float(scores[i])
+    def scored(self, terms: np.ndarray, block: int) -> Iterator[tuple[int, float]]:
+        """Parts of a block that these words give a score above the threshold."""
+        terms = terms[self.block_most[terms, block] > 0]
+        if self.block_most[terms, block].sum() < THRESHOLD:
+            return
+        scores = self.block_weights[block][np.searchsorted(self.block_terms[block], terms)].sum(
+            axis=0)
+        for i in np.flatnonzero(scores >= THRESHOLD):
+            yield int(block * BLOCK + i), float(scores[i])
 
 
 def split_answer(items: DataFrame, text: str = "text") -> DataFrame:
@@ -143,7 +152,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``items`` has item_id, question and answer; NULL parts count as empty, and items without any
     word are never found. Every passage of every whole text is compared with every item. Items are
-    indexed in groups of about 4,096, one scan of the documents for each group, so what is
+    indexed in groups of about 1,024, one scan of the documents for each group, so what is
     broadcast doesn't grow with the number of items; word weights are those of the group. Rows that
     repeat a document repeat its pairs. NULL and empty texts hold nothing.
     """

@@ -65,6 +65,9 @@ RULES = [
     ("Proprietary", ["all-rights"]),
 ]
 
+#: Up to this many known sentences go to every executor; more are joined by a shuffle.
+MOST_BROADCAST = 100_000
+
 #: A sentence ends at a line break, or after end punctuation that white space follows.
 SENTENCE_END = r"\s*[\r\n]+\s*|(?<=[.!?;:])\s+"
 
@@ -94,6 +97,8 @@ def scan_licenses(docs: DataFrame, sentences: DataFrame,
     known = (sentences.select("sentence_id", normalised(F.col("sentence")).alias("sentence"))
              .where("sentence <> ''").groupBy("sentence")
              .agg(F.min("sentence_id").alias("sentence_id")))
+    if known.count() <= MOST_BROADCAST:
+        known = F.broadcast(known)
     found = (
         docs.select("doc_id", F.xxhash64("text").alias("version"),
                     F.posexplode(F.split("text", SENTENCE_END)).alias("place", "sentence"))
