@@ -18,19 +18,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
 _BUCKET = "_seq_bucket"
 
 
 def _bucket_count(rows: int, buckets: int | None) -> int:
     if buckets:
         return max(1, int(buckets))
-    return max(1, min(MAX_BUCKETS, math.ceil(rows / ROWS_PER_BUCKET)))
+    return max(1, math.ceil(rows / ROWS_PER_BUCKET))
 
 
 def with_range_bucket(df: DataFrame, order_col: str, buckets: int | None = None) -> DataFrame:
-    """Add ``_seq_bucket``: equal-width ranges of ``order_col`` (monotone in it)."""
-    lo, hi, rows = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
+    """Add ``_seq_bucket``: ranges of ``order_col`` (monotone in it).
+
+    The ranges have equal width between the column's outer per-milles, and rows beyond those
+    fall into the first or last range, so a few far-off values don't squeeze the rest together.
+    """
+    ends, rows = df.agg(F.percentile_approx(order_col, [0.001, 0.999], 10_000),
+                        F.count(F.lit(1))).first()
+    lo, hi = ends or (None, None)
     n = _bucket_count(rows or 0, buckets)
     if lo is None or hi is None or n == 1 or lo == hi:
         return df.withColumn(_BUCKET, F.lit(0))
@@ -119,11 +124,11 @@ def sorted_positions(df: DataFrame, order: Sequence, out: str = "position",
     partition (bounded by ``partitions``, so broadcasting it is safe).  By
     default each slice holds about :data:`ROWS_PER_BUCKET` rows.
     """
-    if partitions is None:
-        rows = df.count()
-        partitions = max(1, min(MAX_BUCKETS, math.ceil(rows / ROWS_PER_BUCKET)))
+    partitions = _bucket_count(df.count() if partitions is None else 0, partitions)
+    # Range bounds come from a sample that differs from run to run, so the slices are written
+    # once: their sizes and their rows must come from the same bounds.
     sliced = df.repartitionByRange(partitions, *order).withColumn(
-        _BUCKET, F.spark_partition_id())
+        _BUCKET, F.spark_partition_id()).checkpoint()
     counts = sliced.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         _BUCKET,

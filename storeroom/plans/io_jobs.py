@@ -6,8 +6,8 @@ given) and never over its input.
 
 from __future__ import annotations
 
-import re
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,10 +58,6 @@ def compact_tables(spark: SparkSession, folder: str, out_folder: str | None = No
                                   tables)
 
 
-# A read-only statement starts with SELECT, WITH, VALUES or TABLE (after comments).
-_READ_ONLY = re.compile(r"^\s*(--[^\n]*\n\s*|/\*.*?\*/\s*)*(select|with|values|table)\b",
-                        re.IGNORECASE | re.DOTALL)
-
 DEFAULT_ADMIN_QUERY = """
 SELECT status, count(*) AS orders, sum(total_amount) AS revenue
 FROM shop_orders GROUP BY status ORDER BY orders DESC, status
@@ -72,15 +68,19 @@ def run_sql(spark: SparkSession, folder: str, text: str = DEFAULT_ADMIN_QUERY,
             args: dict | None = None) -> DataFrame:
     """Run an ad-hoc read-only statement over the store tables and the four views.
 
-    Only statements that start as a query are accepted; the text then goes to
-    Spark SQL unchanged, with named ``args`` bound as parameters.  The result
-    carries ``row_count`` (rows of the whole result) on every row.
+    The statement must be one query: it is first analysed as a subquery, where Spark's grammar
+    allows nothing that writes or changes a catalogue. It then runs once, with named ``args``
+    bound as parameters. The result keeps the statement's order and carries ``row_count`` (rows
+    of the whole result) on every row.
     """
-    if not _READ_ONLY.match(text):
-        raise ValueError("only SELECT statements may be run")
+    text = text.strip().rstrip(";")
     register_views(Store.read(spark, folder, STORE_TABLES))
-    result = spark.sql(text, args or {})
-    return result.crossJoin(result.agg(F.count(F.lit(1)).alias("row_count")))
+    try:
+        spark.sql(f"SELECT * FROM (\n{text}\n)", args or {})
+    except ParseException as error:
+        raise ValueError("only a single SELECT statement may be run") from error
+    result = spark.sql(text, args or {}).checkpoint()
+    return result.withColumn("row_count", F.lit(result.count()).cast("long"))
 
 
 def import_table(spark: SparkSession, folder: str, table: str, path: str,

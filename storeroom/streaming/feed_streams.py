@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from pathlib import Path
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +32,13 @@ from storeroom.functions.expressions import (
 from storeroom.schemas import schema_of
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder in whatever file system its scheme names."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.exists(at) and system.getFileStatus(at).isDirectory()
+
+
 def read_table_stream(spark: SparkSession, folder: str, table: str,
                       max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of one store table found in ``folder``.
@@ -43,9 +49,9 @@ def read_table_stream(spark: SparkSession, folder: str, table: str,
     reader = spark.readStream.schema(schema_of(table))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    as_dir = Path(folder) / f"{table}.parquet"
-    if as_dir.is_dir():
-        return reader.parquet(str(as_dir))
+    path = f"{folder}/{table}.parquet"
+    if _is_folder(spark, path):
+        return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
@@ -100,7 +106,7 @@ def customer_totals_stream(orders: DataFrame, log_path: str, checkpoint: str,
                    F.count("total_amount").alias("amount_count")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(log_path)
+        batch.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -219,7 +225,7 @@ def stock_alerts_stream(feed: DataFrame, products: DataFrame, log_path: str, che
         GroupStateTimeout.NoTimeout)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(log_path)
+        batch.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
 
     writer = (summaries.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -368,7 +374,8 @@ def change_messages_stream(feed: DataFrame, orders: DataFrame, returns: DataFram
     Return decisions are routed to their return's order, so one per-order state
     (current status and shipping status, its returns' statuses, the seqs already
     applied) sees both kinds in seq order; an approval's order change restocks
-    and notifies like a patch.  Rows are appended to ``out_path`` (file sink).
+    and notifies like a patch.  Every micro-batch has its own folder in ``out_path``,
+    so a batch that is replayed replaces its rows.
     """
     ret = returns.select(F.col("id").alias("return_id"), F.col("order_id").alias("r_order_id"),
                          F.col("status").alias("r_status"),
@@ -396,7 +403,7 @@ def change_messages_stream(feed: DataFrame, orders: DataFrame, returns: DataFram
         _messages_fn, MESSAGE_OUT, ORDER_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out_path)
+        batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
     writer = (out.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))

@@ -114,6 +114,15 @@ def test_run_sql_is_read_only(spark, sf0001):
     assert row["row_count"] == 1 and row["n"] == 1550
     with pytest.raises(ValueError):
         io_jobs.run_sql(spark, sf0001, "DROP VIEW order_details")
+    with pytest.raises(ValueError):
+        io_jobs.run_sql(spark, sf0001, "WITH t AS (SELECT 1) INSERT OVERWRITE DIRECTORY '/tmp/no'"
+                                       " USING parquet SELECT * FROM t")
+
+
+def test_run_sql_keeps_the_order(spark, sf0001):
+    rows = io_jobs.run_sql(spark, sf0001, "SELECT order_id FROM shop_orders ORDER BY order_id DESC;")
+    ids = [r["order_id"] for r in rows.collect()]
+    assert ids == sorted(ids, reverse=True)
 
 
 def test_csv_import_skips_other_widths(spark, sf0001, scratch):

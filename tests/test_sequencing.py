@@ -12,6 +12,7 @@ from storeroom.functions.sequencing import (
     keyed_scan,
     ordered_positions,
     sorted_positions,
+    with_range_bucket,
 )
 
 
@@ -40,6 +41,23 @@ def test_sorted_positions_equal_row_number(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_sorted_positions_of_many_rows_are_whole(spark):
+    df = spark.range(200_000).select(F.xxhash64("id").alias("value"), "id", F.lit("x").alias("c"))
+    rows = sorted_positions(df, [F.desc("value"), "id"], partitions=8)
+    window = Window.orderBy("position")
+    bad = (rows.withColumn("before", F.lag("value").over(window))
+           .withColumn("place", F.row_number().over(window))
+           .where("position <> place or before < value").count())
+    assert (rows.count(), bad) == (200_000, 0)
+
+
+def test_one_huge_value_leaves_the_buckets_even(spark):
+    df = spark.range(100_000).union(spark.sql("SELECT 9000000000000000000L"))
+    sizes = [r["count"] for r in with_range_bucket(df, "id", 16).groupBy("_seq_bucket").count()
+             .collect()]
+    assert len(sizes) == 16 and max(sizes) < 10_000
+
+
 def test_keyed_scan_equals_windows(spark):
     df = _frame(spark)
     got = keyed_scan(df, ["k"], ["seq"], delta="d", buckets=11).select(
