@@ -55,9 +55,9 @@ def offending_keys(store: Store) -> DataFrame:
                 F.lit("negative_stock").alias("type"), F.col("product_id").alias("key"))))
 
 
-def data_health_check(store: Store) -> DataFrame:
-    """One row ``(type, message, count)`` per check that finds rows; none means healthy."""
-    counts = offending_keys(store).groupBy("type").agg(F.count(F.lit(1)).alias("count"))
+def data_health_check(found: DataFrame) -> DataFrame:
+    """One row ``(type, message, count)`` per check with offending keys; none means healthy."""
+    counts = found.groupBy("type").agg(F.count(F.lit(1)).alias("count"))
     message = None
     for name, text in HEALTH_CHECKS:
         head, tail = text.split("{n}")
@@ -67,9 +67,10 @@ def data_health_check(store: Store) -> DataFrame:
     return counts.where(F.col("count") > 0).select("type", message.alias("message"), "count")
 
 
-def health_status(checks: DataFrame) -> str:
-    """'healthy' when no check finds rows, else 'issues_found'."""
-    return "issues_found" if checks.limit(1).count() else "healthy"
+def health_status(checks: DataFrame) -> DataFrame:
+    """One row ``status``: 'healthy' when no check finds rows, else 'issues_found'."""
+    return checks.agg(F.when(F.count(F.lit(1)) > 0, "issues_found").otherwise("healthy")
+                      .alias("status"))
 
 
 DATA_HEALTH_CHECK_SQL = """

@@ -519,6 +519,22 @@ def return_request_effects(returns: DataFrame) -> DataFrame:
         "customer_id", "created_at")
 
 
+def announce_returns(store: Store, returns: DataFrame) -> RuleResult:
+    """Append the admin notice and the customer log row of each of ``returns``.
+
+    The decisions are the rows of :func:`return_request_effects`.
+    """
+    effects = return_request_effects(returns)
+    order = F.col("id").cast("double")
+    notices = notice_rows(effects, "admin", "return_request", F.col("admin_message"), F.lit(None),
+                          F.col("created_at"), order)
+    logs = log_rows(effects, "customer", "return_requested", F.col("log_details"),
+                    F.col("customer_id"), F.col("created_at"), order)
+    changed = store.replace(notifications=append_notices(store["notifications"], notices),
+                            activity_log=append_logs(store["activity_log"], logs))
+    return RuleResult(effects, changed, ("notifications", "activity_log"))
+
+
 RETURN_REQUEST_EFFECTS_SQL = """
 SELECT id, 'New return request #' || CAST(id AS VARCHAR) || ' for order #' || CAST(order_id AS VARCHAR)
            AS admin_message,
@@ -689,8 +705,9 @@ def stock_settings(store: Store, updates: DataFrame,
     Each step from old to new stock is labelled (to_low from above ``threshold``
     to at most it, to_ok back; NULL on either side is none); the first old value
     is the stored stock.  One row per product with updates:
-    ``product_id, final_stock, updates, last_transition, last_transition_ts``.
-    Alerts follow the last transition.
+    ``product_id, final_stock, updates, last_transition, last_transition_ts,
+    last_low_ts`` (when stock last fell to the threshold).  Alerts follow the
+    last transition.
     """
     products = store.products
     known = products.select("product_id", F.col("quantityavailable").alias("s0"))
@@ -705,10 +722,12 @@ def stock_settings(store: Store, updates: DataFrame,
         F.max_by("new", "seq").cast("int").alias("final_stock"),
         F.count(F.lit(1)).alias("updates"),
         F.max_by(F.struct("transition", "ts"),
-                 F.when(F.col("transition").isNotNull(), F.col("seq"))).alias("_last"))
+                 F.when(F.col("transition").isNotNull(), F.col("seq"))).alias("_last"),
+        F.max_by("ts", F.when(F.col("transition") == "to_low", F.col("seq")))
+        .alias("last_low_ts"))
     report = summary.select("product_id", "final_stock", "updates",
                             F.col("_last.transition").alias("last_transition"),
-                            F.col("_last.ts").alias("last_transition_ts"))
+                            F.col("_last.ts").alias("last_transition_ts"), "last_low_ts")
     new_products = _set_stock(products, summary.select(
         "product_id", F.col("final_stock").alias("_final")))
     alerts = apply_alert_transitions(store["inventory_alerts"], steps.withColumn(

@@ -76,12 +76,19 @@ def stock_update_run(spark: SparkSession, folder: str, out_folder: str | None =
     store = Store.read(spark, folder)
     result = rules.stock_settings(store, rules.stock_update_messages(store.feed))
     _write(spark, "stock_update_run", result, out_folder)
-    return result.decisions
+    return result.decisions.drop("last_low_ts")
+
 
+def return_request_effects(spark: SparkSession, folder: str,
+                           out_folder: str | None = None) -> DataFrame:
+    """Append the admin notice and customer log row of every return request.
 
-def return_request_effects(spark: SparkSession, folder: str) -> DataFrame:
-    """The admin notice and customer log row of every return request."""
-    return rules.return_request_effects(Store.read(spark, folder)["return_requests"])
+    Returns ``id, admin_message, log_details, customer_id, created_at``.
+    """
+    store = Store.read(spark, folder)
+    result = rules.announce_returns(store, store["return_requests"])
+    _write(spark, "return_request_effects", result, out_folder)
+    return result.decisions
 
 
 def apply_store_feed(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:

@@ -89,28 +89,21 @@ def import_table(spark: SparkSession, folder: str, table: str, path: str,
 
     Imported orders get the order-placed effects (stock, alerts, log, shopper
     totals); imported return requests get their admin notice and customer log
-    row.  Returns the import report ``inserted, skipped``.
+    row.  Returns the import report ``inserted, skipped``; the skipped lines and
+    their reasons are kept in ``staging/skipped.parquet`` of the output folder.
     """
     target = out_folder or work_folder(spark, f"import_{table}")
     store = Store.read(spark, folder)
-    new_table, report, skipped = import_csv(spark, store[table], table, path,
-                                            scratch=f"{target}/staging")
+    new_table, report, _ = import_csv(spark, store[table], table, path,
+                                      scratch=f"{target}/staging")
     added = new_table.join(store[table].select(TABLE_KEY[table]), TABLE_KEY[table], "left_anti")
     if table == "shop_orders":
         result = rules.order_placed_effects(store, added)
         tables = {name: result.store[name] for name in result.changed}
     elif table == "return_requests":
-        effects = rules.return_request_effects(added)
-        notices = rules.notice_rows(effects, "admin", "return_request", F.col("admin_message"),
-                                    F.lit(None), F.col("created_at"), F.col("id").cast("double"))
-        logs = rules.log_rows(effects, "customer", "return_requested", F.col("log_details"),
-                              F.col("customer_id"), F.col("created_at"),
-                              F.col("id").cast("double"))
-        tables = {"return_requests": new_table,
-                  "notifications": rules.append_notices(store["notifications"], notices),
-                  "activity_log": rules.append_logs(store["activity_log"], logs)}
+        result = rules.announce_returns(store, added)
+        tables = {name: result.store[name] for name in result.changed} | {table: new_table}
     else:
         tables = {table: new_table}
     write_tables(spark, f"import_{table}", tables, f"{target}/tables")
-    skipped.write.mode("errorifexists").json(f"{target}/skipped")
     return report

@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from storeroom.operators import admin, catalog, customers, orders, quality, sales, search, views
+from storeroom.plans.snapshots import read_back, write_tables
 from storeroom.session import work_folder
 from storeroom.store import Store
 
@@ -252,8 +253,14 @@ def orphaned_orders(spark: SparkSession, folder: str) -> DataFrame:
     return quality.orphaned_orders(_store(spark, folder))
 
 
-def data_health_check(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.data_health_check(_store(spark, folder))
+def data_health_check(spark: SparkSession, folder: str,
+                      out_folder: str | None = None) -> DataFrame:
+    """Checks that find rows; the offending keys and the overall status are written as tables."""
+    target = write_tables(spark, "health_check", {
+        "offending_keys": quality.offending_keys(_store(spark, folder))}, out_folder)
+    checks = quality.data_health_check(read_back(spark, target, "offending_keys"))
+    write_tables(spark, "health_check", {"status": quality.health_status(checks)}, target)
+    return checks
 
 
 def table_statistics(spark: SparkSession, folder: str) -> DataFrame:

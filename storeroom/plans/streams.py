@@ -80,12 +80,15 @@ def stream_stock_alerts(spark: SparkSession, folder: str, out_folder: str | None
         stale, "product_id", "left_semi")).decisions
     summaries = (streamed.where(~F.col("stale")).drop("stale")
                  .unionByName(batch.select(*[c for c in streamed.columns if c != "stale"])))
-    last = summaries.where(F.col("last_transition").isNotNull()).select(
-        "product_id", F.lit(0.0).alias("_order"), F.col("last_transition_ts").alias("ts"),
-        F.col("last_transition").alias("transition"))
-    alerts = rules.apply_alert_transitions(store["inventory_alerts"], last)
+    # An alert raised and resolved again within the feed is still an alert row.
+    moves = summaries.select("product_id", F.inline(F.array(
+        F.struct(F.lit(0.0).alias("_order"), F.col("last_low_ts").alias("ts"),
+                 F.when(F.col("last_low_ts").isNotNull(), "to_low").alias("transition")),
+        F.struct(F.lit(1.0).alias("_order"), F.col("last_transition_ts").alias("ts"),
+                 F.col("last_transition").alias("transition")))))
+    alerts = rules.apply_alert_transitions(store["inventory_alerts"], moves)
     write_tables(spark, "stock_alerts", {"inventory_alerts": alerts}, _tables_folder(target))
-    return summaries
+    return summaries.drop("last_low_ts")
 
 
 def stream_change_messages(spark: SparkSession, folder: str, out_folder: str | None = None,

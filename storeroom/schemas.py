@@ -86,6 +86,9 @@ TABLE_KEY: dict[str, str] = {
     "store_feed": "seq",
 }
 
+# Tables whose rows have no id of their own; their key column may repeat.
+TABLES_WITHOUT_ID = frozenset({"inventory_alerts"})
+
 # The time column a table is naturally ordered by, where it has one.
 TABLE_TIME: dict[str, str] = {
     "shop_orders": "order_date",

@@ -133,7 +133,7 @@ def latest_customer_totals(spark: SparkSession, log_path: str) -> DataFrame:
 
 STOCK_STATE = "s0 int, s0_null boolean, body string"
 STOCK_OUT = ("product_id long, final_stock int, updates long, last_transition string, "
-             "last_transition_ts timestamp_ntz, stale boolean")
+             "last_transition_ts timestamp_ntz, last_low_ts timestamp_ntz, stale boolean")
 # Updates kept per product in state; older ones are folded into a summary.
 STOCK_TAIL = 1000
 
@@ -163,9 +163,9 @@ def _stock_state_fn(threshold: int, tail_size: int):
             s0_null = bool(pd.isna(rows[0]["s0"]))
             s0 = None if s0_null else int(rows[0]["s0"])
             # base: stock after the folded part; dropped: updates folded; pre: the
-            # folded part's last transition and its time.
+            # folded part's last transition and its time; pre_low: its last fall to low.
             st = {"tail": [], "base": s0, "dropped": 0, "pre": None, "pre_ts": None,
-                  "stale": False}
+                  "pre_low": None, "stale": False}
         seen = {h[0] for h in st["tail"]}
         oldest = st["tail"][0][0] if st["dropped"] and st["tail"] else None
         for row in rows:
@@ -185,20 +185,22 @@ def _stock_state_fn(threshold: int, tail_size: int):
             move = _transition(st["base"], stock, threshold)
             if move:
                 st["pre"], st["pre_ts"] = move, ts
+                st["pre_low"] = ts if move == "to_low" else st["pre_low"]
             st["base"], st["dropped"] = stock, st["dropped"] + 1
-        old, last, last_ts = st["base"], st["pre"], st["pre_ts"]
+        old, last, last_ts, low_ts = st["base"], st["pre"], st["pre_ts"], st["pre_low"]
         for _, stock, ts in st["tail"]:
             move = _transition(old, stock, threshold)
             if move:
                 last, last_ts = move, ts
+                low_ts = ts if move == "to_low" else low_ts
             old = stock
         state.update((s0, s0_null, json.dumps(st)))
         final = st["tail"][-1][1] if st["tail"] else st["base"]
         yield pd.DataFrame({
             "product_id": [pid], "final_stock": pd.array([final], dtype="Int32"),
             "updates": [st["dropped"] + len(st["tail"])], "last_transition": [last],
-            "last_transition_ts": [pd.Timestamp(last_ts, unit="us") if last_ts is not None
-                                   else pd.NaT],
+            **{name: [pd.NaT if at is None else pd.Timestamp(at, unit="us")]
+               for name, at in (("last_transition_ts", last_ts), ("last_low_ts", low_ts))},
             "stale": [st["stale"]]})
     return fn
 
@@ -238,7 +240,7 @@ def latest_stock_summaries(spark: SparkSession, log_path: str) -> DataFrame:
     log = spark.read.parquet(log_path)
     return (log.groupBy("product_id")
             .agg(F.max_by(F.struct("final_stock", "updates", "last_transition",
-                                   "last_transition_ts", "stale"), "batch_id").alias("s"))
+                                   "last_transition_ts", "last_low_ts", "stale"), "batch_id").alias("s"))
             .select("product_id", "s.*"))
 
 

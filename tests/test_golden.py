@@ -111,7 +111,8 @@ def test_out_of_stock_search(spark):
 
 
 def test_health_check_finds_one_of_each(spark):
-    rows = {r["type"]: r["count"] for r in quality.data_health_check(_store(spark)).collect()}
+    rows = {r["type"]: r["count"] for r in quality.data_health_check(
+        quality.offending_keys(_store(spark))).collect()}
     assert rows == {"orphaned_products": 1, "orphaned_orders": 1, "negative_stock": 1}
 
 

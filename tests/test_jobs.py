@@ -15,8 +15,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storeroom.operators import insights
-from storeroom.plans import io_jobs, maintenance, reports, summaries
+from storeroom.operators import changes, insights
+from storeroom.plans import feed_jobs, io_jobs, maintenance, reports, summaries
 from storeroom.schemas import SchemaMismatch
 from storeroom.sources import compact, exports, invoices
 from storeroom.sources.csv_import import import_csv
@@ -141,6 +141,78 @@ def test_csv_import_skips_other_widths(spark, sf0001, scratch):
     assert skipped.count() == 2
 
 
+def test_csv_import_keeps_ids_and_says_why_lines_are_skipped(spark, sf0001, scratch):
+    # Made-up lines: a free id, no id, a used id, the free id again, an id that is no number.
+    shoppers = Store.read(spark, sf0001).shoppers
+    top, used = shoppers.agg(F.max("customer_id"), F.min("customer_id")).first()
+    path = os.path.join(scratch, "shoppers.csv")
+    with open(path, "w") as fh:
+        fh.write(f"name,customer_id\nGiven,{top + 50}\nFresh,\nUsed,{used}\n"
+                 f"Again,{top + 50}\nBad,x7\n")
+    new, report, skipped = import_csv(spark, shoppers, "shoppers", path,
+                                      scratch=os.path.join(scratch, "stage"))
+    assert tuple(report.first()) == (2, 3)
+    added = new.where(F.col("customer_id") > top)
+    assert {(r["name"], r["customer_id"]) for r in added.collect()} == {
+        ("Given", top + 50), ("Fresh", top + 51)}
+    assert {(r["line_no"], r["reason"]) for r in skipped.collect()} == {
+        (3, "duplicate_id"), (4, "duplicate_id"), (5, "bad_value:customer_id")}
+
+
+def test_csv_import_follows_file_order(spark, sf0001, scratch):
+    # Made-up files: a short first one, a longer second one with a line break inside quotes.
+    folder = os.path.join(scratch, "parts")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write("name\nfirst\n")
+    with open(os.path.join(folder, "b.csv"), "w") as fh:
+        fh.write("name\n" + "".join(f"n{i}\n" for i in range(200)) + '"two\nlines"\n')
+    sellers = Store.read(spark, sf0001).sellers
+    top = sellers.agg(F.max("id")).first()[0]
+    new, _, _ = import_csv(spark, sellers, "sellers", folder, os.path.join(scratch, "stage"))
+    names = [r["name"] for r in new.where(F.col("id") > top).orderBy("id").collect()]
+    assert names == ["first", *[f"n{i}" for i in range(200)], "two\nlines"]
+
+
+def test_csv_import_keeps_products_of_alerts(spark, sf0001, scratch):
+    path = os.path.join(scratch, "alerts.csv")
+    with open(path, "w") as fh:
+        fh.write("product_id,alert_type\n7,made_up\n7,made_up\n")
+    alerts = Store.read(spark, sf0001)["inventory_alerts"]
+    new, _, _ = import_csv(spark, alerts, "inventory_alerts", path, os.path.join(scratch, "stage"))
+    assert [r["product_id"] for r in new.where("alert_type = 'made_up'").collect()] == [7, 7]
+
+
+def test_return_requests_reach_notices_and_log(spark, odd, scratch):
+    rows = feed_jobs.return_request_effects(spark, odd, scratch)
+    store = Store.read(spark, odd)
+    for name, key, column, text in (
+            ("notifications", "notification_id", "message", "admin_message"),
+            ("activity_log", "activity_id", "details", "log_details")):
+        new = spark.read.parquet(table_path(scratch, name))
+        added = new.where(F.col(key) > store[name].agg(F.max(key)).first()[0])
+        assert new.count() == store[name].count() + rows.count()
+        assert _same(added.select(column), rows.select(text))
+
+
+def test_health_check_writes_status_and_keys(spark, odd, scratch):
+    checks = reports.data_health_check(spark, odd, scratch).collect()
+    keys = spark.read.parquet(table_path(scratch, "offending_keys"))
+    assert keys.count() == sum(r["count"] for r in checks) > 0
+    status = spark.read.parquet(table_path(scratch, "status")).collect()
+    assert [r["status"] for r in status] == ["issues_found"]
+
+
+def test_deleting_a_seller_leaves_its_products(spark):
+    # Made-up rows: seller 2 owns a product, seller 9 never existed.
+    sellers = spark.createDataFrame([(1, "A"), (2, "B")], "id long, name string")
+    products = spark.createDataFrame([(5, 2), (6, 1), (7, None)], "product_id long, seller_id long")
+    left, report = changes.delete_sellers(
+        sellers, spark.createDataFrame([(2,), (2,), (9,)], "id long"), products)
+    assert [r["id"] for r in left.collect()] == [1]
+    assert tuple(report.first()) == (1, 1, 1)
+
+
 def test_csv_import_needs_a_data_line(spark, sf0001, scratch):
     path = os.path.join(scratch, "empty.csv")
     with open(path, "w") as fh:

@@ -61,6 +61,16 @@ def test_stock_alert_stream_equals_batch(spark, sf001, scratch):
     assert sorted(spark_rows(got.select(*cols))) == sorted(spark_rows(want.select(*cols)))
 
 
+def test_stock_alert_stream_writes_the_alerts_of_the_batch(spark, sf001, scratch):
+    streams.stream_stock_alerts(spark, _split_feed(spark, sf001), out_folder=scratch, max_files=1,
+                                tail_size=2)
+    got = spark.read.parquet(f"{scratch}/tables-*/inventory_alerts.parquet")
+    store = Store.read(spark, sf001)
+    want = rules.stock_settings(store, rules.stock_update_messages(store.feed)).store
+    assert sorted(spark_rows(got), key=_row_key) == sorted(
+        spark_rows(want["inventory_alerts"]), key=_row_key)
+
+
 def test_change_message_stream_equals_batch(spark, sf001, scratch):
     src = _split_feed(spark, sf001)
     got = streams.stream_change_messages(spark, src, out_folder=scratch, max_files=1)
