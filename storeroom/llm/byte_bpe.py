@@ -130,6 +130,9 @@ class Encoder(dict):
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.__getitem__, self.pieces(text))), np.int32)
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Ranks from a file with one base64 token and its rank on each line."""
@@ -156,6 +159,29 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text",
     return docs.withColumn(tokens, encode(F.col(text)))
 
 
+def encode_and_decode(docs: DataFrame, ranks_path: str, text: str = "text",
+                      tokens: str = "tokens", decoded: str = "decoded") -> DataFrame:
+    """Add both the token ids of each whole text and the bytes that they stand for.
+
+    The columns are those of ``encode_texts`` and ``decode_tokens``. One Python worker makes both,
+    so the ids cross to Python and back once and the vocabulary is held once.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+
+    @F.pandas_udf("tokens array<int>, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = Encoder(shared.value)
+        for texts in batches:
+            ids = [encoder.encode(t or "") for t in texts]
+            yield pd.DataFrame({"tokens": pd.Series(ids, dtype=object),
+                                "decoded": pd.Series(map(encoder.decode, ids), dtype=object)})
+
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in (tokens, decoded)]
+    return (docs.select(*others, both(F.col(text)).alias("_both"))
+            .select(*others, F.col("_both.tokens").alias(tokens),
+                    F.col("_both.decoded").alias(decoded)))
+
+
 def decode_tokens(encoded: DataFrame, ranks_path: str, tokens: str = "tokens",
                   decoded: str = "decoded") -> DataFrame:
     """Add the bytes that the token ids stand for, as binary; NULL gives empty bytes.

@@ -113,8 +113,7 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's ids and of the text decoded from them."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    tokens = byte_bpe.decode_tokens(
-        byte_bpe.encode_texts(docs, ranks_path()).drop("text"), ranks_path())
+    tokens = byte_bpe.encode_and_decode(docs, ranks_path())
     ids = F.to_json("tokens")
     return tokens.select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),

@@ -141,6 +141,9 @@ def test_byte_bpe_equals_the_reference_library_and_round_trips(spark):
     for row in rows:
         assert row["tokens"] == library.encode_ordinary(row["text"] or "")
         assert bytes(row["decoded"]).decode() == (row["text"] or "")
+    both = byte_bpe.encode_and_decode(docs, path)
+    assert both.columns == ["doc_id", "text", "tokens", "decoded"]
+    assert both.orderBy("doc_id").collect() == sorted(rows, key=lambda row: row["doc_id"])
 
 
 def test_neighbours_find_nine_of_ten(spark):
