@@ -60,8 +60,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and whether they decode to exactly its text."""
-    path = queries.ranks_path()
-    tokens = byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, path), path)
+    tokens = byte_bpe.encode_and_decode(docs, queries.ranks_path())
     same = F.col("decoded") == F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     return tokens.select("doc_id", "lang", "source", "tokens",
                          F.size("tokens").cast("long").alias("n_tokens"), same.alias("exact"))
