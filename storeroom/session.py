@@ -26,6 +26,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Stream state grows with the number of keys; RocksDB keeps it on disk, off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Remove checkpoint files of this session once their DataFrames are unreachable.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
