@@ -139,6 +139,22 @@ def test_change_message_stream_survives_restart(spark, sf001, scratch):
     assert sorted(spark_rows(got), key=_row_key) == sorted(spark_rows(want), key=_row_key)
 
 
+def test_change_message_stream_replaces_a_replayed_batch(spark, sf001, scratch):
+    """A batch that was written but not committed runs again and doesn't add its rows twice."""
+    src = _split_feed(spark, sf001)
+    first = spark_rows(streams.stream_change_messages(spark, src, out_folder=scratch, max_files=1))
+    log = spark.read.parquet(os.path.join(scratch, "messages"))
+    written = log.count()
+    commits = os.path.join(scratch, "checkpoint", "commits")
+    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):  # the commit and its checksum
+        os.remove(os.path.join(commits, name))
+    again = spark_rows(streams.stream_change_messages(spark, src, out_folder=scratch, max_files=1))
+    assert os.path.exists(os.path.join(commits, last))  # it did run again
+    assert spark.read.parquet(os.path.join(scratch, "messages")).count() == written
+    assert first and sorted(again, key=_row_key) == sorted(first, key=_row_key)
+
+
 def test_stock_alert_stream_bounded_tail_stays_exact(spark, sf001, scratch):
     """A three-update tail with newest-first files: old messages fall back to the batch rule."""
     src = _split_feed(spark, sf001)
