@@ -249,6 +249,61 @@ def test_licences_by_sentence_sequences(spark):
     assert len(rows) == 3
 
 
+def test_licences_in_wrapped_headers_and_full_texts(spark):
+    gpl = """
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+import os"""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */"""
+    apache = """-- Copyright 2020 Somebody
+-- Licensed under the Apache License, Version 2.0
+-- (the "License"); you may not use this file except in
+-- compliance with the License. You may obtain a copy of the License at
+--
+--     http://www.apache.org/licenses/LICENSE-2.0
+--"""
+    mit = """MIT License
+
+Copyright (c) 2020 Somebody
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
+    bsd = """Copyright (c) 2020 Somebody. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer."""
+    short = ("This program is free software: you can redistribute it and/or modify it under the"
+             " terms of the GNU General Public License.")
+    texts = {"GPL-3.0": gpl, "MPL-2.0": mpl, "Apache-2.0": apache, "MIT": mit, "BSD": bsd,
+             "GPL": short, "LGPL-2.1": "// SPDX-License-Identifier: LGPL-2.1-or-later\nint x;"}
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    rows = licenses.scan_licenses(docs, licenses.sentence_table(spark)).collect()
+    assert {r["doc_id"]: r["licenses"] for r in rows} == {i: [n] for i, n in enumerate(texts)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.near_copies(docs).count() == 0
