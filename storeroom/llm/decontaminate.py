@@ -4,7 +4,8 @@ Every passage of every document queries an inverted index of the benchmark items
 taken as a share of what an item scores against itself, and all items above a threshold are
 retrieved: a passage is scored only if the largest weights of its words can reach the threshold,
 and then only in those blocks of items where they can. Retrieved items are verified by the word
-sequences that question and answer share with the document.
+sequences that question and answer share with the document. Where the answer is only a guess, question
+and answer may also reach the share together.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from storeroom.llm.words import WordCodes, window_codes
 
 CELL = 64  # a passage is two cells of this many words, so it holds each part of an item whole
-THRESHOLD = 0.65  # of the score that an item's part has against itself
+THRESHOLD = 0.5  # of the score that an item's part has against itself; below OVERLAP, which decides
 OVERLAP = 0.6  # of the question's, and of the answer's, word sequences
 SEQUENCE = 3
 ITEMS_PER_INDEX = 1024
@@ -49,9 +50,11 @@ class ItemIndex:
     ids: list[int]
     questions: list[np.ndarray]
     answers: list[np.ndarray]
+    wholes: list[np.ndarray]  # of question and answer together; empty where the answer is known
 
     @classmethod
-    def build(cls, ids: list[int], questions: list[str], answers: list[str]) -> ItemIndex:
+    def build(cls, ids: list[int], questions: list[str], answers: list[str],
+              guessed: list[bool]) -> ItemIndex:
         codes = WordCodes()
 
         def coded(text: str) -> np.ndarray:
@@ -91,7 +94,9 @@ class ItemIndex:
             block_weights.append(weights)
         return cls(words, block_terms, block_weights, block_most, block_most.max(axis=1, initial=0.0), np.array(item_of, int), ids,
                    [sequences(coded(q)) for q in questions],
-                   [sequences(coded(a)) for a in answers])
+                   [sequences(coded(a)) for a in answers],
+                   [sequences(coded(f"{q} {a}" if guess else ""))
+                    for q, a, guess in zip(questions, answers, guessed, strict=True)])
 
     def leaks(self, text: str | None, codes: WordCodes) -> Iterator[tuple]:
         """Verified items of a text: id, best score, overlap of question and of answer."""
@@ -122,7 +127,8 @@ class ItemIndex:
         for item, score in sorted(best.items()):
             shares = [float(np.isin(part[item], here).mean()) if len(part[item]) else 1.0
                       for part in (self.questions, self.answers)]
-            if min(shares) >= OVERLAP:
+            whole = self.wholes[item]
+            if min(shares) >= OVERLAP or len(whole) and np.isin(whole, here).mean() >= OVERLAP:
                 yield self.ids[item], min(score, 1.0), *shares
 
     def scored(self, terms: np.ndarray, block: int) -> Iterator[tuple[int, float]]:
@@ -137,33 +143,37 @@ class ItemIndex:
 
 
 def split_answer(items: DataFrame, text: str = "text") -> DataFrame:
-    """item_id, question and answer from running text.
+    """item_id, question, answer and guessed (true) from running text.
 
     The last sentence is the answer; a text of one sentence is a question without an answer.
     """
     answer = F.coalesce(F.regexp_extract(text, r"[.!?:\n]\s+([^.!?:\n]+[.!?]*)\s*$", 1), F.lit(""))
     return items.withColumn("answer", answer).select(
         "item_id", F.substring(F.rtrim(text), F.lit(1), F.length(F.rtrim(text)) - F.length("answer"))
-        .alias("question"), "answer")
+        .alias("question"), "answer", F.lit(True).alias("guessed"))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds: doc_id, item_id, score, overlaps.
 
     ``items`` has item_id, question and answer; NULL parts count as empty, and items without any
-    word are never found. Every passage of every whole text is compared with every item. Items are
+    word are never found. Both parts must be in the document, or, where the column ``guessed`` is there
+    and true, most of the item as a whole. Every passage of every whole text is compared with every item. Items are
     indexed in groups of about 1,024, one scan of the documents for each group, so what is
     broadcast doesn't grow with the number of items; word weights are those of the group. Rows that
     repeat a document repeat its pairs. NULL and empty texts hold nothing.
     """
+    guessed = F.coalesce("guessed", F.lit(False)) if "guessed" in items.columns else F.lit(False)
     items = items.select("item_id", *[F.coalesce(c, F.lit("")).alias(c)
-                                      for c in ("question", "answer")]).dropna()
+                                      for c in ("question", "answer")],
+                         guessed.alias("guessed")).dropna()
     groups = max(1, -(-items.count() // ITEMS_PER_INDEX))
     found = None
     for group in range(groups):
         rows = (items.where(F.pmod(F.xxhash64("item_id"), F.lit(groups)) == group)
                 .orderBy("item_id").toPandas())
-        index = ItemIndex.build(*[rows[c].tolist() for c in ("item_id", "question", "answer")])
+        index = ItemIndex.build(*[rows[c].tolist()
+                                  for c in ("item_id", "question", "answer", "guessed")])
         part = _scan(docs, index)
         found = part if found is None else found.unionByName(part)
     return found

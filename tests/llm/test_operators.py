@@ -216,6 +216,20 @@ def test_leaked_items_are_found_and_clean_texts_are_not(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(1, 50, 2)}
 
 
+def test_leaks_with_an_edited_or_missing_end_are_found(spark):
+    rng = random.Random(9)
+    question, answer = words(rng, 30), words(rng, 5).split()
+    ends = [answer, [*answer[:2], "changed", *answer[3:]], [], ["another", "end", "stands", "here"]]
+    docs = [(i, f"{words(rng, 80)} {question}. {' '.join(end)}. {words(rng, 80)}")
+            for i, end in enumerate(ends)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    items = decontaminate.split_answer(spark.createDataFrame(
+        [(1, f"{question}. {' '.join(answer)}.")], "item_id long, text string"))
+    assert {r["doc_id"] for r in decontaminate.find_leaks(docs, items).collect()} == {0, 1, 2, 3}
+    known = decontaminate.find_leaks(docs, items.drop("guessed"))
+    assert {r["doc_id"] for r in known.collect()} == {0}
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(
         [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
