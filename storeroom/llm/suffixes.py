@@ -8,6 +8,9 @@ suffixes smaller than their successor are sorted directly, and scans over the bu
 bytes induce the order of the rest. Neighbours whose common prefix is long enough are copies, and
 the smallest id among them keeps the string.
 
+An anchor that stands in very many places would fill more than one chunk. Its strings are grouped one
+by one instead, each with its smallest id, so they spread over all tasks and equal ones still meet.
+
 Texts are shuffled once, by document; the joins reuse that exchange.
 """
 
@@ -26,6 +29,7 @@ from storeroom.llm.words import anchor_places, covered, scramble, window_codes
 SPAN = 50  # bytes
 ANCHOR = 16  # bytes
 CHUNK = 2_000_000  # bytes of contexts in one suffix array
+MOST_PLACES = CHUNK // (2 * SPAN - ANCHOR)  # of one anchor; their contexts fit in one chunk
 NO_ID = -(1 << 63)  # stands for a NULL id, which comes before all others
 BYTE_CODES = scramble(np.arange(1, 257, dtype=np.uint64))
 
@@ -215,7 +219,12 @@ def removed_bytes(text: bytes, unique: np.ndarray | None, contexts: np.ndarray |
     starts = []
     for a, n in zip(first.tolist(), count.tolist(), strict=True):
         code = xxhash.xxh3_64_intdigest(text[a:a + n + SPAN - 1])
-        mask = kept.get(code - (1 << 64) if code >> 63 else code, 0)
+        mask = kept.get(code - (1 << 64) if code >> 63 else code)
+        if mask is None:  # the strings of frequent anchors are kept one by one
+            mask = 0
+            for i in range(n if kept else 0):
+                code = xxhash.xxh3_64_intdigest(text[a + i:a + i + SPAN])
+                mask |= (kept.get(code - (1 << 64) if code >> 63 else code, 0) & 1) << i
         if mask != (1 << n) - 1:
             starts += [a + i for i in range(n) if not mask >> i & 1]
     return covered(np.array(starts, np.int64), SPAN, len(text))
@@ -234,6 +243,26 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat([batch["key"].reset_index(drop=True), out], axis=1)
 
 
+def spread_contexts(contexts: DataFrame, places: DataFrame) -> DataFrame:
+    """Distinct contexts with their smallest key: anchor, context, key.
+
+    ``places`` counts the places of each anchor (anchor, n, key, at). Contexts of anchors with more
+    than MOST_PLACES are cut into their strings of 50 bytes, each under an anchor of its own.
+    """
+    # Key and place are read too, so that Spark reuses the exchange that finds unique anchors.
+    frequent = (places.where((F.col("n") > MOST_PLACES) & F.col("key").isNotNull()
+                             & F.col("at").isNotNull())
+                .select("anchor", F.lit(True).alias("frequent")))
+    strings = F.transform(F.sequence(F.lit(1), F.length("context") - SPAN + 1),
+                          lambda i: F.substring("context", i, F.lit(SPAN)))
+    return (contexts.join(F.broadcast(frequent), "anchor", "left")
+            .select("key", "anchor", "frequent", F.explode_outer(
+                F.when(F.col("frequent"), strings).otherwise(F.array("context"))).alias("context"))
+            .withColumn("anchor", F.when(F.col("frequent"), F.xxhash64("anchor", "context"))
+                        .otherwise(F.col("anchor")))
+            .groupBy("anchor", "context").agg(F.min("key").alias("key")))
+
+
 def remove_shared_bytes(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, starts, lengths and kept for each row of ``docs``.
 
@@ -247,13 +276,15 @@ def remove_shared_bytes(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("key"),
                         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     texts = texts.repartition("key")
-    single = (texts.mapInPandas(_anchors, "key long, anchor long, at int")
-              .groupBy("anchor").agg(F.count("*").alias("n"), F.max("key").alias("key"),
-                                     F.max("at").alias("at"))
-              .where("n = 1").groupBy("key").agg(F.collect_list("at").alias("found")))
+    # The join on frequent anchors would add this filter on its side only, and the exchange would
+    # not be reused.
+    places = (texts.mapInPandas(_anchors, "key long, anchor long, at int")
+              .where("anchor is not null").groupBy("anchor").agg(F.count("*").alias("n"), F.max("key").alias("key"),
+                                     F.max("at").alias("at")))
+    single = places.where("n = 1").groupBy("key").agg(F.collect_list("at").alias("found"))
     marked = texts.join(single, "key", "left")
-    kept = (marked.mapInPandas(_around, "key long, anchor long, context binary")
-            .groupBy("anchor", "context").agg(F.min("key").alias("key"))
+    around = marked.mapInPandas(_around, "key long, anchor long, context binary")
+    kept = (spread_contexts(around, places)
             .repartition("anchor").sortWithinPartitions("anchor")
             .mapInPandas(_keepers, "key long, context long, mask long")
             .groupBy("key").agg(F.collect_list(F.struct("context", "mask")).alias("own"))

@@ -114,6 +114,17 @@ def test_repeated_bytes_match_brute_force(spark, corpus):
         assert bytes(row["kept"]) == bytes(b for i, b in enumerate(text) if i not in gone)
 
 
+def test_strings_of_frequent_anchors_spread_and_stay_exact(spark, corpus, monkeypatch):
+    monkeypatch.setattr(suffixes, "MOST_PLACES", 3)
+    contexts = spark.createDataFrame([(i, 7, bytes([i]) + b"x" * 50) for i in range(40)],
+                                     "key long, anchor long, context binary")
+    places = spark.createDataFrame([(7, 40, 39, 1)], "anchor long, n long, key long, at int")
+    spread = suffixes.spread_contexts(contexts, places).collect()
+    assert len({r["anchor"] for r in spread}) == len(spread) == 41
+    assert [r["key"] for r in spread if bytes(r["context"]) == b"x" * 50] == [0]
+    test_repeated_bytes_match_brute_force(spark, corpus)
+
+
 @pytest.mark.parametrize("alphabet", [2, 3, 256])
 def test_suffix_order_brings_equal_strings_together(alphabet):
     rng = np.random.RandomState(alphabet)
