@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from storeroom.llm import (
     byte_bpe,
+    collocations,
     decontaminate,
     jaccard_join,
     language,
     licenses,
     neighbours,
+    quality,
+    resampling,
     substrings,
     suffixes,
     toxicity,
@@ -119,3 +122,25 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.substring(ids, F.lit(2), F.length(ids) - 2), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the longer documents, drawn for likeness to the benchmark's texts."""
+    return resampling.resample(table(spark, folder, "documents"),
+                               table(spark, folder, "benchmark"), percent=25)
+
+
+def collocations_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words of each language."""
+    return collocations.mine_collocations(table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document: doc_id, held_out, score, predicted."""
+    docs = table(spark, folder, "documents")
+    third = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(True))
+    machine = quality.learn_quality(docs, table(spark, folder, "labels").where(~third),
+                                    metadata=("n_chars",))
+    return quality.score_quality(docs, machine, metadata=("n_chars",)).select(
+        "doc_id", third.alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
