@@ -64,7 +64,7 @@ class Phrases:
         salt = salts[self.text_of[self.first]]
         self.codes, checks = (scramble(self._hash(i) ^ salt) for i in range(2))
         self.codes &= np.uint64((1 << bits) - 1)
-        self.checks = (checks >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        self.checks = (checks >> np.uint64(48)).astype(np.uint16).view(np.int16)
 
     def _hash(self, which: int) -> np.ndarray:
         """The polynomial of each phrase, whatever its place: prefix sums less the part before."""
@@ -184,7 +184,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, chunk: int = CHUNK,
         F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text", "lang")).alias("doc"))
     # Fingerprints are counted before this exchange, so grouping needs no second count behind it.
     rows = texts.mapInPandas(partial(_count, chunk, bits),
-                             "code long, check int, doc long, n long").repartition("code")
+                             "code long, check short, doc long, n long").repartition("code")
     path = work_folder(spark, "phrases")
     (rows.groupBy("code").agg(F.sum("n").alias("n"), F.min("doc").alias("doc"),
                               F.min("check").alias("check"), F.max("check").alias("other"))
@@ -199,7 +199,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, chunk: int = CHUNK,
                                        F.collect_list("check").alias("checks"))
     read = (texts.join(wanted, "doc").select("lang", "text", "codes", "checks")
             .mapInPandas(partial(_read, bits),
-                         "code long, check int, lang string, phrase binary").distinct())
+                         "code long, check short, lang string, phrase binary").distinct())
     return (places.join(read, ["code", "check"])
             .groupBy("lang", F.col("phrase").cast("string").alias("phrase"))
             .agg(F.sum("n").alias("n")).where(F.col("n") >= least))
