@@ -4,7 +4,8 @@ Every run of one to three words gets a Rabin-Karp fingerprint from prefix sums o
 over the bytes of a chunk of texts. Tasks count equal fingerprints before the shuffle and send each
 with one document that holds it. Only fingerprints that turn out frequent are looked up in such a
 document and become text. A second, independent fingerprint tells when different phrases share the
-first one; those are then taken apart, read from their own documents and counted by their words.
+first one. Its first bits are enough to notice that; such phrases are then counted once more by both
+fingerprints in full.
 """
 
 from __future__ import annotations
@@ -64,7 +65,7 @@ class Phrases:
         salt = salts[self.text_of[self.first]]
         self.codes, checks = (scramble(self._hash(i) ^ salt) for i in range(2))
         self.codes &= np.uint64((1 << bits) - 1)
-        self.checks = (checks >> np.uint64(48)).astype(np.uint16).view(np.int16)
+        self.checks = (checks | np.uint64(1)).view(np.int64)  # never 0, which stands for any
 
     def _hash(self, which: int) -> np.ndarray:
         """The polynomial of each phrase, whatever its place: prefix sums less the part before."""
@@ -115,7 +116,8 @@ def _grouped(codes: np.ndarray, checks: np.ndarray, docs: np.ndarray) -> pd.Data
                          "n": np.diff(np.append(at, len(codes)))[back]})
 
 
-def _count(chunk: int, bits: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count(chunk: int, bits: int, in_full: bool,
+           batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     words: dict[str, list[int]] = {}  # a document of each language, and the number of its words
 
@@ -124,7 +126,8 @@ def _count(chunk: int, bits: int, batches: Iterator[pd.DataFrame]) -> Iterator[p
         found = Phrases(texts, salts, bits)
         for i, n in enumerate(np.bincount(found.text_of, minlength=len(texts)).tolist()):
             words.setdefault(langs[i], [docs[i], 0])[1] += n
-        parts.append((found.codes, found.checks,
+        checks = found.checks if in_full else (found.checks >> 48).astype(np.int16)
+        parts.append((found.codes, checks,
                       np.array(docs, np.int64)[found.text_of[found.first]]))
         if sum(len(part[0]) for part in parts) >= GROUPED:
             yield from flush()
@@ -159,12 +162,14 @@ def _read(bits: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             found = Phrases([text], np.array([_salt(lang)], np.uint64), bits)
             wanted = set(zip(codes.tolist(), checks.tolist(), strict=True))
             if (_empty_code(lang), 0) in wanted:
+                wanted.remove((_empty_code(lang), 0))
                 rows.append((_empty_code(lang), 0, lang, b""))
             for i in np.flatnonzero(np.isin(found.codes.view(np.int64), codes)).tolist():
-                key = (int(found.codes[i].view(np.int64)), int(found.checks[i]))
-                if key in wanted:
-                    wanted.remove(key)
-                    rows.append((*key, lang, found.text(i)))
+                for check in (0, int(found.checks[i])):
+                    key = (int(found.codes[i].view(np.int64)), check)
+                    if key in wanted:
+                        wanted.remove(key)
+                        rows.append((*key, lang, found.text(i)))
         yield pd.DataFrame(rows, columns=["code", "check", "lang", "phrase"])
 
 
@@ -182,24 +187,29 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, chunk: int = CHUNK,
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
         F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text", "lang")).alias("doc"))
-    # Fingerprints are counted before this exchange, so grouping needs no second count behind it.
-    rows = texts.mapInPandas(partial(_count, chunk, bits),
-                             "code long, check short, doc long, n long").repartition("code")
+    def rows(in_full: bool) -> DataFrame:
+        # Counted before this exchange, so grouping needs no second count behind it.
+        return texts.mapInPandas(
+            partial(_count, chunk, bits, in_full),
+            f"code long, check {'long' if in_full else 'short'}, doc long, n long",
+        ).repartition("code")
+
     path = work_folder(spark, "phrases")
-    (rows.groupBy("code").agg(F.sum("n").alias("n"), F.min("doc").alias("doc"),
-                              F.min("check").alias("check"), F.max("check").alias("other"))
+    (rows(False).groupBy("code")
+     .agg(F.sum("n").alias("n"), F.min("doc").alias("doc"),
+          (F.min("check") != F.max("check")).alias("shared"))
      .where(F.col("n") >= least).write.parquet(path))
     frequent = spark.read.parquet(path)
-    places = frequent.where("check = other").select("code", "check", "n", "doc")
-    if not frequent.where("check <> other").isEmpty():
-        shared = frequent.where("check <> other").select("code")
-        places = places.union(rows.join(shared, "code").groupBy("code", "check")
-                              .agg(F.sum("n"), F.min("doc")))
+    places = frequent.where("not shared").select("code", F.lit(0).cast("long").alias("check"),
+                                                 "n", "doc")
+    if not frequent.where("shared").isEmpty():
+        places = places.union(rows(True).join(frequent.where("shared").select("code"), "code")
+                              .groupBy("code", "check").agg(F.sum("n"), F.min("doc")))
     wanted = places.groupBy("doc").agg(F.collect_list("code").alias("codes"),
                                        F.collect_list("check").alias("checks"))
     read = (texts.join(wanted, "doc").select("lang", "text", "codes", "checks")
             .mapInPandas(partial(_read, bits),
-                         "code long, check short, lang string, phrase binary").distinct())
+                         "code long, check long, lang string, phrase binary").distinct())
     return (places.join(read, ["code", "check"])
             .groupBy("lang", F.col("phrase").cast("string").alias("phrase"))
             .agg(F.sum("n").alias("n")).where(F.col("n") >= least))
