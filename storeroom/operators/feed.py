@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from storeroom.functions.expressions import LOW_STOCK_THRESHOLD
 from storeroom.functions.sequencing import carry_before, keyed_scan
 from storeroom.operators import rules
-from storeroom.operators.changes import append, next_ids
+from storeroom.operators.changes import next_ids
 from storeroom.store import Store
 
 _HUGE = 1 << 40
@@ -128,7 +128,7 @@ def stock_machine(products: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def apply_feed(store: Store, threshold: int = LOW_STOCK_THRESHOLD):
-    """Apply the whole feed of ``store``; returns ``(outcomes, new_store, changed)``.
+    """Apply the whole feed of ``store``; returns ``(outcomes, new_store, machine)``.
 
     ``outcomes`` has one row per distinct message: ``seq, kind, outcome``.
     """
@@ -185,24 +185,24 @@ def apply_feed(store: Store, threshold: int = LOW_STOCK_THRESHOLD):
             F.lit(None).cast("string").alias("shipping_status"), midnight.alias("last_updated"),
             F.lit(True).alias("_checkout"))))
     new_orders = next_ids(new_rows, orders_after, "order_id", ["seq"], "order_id").checkpoint()
-    orders = append(orders_after, new_orders.withColumn("status", F.lit("Pending")))
+    placed = cascade.store.add_rows(
+        shop_orders=new_orders.withColumn("status", F.lit("Pending")))
     pay_rows = new_orders.where(F.col("_checkout")).select(
         "order_id", F.lit(None).cast("long").alias("customer_id"),
         F.col("total_amount").alias("amount"), F.lit(None).cast("string").alias("payment_type"),
         F.lit(None).cast("string").alias("payment_status"),
         F.lit("Credit Card").alias("payment_method"), F.col("order_date").alias("payment_date"),
         "seq")
-    payments = append(cascade.store["payments"], next_ids(
-        pay_rows, cascade.store["payments"], "payment_id", ["seq"], "payment_id"))
+    payments = next_ids(pay_rows, placed["payments"], "payment_id", ["seq"], "payment_id")
     logs = rules.log_rows(new_orders, "system", "order_placed",
                           F.concat(F.lit("Order #"), F.col("order_id").cast("string"),
                                    F.lit(" placed")),
                           F.col("customer_id"), F.col("ts"), rules.effect_order("seq", 1))
-    activity = rules.append_logs(cascade.store["activity_log"], logs)
-    shoppers = rules.refresh_customer_totals(store.shoppers, orders, new_orders)
+    placed = rules.refresh_totals(placed, new_orders).add_rows(
+        payments=payments, activity_log=rules.new_logs(placed, logs))
 
     final = machine.groupBy("product_id").agg(F.max_by("stock_after", "_order").alias("_final"))
-    products = rules._set_stock(store.products, final)
+    placed = rules.set_stock(placed, final)
     steps = machine.select("product_id", "_order", "ts", F.col("stock_before").alias("old"),
                            F.col("stock_after").alias("new"))
     # An admitted order leaving stock at or below the threshold upserts a pending
@@ -214,9 +214,6 @@ def apply_feed(store: Store, threshold: int = LOW_STOCK_THRESHOLD):
     alert_events = rules.transitions_of(steps, threshold).select(
         "product_id", "_order", "ts", "transition").unionByName(placed_low)
     alerts = rules.apply_alert_transitions(store["inventory_alerts"], alert_events)
-    new_store = cascade.store.replace(
-        shop_orders=orders, payments=payments, activity_log=activity, shoppers=shoppers,
-        shop_products=products, inventory_alerts=alerts)
     applied_sets = settings.join(store.products.select("product_id"), "product_id", "left_semi")
     outcomes = (req.select("seq", F.lit("order_request").alias("kind"), "outcome")
                 .unionByName(chk.select("seq", F.lit("checkout").alias("kind"), "outcome"))
@@ -229,7 +226,5 @@ def apply_feed(store: Store, threshold: int = LOW_STOCK_THRESHOLD):
                                    "seq", "left")
                              .select("seq", "kind", F.coalesce("_a", F.lit("unknown_product"))
                                      .alias("outcome"))))
-    changed = ("shop_orders", "shop_products", "shoppers", "payments", "activity_log",
-               "notifications", "inventory_alerts", "return_requests")
-    return outcomes, new_store, changed, machine
+    return outcomes, placed.replace(inventory_alerts=alerts), machine
 

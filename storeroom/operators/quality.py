@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeroom.schemas import STORE_TABLES
-from storeroom.store import Store, table_path
+from storeroom.store import Store, open_table
 
 
 def orphaned_products(store: Store) -> DataFrame:
@@ -101,7 +101,7 @@ def table_statistics(spark: SparkSession, folder: str,
     """
     parts = []
     for name in tables:
-        raw = spark.read.parquet(table_path(folder, name))
+        raw = open_table(spark, folder, name)
         per_file = raw.groupBy(F.col("_metadata.file_path").alias("file")).agg(
             F.count(F.lit(1)).alias("rows"), F.max("_metadata.file_size").alias("bytes"))
         parts.append(per_file.agg(

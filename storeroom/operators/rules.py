@@ -40,7 +40,7 @@ from storeroom.functions.expressions import (
     ts_lit,
 )
 from storeroom.functions.sequencing import carry_before, keyed_scan
-from storeroom.operators.changes import append, last_values, next_ids, patch, upsert
+from storeroom.operators.changes import last_values, next_ids, patch, upsert
 from storeroom.store import Store
 
 ORDER_PATCH_FIELDS = ("status", "shipping_status", "tracking_number")
@@ -77,17 +77,16 @@ def effect_order(seq: str | Column, step: int) -> Column:
     return (s.cast("double") * F.lit(16.0) + F.lit(float(step)))
 
 
-def append_logs(activity: DataFrame, rows: DataFrame) -> DataFrame:
-    """Append log rows with fresh ``activity_id`` in effect order."""
-    ided = next_ids(rows, activity, "activity_id", ["_order", "details"], "activity_id")
-    return append(activity, ided)
+def new_logs(store: Store, rows: DataFrame) -> DataFrame:
+    """Log rows with fresh ``activity_id`` in effect order."""
+    return next_ids(rows, store["activity_log"], "activity_id", ["_order", "details"],
+                    "activity_id")
 
 
-def append_notices(notifications: DataFrame, rows: DataFrame) -> DataFrame:
-    """Append notification rows with fresh ``notification_id`` in effect order."""
-    ided = next_ids(rows, notifications, "notification_id", ["_order", "message"],
+def new_notices(store: Store, rows: DataFrame) -> DataFrame:
+    """Notification rows with fresh ``notification_id`` in effect order."""
+    return next_ids(rows, store["notifications"], "notification_id", ["_order", "message"],
                     "notification_id")
-    return append(notifications, ided)
 
 
 # ----------------------------------------------------------------- stock and alerts
@@ -156,9 +155,28 @@ def apply_alert_transitions(alerts: DataFrame, transitions: DataFrame) -> DataFr
     return upsert(resolved, fresh, ["product_id", "alert_type"])
 
 
+def move_stock(store: Store, moves: DataFrame) -> Store:
+    """The store after the stock ``moves (product_id, delta)``."""
+    return store.edit_rows("shop_products", moves.select("product_id"),
+                           lambda rows: apply_stock_moves(rows, moves))
+
+
+def set_stock(store: Store, final_stock: DataFrame) -> Store:
+    """The store with the stock of ``final_stock (product_id, _final)``."""
+    return store.edit_rows("shop_products", final_stock.select("product_id"),
+                           lambda rows: _set_stock(rows, final_stock))
+
+
 # ----------------------------------------------------------------- customer totals
 
 
+def refresh_totals(store: Store, touched: DataFrame) -> Store:
+    """The store with recomputed stored totals of the touched customer ids."""
+    orders = store.orders
+    return store.edit_rows("shoppers", touched.select("customer_id"),
+                           lambda rows: refresh_customer_totals(rows, orders, touched))
+
+
 def refresh_customer_totals(shoppers: DataFrame, orders: DataFrame,
                             touched: DataFrame) -> DataFrame:
     """Recompute stored totals of the touched customer ids from all their orders.
@@ -189,11 +207,10 @@ def refresh_customer_totals(shoppers: DataFrame, orders: DataFrame,
 
 @dataclass
 class RuleResult:
-    """Decisions of a rule run plus the new store snapshot."""
+    """Decisions of a rule run plus the changed store, which knows the rows that differ."""
 
     decisions: DataFrame
     store: Store
-    changed: tuple[str, ...]
     # Log and notification rows produced, with the causing seq (order changes, returns).
     messages: DataFrame | None = None
     # Per order change: outcome and effects (returns' cascades).
@@ -242,10 +259,8 @@ def admit_orders(store: Store, requests: DataFrame,
         "total_amount", F.lit("Pending").alias("status"),
         F.lit("Pending").alias("shipping_status"),
         F.lit(None).cast("string").alias("tracking_number"), F.col("ts").alias("last_updated"))
-    orders = append(store.orders, new_orders)
     final_stock = (decided.where(F.col("_known")).groupBy("product_id")
                    .agg(F.max_by("stock_after", "seq").alias("_final")))
-    new_products = _set_stock(products, final_stock)
     low = admitted.where(F.col("stock_after") <= threshold).select(
         "product_id", F.lit("low_stock").alias("alert_type"),
         F.lit("pending").alias("alert_status"), F.col("ts").alias("created_at"), "seq")
@@ -253,12 +268,9 @@ def admit_orders(store: Store, requests: DataFrame,
     logs = log_rows(admitted, "system", "order_placed",
                     F.concat(F.lit("Order #"), F.col("order_id").cast("string"), F.lit(" placed")),
                     F.col("customer_id"), F.col("ts"), effect_order("seq", 1))
-    activity = append_logs(store["activity_log"], logs)
-    shoppers = refresh_customer_totals(store.shoppers, orders, admitted)
-    new_store = store.replace(shop_orders=orders, shop_products=new_products,
-                              inventory_alerts=alerts, activity_log=activity, shoppers=shoppers)
-    return RuleResult(decisions, new_store, ("shop_orders", "shop_products", "inventory_alerts",
-                                             "activity_log", "shoppers"))
+    new_store = store.add_rows(shop_orders=new_orders, activity_log=new_logs(store, logs))
+    new_store = refresh_totals(set_stock(new_store, final_stock), admitted)
+    return RuleResult(decisions, new_store.replace(inventory_alerts=alerts))
 
 
 def _set_stock(products: DataFrame, final_stock: DataFrame) -> DataFrame:
@@ -374,26 +386,21 @@ def checkout_orders(store: Store, checkouts: DataFrame,
         midnight.alias("order_date"), F.col("total_amount").cast("decimal(10,2)"),
         F.lit("Pending").alias("status"), F.lit(None).cast("string").alias("shipping_status"),
         F.lit(None).cast("string").alias("tracking_number"), midnight.alias("last_updated"))
-    orders = append(store.orders, new_orders)
     pay_rows = accepted.select(
         "order_id", F.lit(None).cast("long").alias("customer_id"),
         F.col("total_amount").cast("decimal(10,2)").alias("amount"),
         F.lit(None).cast("string").alias("payment_type"),
         F.lit(None).cast("string").alias("payment_status"),
         F.lit("Credit Card").alias("payment_method"), midnight.alias("payment_date"), "seq")
-    payments = append(store["payments"],
-                      next_ids(pay_rows, store["payments"], "payment_id", ["seq"], "payment_id"))
+    payments = next_ids(pay_rows, store["payments"], "payment_id", ["seq"], "payment_id")
     steps = accepted.select("product_id", F.col("stock_before").alias("old"),
                             F.col("stock_after").alias("new"), "ts",
                             effect_order("seq", 1).alias("_order"))
     alerts = apply_alert_transitions(store["inventory_alerts"], transitions_of(steps, threshold))
     final_stock = (accepted.groupBy("product_id")
                    .agg(F.max_by("stock_after", "seq").alias("_final")))
-    new_store = store.replace(shop_orders=orders, payments=payments,
-                              shop_products=_set_stock(products, final_stock),
-                              inventory_alerts=alerts)
-    return RuleResult(decisions, new_store,
-                      ("shop_orders", "payments", "shop_products", "inventory_alerts"))
+    new_store = set_stock(store.add_rows(shop_orders=new_orders, payments=payments), final_stock)
+    return RuleResult(decisions, new_store.replace(inventory_alerts=alerts))
 
 
 # ----------------------------------------------------------------- order changes
@@ -431,7 +438,8 @@ def order_change_effects(store: Store, changes: DataFrame,
     outcome = (F.when(~any_set, F.lit("empty_patch"))
                .when(F.col("_exists").isNull(), F.lit("unknown_order"))
                .otherwise(F.lit("applied")))
-    marked = joined.withColumn("outcome", outcome)
+    # Everything below reads this batch again and again; orders are joined once.
+    marked = joined.withColumn("outcome", outcome).checkpoint()
     applied = marked.where(F.col("outcome") == "applied")
     carried = carry_before(applied, ["order_id"], "_order", {
         f: (F.coalesce(F.col(f"set_{f}"), F.lit(False)), F.col(f)) for f in ORDER_PATCH_FIELDS})
@@ -463,12 +471,10 @@ def order_change_effects(store: Store, changes: DataFrame,
 
     reduced = last_values(applied, "order_id", ORDER_PATCH_FIELDS, "_order")
     stamps = applied.groupBy("order_id").agg(F.max_by("ts", "_order").alias("_stamp"))
-    new_orders = patch(orders, "order_id", reduced.join(stamps, "order_id"),
-                       ORDER_PATCH_FIELDS, stamp={"last_updated": F.col("_stamp")})
+    patches = reduced.join(stamps, "order_id")
     restocks = (effects.where(F.col("stocked"))
                 .select(F.col("o_product_id").alias("product_id"), "_order", "ts",
                         F.lit(1).alias("delta")))
-    products = apply_stock_moves(store.products, restocks)
     alerts = apply_alert_transitions(store["inventory_alerts"],
                                      restock_transitions(store.products, restocks, threshold))
     restocked_rows = effects.where(F.col("restocked"))
@@ -480,18 +486,19 @@ def order_change_effects(store: Store, changes: DataFrame,
                           F.concat(F.lit("Your order #"), F.col("order_id").cast("string"),
                                    F.lit(" status: "), F.col("new_shipping_status")),
                           F.col("o_customer_id"), F.col("ts"), F.col("_order"))
-    new_store = store.replace(
-        shop_orders=new_orders, shop_products=products, inventory_alerts=alerts,
-        activity_log=append_logs(store["activity_log"], logs),
-        notifications=append_notices(store["notifications"], notices))
+    new_store = store.edit_rows(
+        "shop_orders", patches.select("order_id"),
+        lambda rows: patch(rows, "order_id", patches, ORDER_PATCH_FIELDS,
+                           stamp={"last_updated": F.col("_stamp")}))
+    new_store = move_stock(new_store, restocks).replace(inventory_alerts=alerts).add_rows(
+        activity_log=new_logs(store, logs), notifications=new_notices(store, notices))
     messages = logs.select(F.lit("activity_log").alias("target"), "user_type", "user_id",
                            F.col("action").alias("kind"), F.col("details").alias("text"),
                            "created_at", "_order").unionByName(
         notices.select(F.lit("notifications").alias("target"), "user_type", "user_id",
                        F.col("notification_type").alias("kind"), F.col("message").alias("text"),
                        "created_at", "_order"))
-    return RuleResult(decisions, new_store, ("shop_orders", "shop_products", "inventory_alerts",
-                                             "activity_log", "notifications"), messages,
+    return RuleResult(decisions, new_store, messages,
                       moves=restocks.select("product_id", "_order", "ts", "delta"))
 
 
@@ -530,9 +537,8 @@ def announce_returns(store: Store, returns: DataFrame) -> RuleResult:
                           F.col("created_at"), order)
     logs = log_rows(effects, "customer", "return_requested", F.col("log_details"),
                     F.col("customer_id"), F.col("created_at"), order)
-    changed = store.replace(notifications=append_notices(store["notifications"], notices),
-                            activity_log=append_logs(store["activity_log"], logs))
-    return RuleResult(effects, changed, ("notifications", "activity_log"))
+    return RuleResult(effects, store.add_rows(notifications=new_notices(store, notices),
+                                              activity_log=new_logs(store, logs)))
 
 
 RETURN_REQUEST_EFFECTS_SQL = """
@@ -550,17 +556,9 @@ def insert_returns(store: Store, candidates: DataFrame, as_of) -> RuleResult:
     then add each new return's admin notice and customer log row."""
     rows = next_ids(candidates, store["return_requests"], "id", ["order_id"], "id").withColumn(
         "created_at", ts_lit(as_of))
-    returns = append(store["return_requests"], rows)
-    effects = return_request_effects(rows)
-    notices = notice_rows(effects, "admin", "return_request", F.col("admin_message"),
-                          F.lit(None), F.col("created_at"), F.col("id").cast("double"))
-    logs = log_rows(effects, "customer", "return_requested", F.col("log_details"),
-                    F.col("customer_id"), F.col("created_at"), F.col("id").cast("double"))
-    new_store = store.replace(return_requests=returns,
-                              notifications=append_notices(store["notifications"], notices),
-                              activity_log=append_logs(store["activity_log"], logs))
+    announced = announce_returns(store.add_rows(return_requests=rows), rows)
     report = rows.select("id", "order_id", "product_id", "customer_id", "refund_amount")
-    return RuleResult(report, new_store, ("return_requests", "notifications", "activity_log"))
+    return RuleResult(report, announced.store)
 
 
 def return_decisions(store: Store, decisions: DataFrame, restock_once: bool = False,
@@ -592,7 +590,8 @@ def return_decisions(store: Store, decisions: DataFrame, restock_once: bool = Fa
     valid = F.col("return_status").isin(*RETURN_STATUSES)
     marked = joined.withColumn(
         "outcome", F.when(~F.coalesce(valid, F.lit(False)), F.lit("invalid_status"))
-        .when(F.col("_exists").isNull(), F.lit("unknown_return")).otherwise(F.lit("applied")))
+        .when(F.col("_exists").isNull(), F.lit("unknown_return")).otherwise(F.lit("applied"))
+    ).checkpoint()
     applied = marked.where(F.col("outcome") == "applied")
     carried = carry_before(applied, ["return_id"], "seq",
                            {"status": (F.lit(True), F.col("return_status"))})
@@ -615,9 +614,9 @@ def return_decisions(store: Store, decisions: DataFrame, restock_once: bool = Fa
     new_statuses = last_values(
         applied.select("return_id", "seq", F.lit(True).alias("set_status"),
                        F.col("return_status").alias("status")), "return_id", ["status"])
-    store_r = store.replace(return_requests=patch(
-        returns.withColumnRenamed("id", "return_id"), "return_id", new_statuses, ["status"])
-        .withColumnRenamed("return_id", "id"))
+    new_statuses = new_statuses.withColumnRenamed("return_id", "id")
+    store_r = store.edit_rows("return_requests", new_statuses.select("id"),
+                              lambda rows: patch(rows, "id", new_statuses, ["status"]))
     cascade = order_change_effects(store_r, all_changes, threshold)
     order_restock = cascade.decisions.where(F.col("step") == 1).select(
         "seq", F.col("stocked").alias("_order_restock"))
@@ -630,7 +629,7 @@ def return_decisions(store: Store, decisions: DataFrame, restock_once: bool = Fa
     # The cascade restocked the order's product; the return's own product gets +1 too.
     extra = own_restock.where(F.col("_own_restock")).select(
         "product_id", effect_order("seq", 2).alias("_order"), "ts", F.lit(1).alias("delta"))
-    products = cascade.store.products
+    new_store = cascade.store
     moves = cascade.moves.unionByName(extra)
     if restock_once:
         undo = cascade.decisions.where((F.col("step") == 1) & F.col("stocked")).join(
@@ -639,9 +638,9 @@ def return_decisions(store: Store, decisions: DataFrame, restock_once: bool = Fa
         undo = undo.join(store.orders.select("order_id", "product_id"), "order_id").select(
             "product_id", (F.col("seq").cast("double") * 16 + 1).alias("_order"), "ts",
             F.lit(-1).alias("delta"))
-        products = apply_stock_moves(products, undo)
+        new_store = move_stock(new_store, undo)
         moves = moves.unionByName(undo)
-    products = apply_stock_moves(products, extra)
+    new_store = move_stock(new_store, extra)
     alerts = apply_alert_transitions(cascade.store["inventory_alerts"],
                                      restock_transitions(cascade.store.products, extra, threshold))
 
@@ -651,8 +650,7 @@ def return_decisions(store: Store, decisions: DataFrame, restock_once: bool = Fa
         F.lit("completed").alias("payment_status"),
         F.lit(None).cast("string").alias("payment_method"), F.col("ts").alias("payment_date"),
         "seq")
-    payments = append(store["payments"],
-                      next_ids(refunds, store["payments"], "payment_id", ["seq"], "payment_id"))
+    payments = next_ids(refunds, store["payments"], "payment_id", ["seq"], "payment_id")
     approve_note = notice_rows(
         approved, "customer", "return_approved",
         F.concat(F.lit("Your return #"), F.col("return_id").cast("string"),
@@ -664,7 +662,7 @@ def return_decisions(store: Store, decisions: DataFrame, restock_once: bool = Fa
                  F.lit(" has been rejected")),
         F.col("r_customer_id"), F.col("ts"), effect_order("seq", 3))
     notices = approve_note.unionByName(reject_note)
-    notifications = append_notices(cascade.store["notifications"], notices)
+    notifications = new_notices(cascade.store, notices)
 
     restocks = (approved.select("seq").join(order_restock, "seq", "left")
                 .join(own_restock.select("seq", "_own_restock"), "seq", "left")
@@ -678,16 +676,13 @@ def return_decisions(store: Store, decisions: DataFrame, restock_once: bool = Fa
         "seq", "return_id", "outcome",
         F.col("_refund").cast("decimal(10,2)").alias("refund_amount"),
         F.coalesce("restocks", F.lit(0)).cast("int").alias("restocks"))
-    new_store = cascade.store.replace(shop_products=products, inventory_alerts=alerts,
-                                      payments=payments, notifications=notifications)
+    new_store = new_store.replace(inventory_alerts=alerts).add_rows(
+        payments=payments, notifications=notifications)
     messages = cascade.messages.unionByName(
         notices.select(F.lit("notifications").alias("target"), "user_type", "user_id",
                        F.col("notification_type").alias("kind"), F.col("message").alias("text"),
                        "created_at", "_order"))
-    return RuleResult(decided, new_store,
-                      ("return_requests", "shop_orders", "shop_products", "inventory_alerts",
-                       "payments", "notifications", "activity_log"), messages, cascade.decisions,
-                      moves)
+    return RuleResult(decided, new_store, messages, cascade.decisions, moves)
 
 
 def return_decision_messages(feed: DataFrame) -> DataFrame:
@@ -728,12 +723,11 @@ def stock_settings(store: Store, updates: DataFrame,
     report = summary.select("product_id", "final_stock", "updates",
                             F.col("_last.transition").alias("last_transition"),
                             F.col("_last.ts").alias("last_transition_ts"), "last_low_ts")
-    new_products = _set_stock(products, summary.select(
-        "product_id", F.col("final_stock").alias("_final")))
+    new_store = set_stock(store, summary.select("product_id",
+                                                F.col("final_stock").alias("_final")))
     alerts = apply_alert_transitions(store["inventory_alerts"], steps.withColumn(
         "_order", F.col("seq").cast("double")))
-    return RuleResult(report, store.replace(shop_products=new_products, inventory_alerts=alerts),
-                      ("shop_products", "inventory_alerts"))
+    return RuleResult(report, new_store.replace(inventory_alerts=alerts))
 
 
 def stock_update_messages(feed: DataFrame) -> DataFrame:
@@ -760,7 +754,7 @@ def update_tracking(store: Store, updates: DataFrame) -> RuleResult:
     touched = result.decisions.where(F.col("outcome") == "applied").select("order_id").distinct()
     report = result.store.orders.join(touched, "order_id", "left_semi").select(
         "order_id", "shipping_status", "tracking_number", "last_updated")
-    return RuleResult(report, result.store, result.changed, result.messages, result.decisions)
+    return RuleResult(report, result.store, result.messages, result.decisions)
 
 
 def bulk_order_status(store: Store, ids: DataFrame, status: str, as_of) -> RuleResult:
@@ -781,7 +775,7 @@ def bulk_order_status(store: Store, ids: DataFrame, status: str, as_of) -> RuleR
     result = order_change_effects(store, changes)
     report = result.store.orders.join(listed, "order_id", "left_semi").select(
         "order_id", "product_id", "status", "last_updated")
-    return RuleResult(report, result.store, result.changed, result.messages, result.decisions)
+    return RuleResult(report, result.store, result.messages, result.decisions)
 
 
 def order_placed_effects(store: Store, new_orders: DataFrame,
@@ -811,12 +805,7 @@ def order_placed_effects(store: Store, new_orders: DataFrame,
     logs = log_rows(orders, "system", "order_placed",
                     F.concat(F.lit("Order #"), F.col("order_id").cast("string"), F.lit(" placed")),
                     F.col("customer_id"), F.col("order_date"), F.col("order_id").cast("double"))
-    all_orders = append(store.orders, orders)
-    new_store = store.replace(
-        shop_orders=all_orders, shop_products=_set_stock(store.products, final),
-        inventory_alerts=upsert(store["inventory_alerts"], low, ["product_id", "alert_type"]),
-        activity_log=append_logs(store["activity_log"], logs),
-        shoppers=refresh_customer_totals(store.shoppers, all_orders, orders))
-    return RuleResult(stepped.select("order_id", "product_id", "stock_after"), new_store,
-                      ("shop_orders", "shop_products", "inventory_alerts", "activity_log",
-                       "shoppers"))
+    new_store = store.add_rows(shop_orders=orders, activity_log=new_logs(store, logs))
+    new_store = refresh_totals(set_stock(new_store, final), orders).replace(
+        inventory_alerts=upsert(store["inventory_alerts"], low, ["product_id", "alert_type"]))
+    return RuleResult(stepped.select("order_id", "product_id", "stock_after"), new_store)

@@ -1,8 +1,8 @@
 """Feed jobs: apply the change feed's messages to a store folder.
 
 Each job reads the store, applies one kind of message (or the whole feed), writes
-every changed table to a new snapshot folder under the checkpoint directory and
-returns its per-message decisions.  Inputs are never overwritten.
+a new snapshot folder under the checkpoint directory and returns its per-message
+decisions.  Inputs are never overwritten; files without a changed row stay in use.
 """
 
 from __future__ import annotations
@@ -10,17 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storeroom.operators import feed, rules
-from storeroom.plans.snapshots import write_tables
+from storeroom.plans.snapshots import write_snapshot, write_tables
 from storeroom.session import work_folder
 from storeroom.store import Store
 
 
-def _write(spark: SparkSession, label: str, result: rules.RuleResult,
-           out_folder: str | None) -> str:
-    return write_tables(spark, label, {name: result.store[name] for name in result.changed},
-                        out_folder)
-
-
 def order_intake(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
     """Admit the feed's order requests against stock; write orders, stock, alerts,
     log and refreshed shopper totals.  Returns ``seq, decision, order_id, stock_after``."""
@@ -28,7 +22,7 @@ def order_intake(spark: SparkSession, folder: str, out_folder: str | None = None
     requests = rules.feed_messages(store.feed, "order_request").select(
         "seq", "ts", "customer_id", "product_id", "total_amount")
     result = rules.admit_orders(store, requests)
-    _write(spark, "order_intake", result, out_folder)
+    write_snapshot(spark, "order_intake", result.store, out_folder)
     return result.decisions
 
 
@@ -39,7 +33,7 @@ def checkout_intake(spark: SparkSession, folder: str, out_folder: str | None = N
     checkouts = rules.feed_messages(store.feed, "checkout").select(
         "seq", "ts", "customer_id", "product_id", "quantity")
     result = rules.checkout_orders(store, checkouts)
-    _write(spark, "checkout_intake", result, out_folder)
+    write_snapshot(spark, "checkout_intake", result.store, out_folder)
     return result.decisions
 
 
@@ -51,7 +45,7 @@ def order_update_cascade(spark: SparkSession, folder: str,
     """
     store = Store.read(spark, folder)
     result = rules.order_change_effects(store, rules.order_patches(store.feed))
-    _write(spark, "order_update_cascade", result, out_folder)
+    write_snapshot(spark, "order_update_cascade", result.store, out_folder)
     return result.decisions.select("seq", "order_id", "outcome", "restocked", "notified")
 
 
@@ -64,7 +58,7 @@ def return_processing(spark: SparkSession, folder: str, restock_once: bool = Fal
     store = Store.read(spark, folder)
     result = rules.return_decisions(store, rules.return_decision_messages(store.feed),
                                     restock_once=restock_once)
-    _write(spark, "return_processing", result, out_folder)
+    write_snapshot(spark, "return_processing", result.store, out_folder)
     return result.decisions
 
 
@@ -75,7 +69,7 @@ def stock_update_run(spark: SparkSession, folder: str, out_folder: str | None =
     """
     store = Store.read(spark, folder)
     result = rules.stock_settings(store, rules.stock_update_messages(store.feed))
-    _write(spark, "stock_update_run", result, out_folder)
+    write_snapshot(spark, "stock_update_run", result.store, out_folder)
     return result.decisions.drop("last_low_ts")
 
 
@@ -87,7 +81,7 @@ def return_request_effects(spark: SparkSession, folder: str,
     """
     store = Store.read(spark, folder)
     result = rules.announce_returns(store, store["return_requests"])
-    _write(spark, "return_request_effects", result, out_folder)
+    write_snapshot(spark, "return_request_effects", result.store, out_folder)
     return result.decisions
 
 
@@ -96,12 +90,11 @@ def apply_store_feed(spark: SparkSession, folder: str, out_folder: str | None =
 
     Order requests, checkouts, order patches, return decisions and stock
     settings act on stock in one per-product sequence (see
-    :mod:`storeroom.operators.feed`).  Writes every changed table and the
+    :mod:`storeroom.operators.feed`).  Writes the changed store and the
     per-message outcomes to a new folder; returns ``seq, kind, outcome``.
     """
     target = out_folder or work_folder(spark, "apply_store_feed")
-    outcomes, new_store, changed, _machine = feed.apply_feed(Store.read(spark, folder))
-    write_tables(spark, "apply_store_feed", {name: new_store[name] for name in changed},
-                 f"{target}/tables")
+    outcomes, new_store, _machine = feed.apply_feed(Store.read(spark, folder))
+    write_snapshot(spark, "apply_store_feed", new_store, f"{target}/tables")
     write_tables(spark, "apply_store_feed", {"outcomes": outcomes}, f"{target}/report")
     return spark.read.parquet(f"{target}/report/outcomes.parquet")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from storeroom.operators import rules
 from storeroom.operators.views import register_views
-from storeroom.plans.snapshots import write_tables
+from storeroom.plans.snapshots import write_snapshot
 from storeroom.schemas import STORE_TABLES, TABLE_KEY
 from storeroom.session import work_folder
 from storeroom.sources import compact, exports, invoices, snapshot
@@ -98,12 +98,10 @@ def import_table(spark: SparkSession, folder: str, table: str, path: str,
                                       scratch=f"{target}/staging")
     added = new_table.join(store[table].select(TABLE_KEY[table]), TABLE_KEY[table], "left_anti")
     if table == "shop_orders":
-        result = rules.order_placed_effects(store, added)
-        tables = {name: result.store[name] for name in result.changed}
+        changed = rules.order_placed_effects(store, added).store
     elif table == "return_requests":
-        result = rules.announce_returns(store, added)
-        tables = {name: result.store[name] for name in result.changed} | {table: new_table}
+        changed = rules.announce_returns(store.add_rows(return_requests=added), added).store
     else:
-        tables = {table: new_table}
-    write_tables(spark, f"import_{table}", tables, f"{target}/tables")
+        changed = store.replace(**{table: new_table})
+    write_snapshot(spark, f"import_{table}", changed, f"{target}/tables")
     return report

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeroom.operators import rules
-from storeroom.plans.snapshots import write_tables
+from storeroom.plans.snapshots import write_snapshot, write_tables
 from storeroom.session import work_folder
 from storeroom.store import Store
 from storeroom.streaming import feed_streams as fs
@@ -109,10 +109,9 @@ def stream_change_messages(spark: SparkSession, folder: str, out_folder: str | N
     notices = ordered.where(F.col("target") == "notifications").select(
         "user_type", "user_id", F.col("kind").alias("notification_type"),
         F.col("text").alias("message"), F.lit(False).alias("is_read"), "created_at", "_order")
-    write_tables(spark, "change_messages", {
-        "activity_log": rules.append_logs(store["activity_log"], logs),
-        "notifications": rules.append_notices(store["notifications"], notices)},
-        _tables_folder(target))
+    write_snapshot(spark, "change_messages", store.add_rows(
+        activity_log=rules.new_logs(store, logs),
+        notifications=rules.new_notices(store, notices)), _tables_folder(target))
     return messages
 
 

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeroom.schemas import TABLE_KEY, TABLE_TIME
-from storeroom.store import table_path
+from storeroom.store import open_table, table_path
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
 def compact_table(spark: SparkSession, folder: str, table: str, out_folder: str) -> dict:
     """Rewrite one table; return ``table_name, rows_in, rows_out, files_in, files_out``."""
-    source = spark.read.parquet(table_path(folder, table))
+    source = open_table(spark, folder, table)
     files = source.select(F.col("_metadata.file_path").alias("f"),
                           F.col("_metadata.file_size").alias("b")).distinct()
     stats = files.agg(F.count(F.lit(1)).alias("n"), F.sum("b").alias("bytes")).first()
@@ -29,7 +29,7 @@ def compact_table(spark: SparkSession, folder: str, table: str, out_folder: str)
     wanted = max(1, math.ceil((stats["bytes"] or 0) / TARGET_FILE_BYTES))
     n_out = min(max(files_in, 1), wanted)
     sort_col = TABLE_TIME.get(table, TABLE_KEY[table])
-    data = spark.read.parquet(table_path(folder, table))
+    data = open_table(spark, folder, table)
     target = table_path(out_folder, table)
     (data.repartitionByRange(n_out, F.col(sort_col).asc_nulls_last())
      .sortWithinPartitions(F.col(sort_col).asc_nulls_last())

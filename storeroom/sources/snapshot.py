@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeroom.schemas import STORE_TABLES, check_schema, schema_of
-from storeroom.store import table_path
+from storeroom.store import open_table, table_path
 
 
 def load_store_snapshot(spark: SparkSession, folder: str, out_folder: str,
@@ -26,7 +26,7 @@ def load_store_snapshot(spark: SparkSession, folder: str, out_folder: str,
     """
     raw = {}
     for name in tables:
-        df = spark.read.parquet(table_path(folder, name))
+        df = open_table(spark, folder, name)
         check_schema(name, df.schema)
         raw[name] = df.select(*[F.col(f.name).cast(f.dataType) for f in schema_of(name).fields])
     for name, df in raw.items():

@@ -313,7 +313,7 @@ def model_whole_feed(folder):
 def test_whole_feed_matches_model(spark, folder):
     from storeroom.operators import feed
 
-    outcomes, new_store, _, _ = feed.apply_feed(Store.read(spark, folder))
+    outcomes, new_store, _ = feed.apply_feed(Store.read(spark, folder))
     got = {r["seq"]: r["outcome"] for r in outcomes.collect()}
     want, stock = model_whole_feed(folder)
     assert got == want
