@@ -13,7 +13,7 @@ stock settings -- pass through one stock machine in seq order:
 * within a segment, while every demand fits, stock is the opening stock plus a
   running sum, and the first demand that does not fit is found with one
   bucketed running minimum over demand rows; only events from there on are
-  folded, per segment, by a Pandas function streaming them in seq order.
+  replayed in order, in parts if there are many.
 
 New orders from admitted requests and accepted checkouts then get ids in seq
 order, with their payments, log rows, alert transitions and refreshed shopper
@@ -23,9 +23,6 @@ patches apply to orders of the snapshot.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,43 +30,14 @@ from storeroom.functions.expressions import LOW_STOCK_THRESHOLD
 from storeroom.functions.sequencing import carry_before, keyed_scan
 from storeroom.operators import rules
 from storeroom.operators.changes import next_ids
+from storeroom.operators.stock import PART_ROWS, replay_stock
 from storeroom.store import Store
 
 _HUGE = 1 << 40
-_MACHINE_SCHEMA = ("_order double, accepted boolean, stock_before int, stock_after int")
-
-
-def _fold_segment(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replay one segment's events from its first shortfall, in seq order."""
-    stock, last = None, None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        if stock is None:
-            stock = int(pdf["start"].iloc[0])
-        orders = pdf["_order"].to_numpy()
-        if (last is not None and orders[0] <= last) or (orders[1:] <= orders[:-1]).any():
-            raise RuntimeError("stock fold received events out of seq order")
-        last = orders[-1]
-        accepted, before, after = [], [], []
-        for kind, q in zip(pdf["kind"], pdf["quantity"]):
-            before.append(stock)
-            if kind == "restock":
-                stock += 1
-                accepted.append(True)
-            else:
-                need = 1 if kind == "request" else (None if pd.isna(q) else int(q))
-                if need is None or need > stock:
-                    accepted.append(False)
-                else:
-                    stock -= need
-                    accepted.append(True)
-            after.append(stock)
-        yield pd.DataFrame({"_order": pdf["_order"], "accepted": accepted,
-                            "stock_before": before, "stock_after": after})
-
-
-def stock_machine(products: DataFrame, events: DataFrame) -> DataFrame:
+
+
+def stock_machine(products: DataFrame, events: DataFrame,
+                  part_rows: int = PART_ROWS) -> DataFrame:
     """Run stock events ``(product_id, _order, seq, ts, kind, quantity, stock)`` of
     known products.  ``kind`` is request, checkout, restock or set.
 
@@ -103,15 +71,16 @@ def stock_machine(products: DataFrame, events: DataFrame) -> DataFrame:
     restart = (rest.join(first, ["product_id", "seg"]).where(F.col("_order") == F.col("_first"))
                .select("product_id", "seg",
                        (F.col("start") + F.col("run_sum") - F.col("_delta")).alias("start")))
-    pending = (rest.select("product_id", "seg", "_order", "kind", "quantity")
-               .join(restart, ["product_id", "seg"])
-               .repartition("product_id", "seg")
-               .sortWithinPartitions("product_id", "seg", "_order"))
-    folded = pending.groupBy("product_id", "seg").applyInPandas(_fold_segment, _MACHINE_SCHEMA)
+    need = (F.when(F.col("kind") == "restock", F.lit(-1)).when(F.col("kind") == "request", F.lit(1))
+            .otherwise(F.col("quantity")))
+    pending = (rest.select("product_id", "seg", "_order", "rank", need.alias("need"),
+                           (F.col("kind") == "restock").alias("always"))
+               .join(restart, ["product_id", "seg"]))
+    replayed = replay_stock(pending, ["product_id", "seg"], "_order", part_rows)
     null_stock = moves.where(F.col("start").isNull()).select(
         "_order", (F.col("kind") != "checkout").alias("accepted"),
         F.lit(None).cast("int").alias("stock_before"), F.lit(None).cast("int").alias("stock_after"))
-    outcome = prefix.unionByName(folded).unionByName(null_stock)
+    outcome = prefix.unionByName(replayed).unionByName(null_stock)
     moved = moves.join(outcome, "_order")
     sets = (ev.where(F.col("kind") == "set")
             .withColumn("accepted", F.lit(True))

@@ -25,10 +25,8 @@ The rules:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +39,7 @@ from storeroom.functions.expressions import (
 )
 from storeroom.functions.sequencing import carry_before, keyed_scan
 from storeroom.operators.changes import last_values, next_ids, patch, upsert
+from storeroom.operators.stock import PART_ROWS, replay_stock
 from storeroom.store import Store
 
 ORDER_PATCH_FIELDS = ("status", "shipping_status", "tracking_number")
@@ -283,43 +282,8 @@ def _set_stock(products: DataFrame, final_stock: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- checkouts
 
-_FOLD_SCHEMA = ("seq long, product_id long, accepted boolean, stock_before int, "
-                "stock_after int")
-
-
-def _greedy_fold(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Greedy checkout over one product's remaining requests, streamed in seq order.
-
-    Rows arrive as an iterator of Arrow batches already sorted by seq, so only
-    the running stock is held in memory, however many requests a product has.
-    """
-    stock, last_seq = None, None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        if stock is None:
-            stock = int(pdf["start"].iloc[0])
-        seqs = pdf["seq"].to_numpy()
-        if (last_seq is not None and seqs[0] <= last_seq) or (seqs[1:] <= seqs[:-1]).any():
-            raise RuntimeError("checkout fold received requests out of seq order")
-        last_seq = seqs[-1]
-        accepted, before, after = [], [], []
-        for q in pdf["quantity"]:
-            before.append(stock)
-            if pd.isna(q) or int(q) > stock:
-                accepted.append(False)
-            else:
-                stock -= int(q)
-                accepted.append(True)
-            after.append(stock)
-        yield pd.DataFrame({"seq": pdf["seq"].astype("int64"),
-                            "product_id": pdf["product_id"].astype("int64"),
-                            "accepted": accepted, "stock_before": before,
-                            "stock_after": after})
-
-
-def checkout_orders(store: Store, checkouts: DataFrame,
-                    threshold: int = LOW_STOCK_THRESHOLD) -> RuleResult:
+def checkout_orders(store: Store, checkouts: DataFrame, threshold: int = LOW_STOCK_THRESHOLD,
+                    part_rows: int = PART_ROWS) -> RuleResult:
     """Process counter checkouts ``(seq, ts, customer_id, product_id, quantity)`` greedily.
 
     An unknown product is ``unknown_product``.  With ``s`` the current stock, a
@@ -330,8 +294,7 @@ def checkout_orders(store: Store, checkouts: DataFrame,
     Exactly, without a fold where possible: per product, as long as every request
     so far fitted, stock is ``s0 - running sum``; the first request that does not
     fit is found with one bucketed running minimum.  Only requests from that
-    point on are folded per product by a Pandas function that streams the
-    product's rows in seq order with constant memory.
+    point on are replayed in order (:func:`storeroom.operators.stock.replay_stock`).
 
     Effects: accepted checkouts become Pending orders dated midnight of ``ts``
     with no product or shipping status, and 'Credit Card' payments of the total
@@ -350,7 +313,7 @@ def checkout_orders(store: Store, checkouts: DataFrame,
     # Before the first misfit every request fitted: stock after = s0 + run_sum.
     fits = (F.col("s0") + F.col("run_min")) >= 0
     prefix = scanned.where(fits).select(
-        "seq", "product_id", F.lit(True).alias("accepted"),
+        "seq", F.lit(True).alias("accepted"),
         (F.col("s0") + F.col("run_sum") + F.col("_demand")).cast("int").alias("stock_before"),
         (F.col("s0") + F.col("run_sum")).cast("int").alias("stock_after"))
     rest = scanned.where(~fits)
@@ -359,14 +322,13 @@ def checkout_orders(store: Store, checkouts: DataFrame,
              .where(F.col("seq") == F.col("_first"))
              .select("product_id",
                      (F.col("s0") + F.col("run_sum") + F.col("_demand")).alias("start")))
-    # Hash partitions sorted by (product, seq) already satisfy the grouping's
-    # required distribution and order, so each product's rows stream in seq order.
-    pending = (rest.select("seq", "product_id", "quantity").join(start, "product_id")
-               .repartition("product_id").sortWithinPartitions("product_id", "seq"))
-    folded = pending.groupBy("product_id").applyInPandas(_greedy_fold, _FOLD_SCHEMA)
-    outcome = prefix.unionByName(folded)
-
-    rows = joined.join(outcome.drop("product_id"), "seq", "left")
+    pending = (rest.select("seq", "product_id", "rank", F.col("quantity").alias("need"),
+                           F.lit(False).alias("always"))
+               .join(start, "product_id"))
+    replayed = replay_stock(pending, ["product_id"], "seq", part_rows)
+    outcome = prefix.unionByName(replayed)
+
+    rows = joined.join(outcome, "seq", "left")
     decision = (F.when(F.col("_known").isNull(), F.lit("unknown_product"))
                 .when(F.coalesce(F.col("accepted"), F.lit(False)), F.lit("accepted"))
                 .otherwise(F.lit("insufficient_stock")))
