@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from storeroom.functions.expressions import (
     LOW_STOCK_THRESHOLD,
     MONEY_SUM,
     mean_double,
+    ts_lit,
 )
 from storeroom.functions.sequencing import sorted_positions, top_positions
 from storeroom.operators.views import (
@@ -281,3 +284,70 @@ PRODUCTS_WITH_SELLER_SQL = """
 SELECT p.*, coalesce(s.name, '-') AS seller_name
 FROM shop_products p LEFT JOIN sellers s ON p.seller_id = s.id
 """
+
+
+def restock_plan(store: Store, as_of: datetime, history_days: int = 90,
+                 cover_days: int = 30) -> DataFrame:
+    """Products whose stock won't last ``cover_days`` at their recent rate of sale.
+
+    Units that came back (status Cancelled or shipping status Returned, exactly) don't count as
+    sold.  Negative stock is owed to buyers and adds to the quantity to order.
+    """
+    back = (F.coalesce(F.col("status") == "Cancelled", F.lit(False))
+            | F.coalesce(F.col("shipping_status") == "Returned", F.lit(False)))
+    sold = (store.orders.where(
+        (F.col("order_date") >= ts_lit(as_of - timedelta(days=history_days)))
+        & (F.col("order_date") < ts_lit(as_of)) & ~back & F.col("product_id").isNotNull())
+        .groupBy("product_id").agg(F.count(F.lit(1)).alias("sold")))
+    needed = F.expr(f"(sold * {cover_days} + {history_days - 1}) div {history_days}")
+    return (store.products.join(sold, "product_id", "left").na.fill(0, ["sold"])
+            .withColumn("order_quantity", needed - F.col("quantityavailable"))
+            .where(F.col("order_quantity") > 0)
+            .select("product_id", "name", "quantityavailable", "sold", "order_quantity"))
+
+
+def restock_plan_sql(as_of: datetime, history_days: int = 90, cover_days: int = 30) -> str:
+    return f"""
+SELECT product_id, name, quantityavailable, sold,
+       CAST(ceil(sold * {cover_days} / {history_days}) AS BIGINT) - quantityavailable
+           AS order_quantity
+FROM (SELECT p.*, (SELECT count(*) FROM shop_orders o WHERE o.product_id = p.product_id
+                   AND o.order_date >= TIMESTAMP '{as_of}' - INTERVAL {history_days} DAY
+                   AND o.order_date < TIMESTAMP '{as_of}'
+                   AND o.status IS DISTINCT FROM 'Cancelled'
+                   AND o.shipping_status IS DISTINCT FROM 'Returned') AS sold
+      FROM shop_products p)
+WHERE quantityavailable < ceil(sold * {cover_days} / {history_days})
+"""
+
+
+def product_ratings(store: Store) -> DataFrame:
+    """Number, mean and spread of each product's approved ratings from 1 to 5.
+
+    Of several ratings by one customer the latest counts, so double submissions count once.
+    """
+    counted = store["product_reviews"].where(
+        (F.lower("status") == "approved") & F.col("rating").between(1, 5))
+    alone = F.when(F.col("customer_id").isNull(), F.col("review_id"))  # never one customer's
+    latest = counted.groupBy("product_id", "customer_id", alone.alias("_alone")).agg(
+        F.max_by("rating", F.struct("created_at", "review_id")).alias("rating"))
+    stars = [F.count_if(F.col("rating") == n).alias(f"stars_{n}") for n in range(1, 6)]
+    spread = latest.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"), *stars)
+    zero = ["ratings", *(f"stars_{n}" for n in range(1, 6))]
+    return (store.products.select("product_id").join(spread, "product_id", "left")
+            .na.fill(0, zero))
+
+
+PRODUCT_RATINGS_SQL = """
+WITH r AS (
+    SELECT product_id, rating FROM product_reviews
+    WHERE lower(status) = 'approved' AND rating BETWEEN 1 AND 5
+    QUALIFY customer_id IS NULL OR row_number() OVER (
+        PARTITION BY product_id, customer_id ORDER BY created_at DESC, review_id DESC) = 1)
+SELECT p.product_id, count(rating) AS ratings, avg(rating) AS mean_rating,
+       count(*) FILTER (rating = 1) AS stars_1, count(*) FILTER (rating = 2) AS stars_2,
+       count(*) FILTER (rating = 3) AS stars_3, count(*) FILTER (rating = 4) AS stars_4,
+       count(*) FILTER (rating = 5) AS stars_5
+FROM shop_products p LEFT JOIN r ON r.product_id = p.product_id GROUP BY p.product_id
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storeroom.functions.expressions import is_blank
 from storeroom.functions.sequencing import top_positions
-from storeroom.operators.views import ORDER_DETAILS_SQL, order_details
+from storeroom.operators.views import order_details
 from storeroom.store import Store
 
 ORDER_ITEM_TYPE = "array<struct<name:string,category:string,qty:int,price:decimal(10,2)>>"
@@ -31,18 +31,6 @@ def order_list(store: Store) -> DataFrame:
             .orderBy(F.desc("order_date"), "order_id"))
 
 
-ORDER_LIST_SQL = f"""
-SELECT d.*, strftime(d.order_date, '%Y-%m-%d') AS date,
-       CASE WHEN d.product_id IS NOT NULL AND d.product_name IS NOT NULL
-                 AND NOT regexp_matches(d.product_name, '^\\s*$')
-            THEN [{{'name': d.product_name, 'category': d.product_category, 'qty': 1,
-                   'price': d.product_price}}]
-            ELSE CAST([] AS STRUCT(name VARCHAR, category VARCHAR, qty INTEGER,
-                                   price DECIMAL(10,2))[]) END AS items
-FROM ({ORDER_DETAILS_SQL}) d
-"""
-
-
 def filter_orders(store: Store, status: str = "all") -> DataFrame:
     """Orders with exactly ``status`` (all when 'all'), with buyer and product names."""
     o = store.orders
@@ -109,14 +97,6 @@ def recent_orders(store: Store, limit: int = 20) -> DataFrame:
             .orderBy("position"))
 
 
-def recent_orders_sql(limit: int = 20) -> str:
-    return f"""
-SELECT CAST(row_number() OVER (ORDER BY order_date DESC, order_id) AS INTEGER) AS position, d.*,
-       strftime(order_date, '%Y-%m-%d %H:%M') AS formatted_date
-FROM ({ORDER_DETAILS_SQL}) d ORDER BY order_date DESC, order_id LIMIT {int(limit)}
-"""
-
-
 def pending_orders(store: Store, limit: int = 20) -> DataFrame:
     """The newest orders with status exactly Pending, with the buyer's name and email."""
     pending = store.orders.where(F.col("status") == "Pending")

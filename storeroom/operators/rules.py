@@ -771,3 +771,31 @@ def order_placed_effects(store: Store, new_orders: DataFrame,
     new_store = refresh_totals(set_stock(new_store, final), orders).replace(
         inventory_alerts=upsert(store["inventory_alerts"], low, ["product_id", "alert_type"]))
     return RuleResult(stepped.select("order_id", "product_id", "stock_after"), new_store)
+
+
+def checkout_order_effects(store: Store, checkouts: DataFrame) -> RuleResult:
+    """Process counter checkouts as :func:`checkout_orders` does, log each accepted one as a placed
+    order, and bring its shopper's stored totals up to date.
+
+    The report has one row per shopper with an accepted checkout: new_orders, and total_orders,
+    lifetime_value and avg_order_value over all orders.  Segments are left alone.
+    """
+    result = checkout_orders(store, checkouts)
+    accepted = (result.decisions.where(F.col("decision") == "accepted").select("seq", "order_id")
+                .join(checkouts.select("seq", "ts", "customer_id"), "seq")).checkpoint()
+    logs = log_rows(accepted, "system", "order_placed",
+                    F.concat(F.lit("Order #"), F.col("order_id").cast("string"), F.lit(" placed")),
+                    F.col("customer_id"), F.col("ts"), effect_order("seq", 1))
+    changed = refresh_totals(result.store.add_rows(activity_log=new_logs(store, logs)), accepted)
+    touched = (accepted.groupBy("customer_id").agg(F.count(F.lit(1)).alias("new_orders"))
+               .join(store.shoppers.select("customer_id"), "customer_id", "left_semi"))
+    totals = (changed.orders.join(touched, "customer_id", "left_semi").groupBy("customer_id")
+              .agg(F.count(F.lit(1)).alias("total_orders"),
+                   F.coalesce(F.sum("total_amount"), F.lit(0)).cast(MONEY_SUM)
+                   .alias("lifetime_value"),
+                   F.sum("total_amount").alias("_sum"), F.count("total_amount").alias("_count")))
+    report = touched.join(totals, "customer_id").select(
+        "customer_id", "new_orders", "total_orders", "lifetime_value",
+        F.coalesce(half_up_ratio("_sum", "_count", 2), F.lit(0)).cast(MONEY_SUM)
+        .alias("avg_order_value"))
+    return RuleResult(report, changed)

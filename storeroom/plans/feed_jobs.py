@@ -98,3 +98,17 @@ def apply_store_feed(spark: SparkSession, folder: str, out_folder: str | None =
     write_snapshot(spark, "apply_store_feed", new_store, f"{target}/tables")
     write_tables(spark, "apply_store_feed", {"outcomes": outcomes}, f"{target}/report")
     return spark.read.parquet(f"{target}/report/outcomes.parquet")
+
+
+def checkout_order_effects(spark: SparkSession, folder: str,
+                           out_folder: str | None = None) -> DataFrame:
+    """Process the feed's counter checkouts with their log rows and shopper totals.
+
+    Returns ``customer_id, new_orders, total_orders, lifetime_value, avg_order_value``.
+    """
+    store = Store.read(spark, folder)
+    checkouts = rules.feed_messages(store.feed, "checkout").select(
+        "seq", "ts", "customer_id", "product_id", "quantity")
+    result = rules.checkout_order_effects(store, checkouts)
+    write_snapshot(spark, "checkout_order_effects", result.store, out_folder)
+    return result.decisions

@@ -1,16 +1,19 @@
-"""Nightly housekeeping: stored segments, notification and activity retention."""
+"""Housekeeping: stored segments, retention, stock settings, alerts and duplicate accounts."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeroom.functions.expressions import MONEY_SUM, spend_segment
+from storeroom.operators import accounts, alerts
 from storeroom.operators.changes import purge_activity, purge_notifications
 from storeroom.operators.views import customer_totals
-from storeroom.plans.snapshots import write_tables
+from storeroom.plans.snapshots import write_snapshot, write_tables
 from storeroom.store import Store
 
 MAINTENANCE_AT = datetime(2025, 1, 1, 0, 0, 0)
@@ -79,3 +82,40 @@ SELECT 'activity_log', count(*), count(*) FILTER (WHERE NOT coalesce(
        count(*) FILTER (WHERE coalesce(created_at < TIMESTAMP '{as_of}' - INTERVAL 90 DAY, false))
 FROM activity_log
 """
+
+
+def bulk_stock_setting(spark: SparkSession, folder: str, settings: Sequence[int] = (10, 50),
+                       as_of: datetime = MAINTENANCE_AT,
+                       out_folder: str | None = None) -> DataFrame:
+    """Set the stock of all products to each of ``settings`` in turn, with their alerts.
+
+    Returns ``setting_no, product_id, old_stock, new_stock, transition``.
+    """
+    store = Store.read(spark, folder)
+    reports = []
+    for number, stock in enumerate(settings, 1):
+        result = alerts.set_all_stock(store, stock, as_of)
+        reports.append(result.decisions.select(F.lit(number).alias("setting_no"), "*"))
+        store = result.store
+    write_snapshot(spark, "bulk_stock_setting", store, out_folder)
+    return reduce(DataFrame.unionByName, reports)
+
+
+def repair_inventory_alerts(spark: SparkSession, folder: str, as_of: datetime = MAINTENANCE_AT,
+                            out_folder: str | None = None) -> DataFrame:
+    """Bring the alert table in line with current stock; returns the new table."""
+    store = Store.read(spark, folder)
+    target = write_snapshot(spark, "repair_inventory_alerts", store.replace(
+        inventory_alerts=alerts.repair_alerts(store, as_of)), out_folder)
+    return Store.read(spark, target)["inventory_alerts"]
+
+
+def merge_duplicate_shoppers(spark: SparkSession, folder: str,
+                             out_folder: str | None = None) -> DataFrame:
+    """Merge shopper accounts with the same email address, and all that names them.
+
+    Returns the merged accounts with the rows moved per table.
+    """
+    result = accounts.merge_duplicate_shoppers(Store.read(spark, folder))
+    write_snapshot(spark, "merge_duplicate_shoppers", result.store, out_folder)
+    return result.decisions

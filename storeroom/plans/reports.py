@@ -12,7 +12,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeroom.operators import admin, catalog, customers, orders, quality, sales, search, views
+from storeroom.operators import (
+    admin,
+    catalog,
+    customers,
+    habits,
+    orders,
+    quality,
+    return_risk,
+    sales,
+    search,
+    views,
+)
 from storeroom.plans.snapshots import read_back, write_tables
 from storeroom.session import work_folder
 from storeroom.store import Store
@@ -21,6 +32,9 @@ from storeroom.store import Store
 BOOKS_CLOSE = datetime(2024, 12, 31, 23, 59, 59)
 # Default month range of the revenue and category reports.
 RANGE_FROM, RANGE_TO = "2024-01", "2024-06"
+# The moment plans and repairs are made at, and the one from which on returns are foretold.
+NEW_YEAR = datetime(2025, 1, 1)
+LAST_QUARTER = datetime(2024, 10, 1)
 
 
 def _store(spark: SparkSession, folder: str) -> Store:
@@ -289,3 +303,24 @@ def review_double_submissions(spark: SparkSession, folder: str) -> DataFrame:
 
 def refund_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return quality.refund_reconciliation(_store(spark, folder))
+
+
+def also_bought(spark: SparkSession, folder: str) -> DataFrame:
+    return habits.also_bought(_store(spark, folder))
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return habits.customer_cohorts(_store(spark, folder))
+
+
+def order_return_risk(spark: SparkSession, folder: str,
+                      as_of: datetime = LAST_QUARTER) -> DataFrame:
+    return return_risk.order_return_risk(_store(spark, folder), as_of)
+
+
+def restock_plan(spark: SparkSession, folder: str, as_of: datetime = NEW_YEAR) -> DataFrame:
+    return catalog.restock_plan(_store(spark, folder), as_of)
+
+
+def product_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.product_ratings(_store(spark, folder))

@@ -13,7 +13,7 @@ from decimal import Decimal
 
 import pytest
 
-from storeroom.operators import catalog, quality, rules, sales, views
+from storeroom.operators import catalog, orders, quality, rules, sales, views
 from storeroom.plans import reports
 from storeroom.schemas import STORE_TABLES, schema_of
 from storeroom.store import Store, empty_table, table_path
@@ -89,8 +89,26 @@ def test_null_shipping_is_its_own_pending_group(spark):
 
 
 def test_order_view_takes_ids_from_the_matched_side(spark):
-    row = views.order_details(_store(spark)).where("order_id = 5").collect()[0]
-    assert row["customer_id"] is None and row["product_id"] == 1
+    rows = {r["order_id"]: r for r in views.order_details(_store(spark)).collect()}
+    assert len(rows) == 5
+    assert tuple(rows[1]) == (
+        1, datetime(2024, 3, 15, 9), D("50000.00"), "Pending", "Pending", None, 1, "Shopper 1",
+        "s1@example.com", "1", 1, "Linen Shirt", "Shirts", D("1200.00"))
+    # A counter checkout has no product, and customer 99 does not exist.
+    assert tuple(rows[4])[6:] == (4, "Shopper 4", "s4@example.com", "1", None, None, None, None)
+    assert tuple(rows[5])[6:] == (None, None, None, None, 1, "Linen Shirt", "Shirts", D("1200.00"))
+
+
+def test_order_list_and_recent_orders(spark):
+    listed = orders.order_list(_store(spark)).collect()
+    assert [r["order_id"] for r in listed] == [1, 2, 3, 4, 5]
+    assert listed[1]["date"] == "2024-03-08"
+    assert [tuple(i) for i in listed[1]["items"]] == [("Denim Jacket", "Jackets", 1, D("4500.00"))]
+    assert listed[3]["items"] == []
+    recent = orders.recent_orders(_store(spark), 3).collect()
+    assert [(r["position"], r["order_id"], r["formatted_date"]) for r in recent] == [
+        (1, 1, "2024-03-15 09:00"), (2, 2, "2024-03-08 00:00"), (3, 3, "2024-02-29 18:00")]
+    assert recent[0]["customer_name"] == "Shopper 1"
 
 
 def test_segments_and_tiers(spark):

@@ -8,15 +8,31 @@ from __future__ import annotations
 
 import pytest
 
-from storeroom.operators import admin, catalog, customers, orders, quality, sales, search, views
-from storeroom.plans import reports
+from storeroom.operators import (
+    admin,
+    alerts,
+    catalog,
+    customers,
+    habits,
+    orders,
+    quality,
+    sales,
+    search,
+    views,
+)
+from storeroom.plans import maintenance, reports
 from tests.oracle import assert_same, duckdb_store
 
 AS_OF = reports.BOOKS_CLOSE
 RANGE = (reports.RANGE_FROM, reports.RANGE_TO)
 
 CASES = {
-    "order_details": (reports.order_details, views.ORDER_DETAILS_SQL),
+    "also_bought": (reports.also_bought, habits.ALSO_BOUGHT_SQL),
+    "customer_cohorts": (reports.customer_cohorts, habits.CUSTOMER_COHORTS_SQL),
+    "restock_plan": (reports.restock_plan, catalog.restock_plan_sql(reports.NEW_YEAR)),
+    "product_ratings": (reports.product_ratings, catalog.PRODUCT_RATINGS_SQL),
+    "repair_alerts": (maintenance.repair_inventory_alerts,
+                      alerts.repair_alerts_sql(reports.NEW_YEAR)),
     "product_sales": (reports.product_sales, views.PRODUCT_SALES_SQL),
     "customer_summary": (reports.customer_summary, views.CUSTOMER_SUMMARY_SQL),
     "daily_sales": (reports.daily_sales, views.DAILY_SALES_SQL),
@@ -59,9 +75,7 @@ CASES = {
     "product_analytics": (reports.product_analytics, catalog.product_analytics_sql(1)),
     "negative_stock": (reports.negative_stock, catalog.NEGATIVE_STOCK_SQL),
     "products_with_seller": (reports.products_with_seller, catalog.PRODUCTS_WITH_SELLER_SQL),
-    "order_list": (reports.order_list, orders.ORDER_LIST_SQL),
     "filter_orders": (reports.filter_orders, orders.filter_orders_sql("Shipped")),
-    "recent_orders": (reports.recent_orders, orders.recent_orders_sql()),
     "pending_orders": (reports.pending_orders, orders.pending_orders_sql()),
     "returns_list": (reports.returns_list, orders.returns_list_sql()),
     "reviews_list": (reports.reviews_list, orders.REVIEWS_LIST_SQL),
