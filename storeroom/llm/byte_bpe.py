@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 LEAF_BYTES = 48
 NO_RANK = 1 << 40
-MOST_CACHED = 600_000
+MOST_CACHED = 400_000  # short pieces, and as many pairs of tokens, that a worker keeps
+ROWS = 250  # texts encoded and decoded at once, so that few results are held
 LONGEST_CACHED = 64
 
 
@@ -40,22 +41,27 @@ class Encoder(dict):
         for token in ranks:
             if len(token) > 3:
                 self.longest[token[:4]] = max(len(token), self.longest.get(token[:4], 3))
-        self.stable: dict[tuple[int, int], bool] = {}
+        self.stable: dict[int, bool] = {}  # by both tokens in one number
 
     def merged(self, piece: bytes) -> list[int]:
         """Merge the neighbours of lowest rank, leftmost first, while any merge; for a few bytes."""
         parts = [piece[i:i + 1] for i in range(len(piece))]
         rank = self.ranks.get
-        while len(parts) > 1:
-            pairs = [rank(a + b, NO_RANK) for a, b in zip(parts, parts[1:], strict=False)]
+        pairs = [rank(piece[i:i + 2], NO_RANK) for i in range(len(piece) - 1)]
+        while pairs:
             lowest = min(pairs)
             if lowest == NO_RANK:
                 break
             at = pairs.index(lowest)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            parts[at] += parts.pop(at + 1)
+            del pairs[at]
+            if at < len(pairs):
+                pairs[at] = rank(parts[at] + parts[at + 1], NO_RANK)
+            if at:
+                pairs[at - 1] = rank(parts[at - 1] + parts[at], NO_RANK)
         return [self.ranks[part] for part in parts]
 
-    def leaf(self, piece: bytes) -> list[int]:
+    def window(self, piece: bytes) -> list[int]:
         """The one sequence of pairwise stable tokens: longest token first, else step back.
 
         A place from which no sequence reaches the end is tried once only, so this takes time in
@@ -85,12 +91,13 @@ class Encoder(dict):
         return out
 
     def is_stable(self, left: int, right: int) -> bool:
-        known = self.stable.get((left, right))
+        pair = left << 32 | right
+        known = self.stable.get(pair)
         if known is None:
             if len(self.stable) >= MOST_CACHED:
                 self.stable.clear()
             known = self.merged(self.tokens[left] + self.tokens[right]) == [left, right]
-            self.stable[left, right] = known
+            self.stable[pair] = known
         return known
 
     def join(self, left: list[int], right: list[int]) -> list[int]:
@@ -102,7 +109,7 @@ class Encoder(dict):
         before, after = 1, 1
         while True:
             window = left[-before:] + right[:after]
-            middle = self.leaf(b"".join(map(self.tokens.__getitem__, window)))
+            middle = self.window(b"".join(map(self.tokens.__getitem__, window)))
             ok_left = before >= len(left) or self.is_stable(left[-before - 1], middle[0])
             ok_right = after >= len(right) or self.is_stable(middle[-1], right[after])
             if ok_left and ok_right:
@@ -112,7 +119,7 @@ class Encoder(dict):
 
     def reduced(self, piece: bytes) -> list[int]:
         if len(piece) <= LEAF_BYTES:
-            return self.leaf(piece)
+            return self.merged(piece)
         half = len(piece) // 2
         return self.join(self.reduced(piece[:half]), self.reduced(piece[half:]))
 
@@ -172,9 +179,10 @@ def encode_and_decode(docs: DataFrame, ranks_path: str, text: str = "text",
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(shared.value)
         for texts in batches:
-            ids = [encoder.encode(t or "") for t in texts]
-            yield pd.DataFrame({"tokens": pd.Series(ids, dtype=object),
-                                "decoded": pd.Series(map(encoder.decode, ids), dtype=object)})
+            for start in range(0, len(texts), ROWS):
+                ids = [encoder.encode(t or "") for t in texts.iloc[start:start + ROWS]]
+                yield pd.DataFrame({"tokens": pd.Series(ids, dtype=object),
+                                    "decoded": pd.Series(map(encoder.decode, ids), dtype=object)})
 
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (tokens, decoded)]
     return (docs.select(*others, both(F.col(text)).alias("_both"))
