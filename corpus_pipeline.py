@@ -21,9 +21,16 @@ from storeroom.session import checkpoint_root, work_folder
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any language; fill a missing ``lang`` with the one found."""
+    """Drop documents without any language; fill a missing ``lang`` with the one found.
+
+    NULL texts and texts without a letter have none. If no row names a language, none can be
+    learned, and all texts with a letter stay.
+    """
     checkpoint_root(spark)
-    found = language.identify_languages(docs, language.learn_languages(docs))
+    model = language.learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_languages(docs, model)
     return (found.where("lang_pred <> 'und'").withColumn("lang", F.coalesce("lang", "lang_pred"))
             .select(*docs.columns))
 
@@ -41,7 +48,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut word sequences that stand earlier; a document with nothing left goes."""
+    """Cut word sequences that stand earlier; a document with nothing left goes.
+
+    Texts without a word, NULL included, stay as they are.
+    """
     found = substrings.remove_repeats(docs)
     return (found.where("n_removed < n_words or n_words = 0")
             .withColumn("text", F.when(F.col("n_removed") > 0, F.decode("kept", "UTF-8"))
@@ -52,14 +62,22 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark table."""
+    """Drop documents that hold an item of the benchmark table.
+
+    Documents without an id are told apart by their text; NULL and empty texts stay.
+    """
     items = decontaminate.split_answer(queries.table(spark, folder, "benchmark"))
-    leaks = decontaminate.find_leaks(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    key = F.coalesce(F.col("doc_id"), F.xxhash64("text"))
+    leaks = decontaminate.find_leaks(docs.select(key.alias("doc_id"), "text"), items).select(
+        F.col("doc_id").alias("_key")).distinct()
+    return docs.join(leaks, key == F.col("_key"), "left_anti").select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to exactly its text."""
+    """Token ids of each document, and whether they decode to exactly its text.
+
+    NULL and empty texts have no tokens.
+    """
     tokens = byte_bpe.encode_and_decode(docs, queries.ranks_path())
     same = F.col("decoded") == F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     return tokens.select("doc_id", "lang", "source", "tokens",

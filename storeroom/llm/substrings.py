@@ -19,7 +19,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeroom.llm.words import WordCodes, anchor_places, covered, window_codes
+from storeroom.llm.words import (
+    WordCodes,
+    anchor_places,
+    covered,
+    own_places,
+    tag_places,
+    window_codes,
+)
 
 SPAN = 20  # words
 ANCHOR = 6  # words
@@ -41,17 +48,17 @@ def _anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             at = np.unique(at)
             ids.append(np.full(len(at), key, np.int64))
             anchors.append(groups[at].view(np.int64))
-            places.append(at.astype(np.int32))
+            places.append(tag_places(at, text or b""))
         if ids:
             yield pd.DataFrame({"key": np.concatenate(ids), "anchor": np.concatenate(anchors),
                                 "at": np.concatenate(places)})
 
 
-def _may_repeat(codes: np.ndarray, unique: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+def _may_repeat(codes: np.ndarray, unique: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and codes of a document's spans but those whose anchor stands nowhere else."""
     spans = window_codes(codes, SPAN)
     alone = np.zeros(len(codes) + 1, bool)
-    alone[[] if unique is None else unique] = True
+    alone[unique] = True
     starts = np.flatnonzero(~alone[_anchored(codes)[1]])
     return starts, spans[starts].view(np.int64)
 
@@ -62,14 +69,15 @@ def _edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, edges = [], []
         for key, text, unique in zip(batch["_key"], batch["_text"], batch["_found"],
                                      strict=True):
-            edge = np.unique(_may_repeat(coder.of((text or b"").split()), unique)[1])
+            edge = np.unique(_may_repeat(coder.of((text or b"").split()),
+                                         own_places(unique, text or b""))[1])
             ids.append(np.full(len(edge), key, np.int64))
             edges.append(edge)
         if ids:
             yield pd.DataFrame({"key": np.concatenate(ids), "edge": np.concatenate(edges)})
 
 
-def repeated_starts(codes: np.ndarray, unique: np.ndarray | None,
+def repeated_starts(codes: np.ndarray, unique: np.ndarray,
                     own: np.ndarray | None) -> np.ndarray:
     """Starts of the spans that stand earlier, given the edges that come first in this document."""
     starts, edges = _may_repeat(codes, unique)
@@ -85,7 +93,8 @@ def _cut(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         rows = []
         for text, unique, own in zip(*batch, strict=True):
             words = (text or b"").split()
-            gone = covered(repeated_starts(coder.of(words), unique, own), SPAN, len(words))
+            starts = repeated_starts(coder.of(words), own_places(unique, text or b""), own)
+            gone = covered(starts, SPAN, len(words))
             edges = np.flatnonzero(np.diff(np.concatenate([[0], gone.astype(np.int8), [0]])))
             rows.append((len(words), int(gone.sum()), edges[::2], edges[1::2] - edges[::2],
                          b" ".join(words[i] for i in np.flatnonzero(~gone).tolist())))
@@ -109,7 +118,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # Every branch below reads all columns, so that they share one exchange.
     texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("_key"),
                         F.col("text").cast("binary").alias("_text"), *others).repartition("_key")
-    single = (texts.mapInPandas(_anchors, "key long, anchor long, at int")
+    single = (texts.mapInPandas(_anchors, "key long, anchor long, at long")
               .groupBy("anchor").agg(F.count("*").alias("n"), F.max("key").alias("_key"),
                                      F.max("at").alias("at"))
               .where("n = 1").groupBy("_key").agg(F.collect_list("at").alias("_found")))

@@ -24,7 +24,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeroom.llm.words import anchor_places, covered, scramble, window_codes
+from storeroom.llm.words import (
+    anchor_places,
+    covered,
+    own_places,
+    scramble,
+    tag_places,
+    window_codes,
+)
 
 SPAN = 50  # bytes
 ANCHOR = 16  # bytes
@@ -48,7 +55,7 @@ def _anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             at = at[np.flatnonzero(np.diff(at, prepend=-1))]
             ids.append(np.full(len(at), key, np.int64))
             anchors.append(groups[at].view(np.int64))
-            places.append(at.astype(np.int32))
+            places.append(tag_places(at, text))
         if ids:
             yield pd.DataFrame({"key": np.concatenate(ids), "anchor": np.concatenate(anchors),
                                 "at": np.concatenate(places)})
@@ -60,7 +67,7 @@ def _contexts(text: bytes, unique: np.ndarray | None) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(np.diff(at, prepend=-1))
     count = np.diff(first, append=len(at))
     alone = np.zeros(len(groups) + 1, bool)
-    alone[[] if unique is None else unique] = True
+    alone[own_places(unique, text)] = True
     shared = ~alone[at[first]]
     return first[shared], count[shared], groups[at[first[shared]]].view(np.int64)
 
@@ -278,7 +285,7 @@ def remove_shared_bytes(docs: DataFrame) -> DataFrame:
     texts = texts.repartition("key")
     # The join on frequent anchors would add this filter on its side only, and the exchange would
     # not be reused.
-    places = (texts.mapInPandas(_anchors, "key long, anchor long, at int")
+    places = (texts.mapInPandas(_anchors, "key long, anchor long, at long")
               .where("anchor is not null").groupBy("anchor").agg(F.count("*").alias("n"), F.max("key").alias("key"),
                                      F.max("at").alias("at")))
     single = places.where("n = 1").groupBy("key").agg(F.collect_list("at").alias("found"))

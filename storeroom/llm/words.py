@@ -68,6 +68,18 @@ def anchor_places(codes: np.ndarray, width: int) -> np.ndarray:
     return (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
+def tag_places(places: np.ndarray, text: bytes) -> np.ndarray:
+    """Places in a text, marked with its hash, for rows that may share their id with other texts."""
+    return places.astype(np.int64) | (xxhash.xxh32_intdigest(text) >> 1) << 32
+
+
+def own_places(tagged: np.ndarray | None, text: bytes) -> np.ndarray:
+    """The places that were tagged for this text."""
+    if tagged is None:
+        return np.empty(0, np.int64)
+    return tagged[tagged >> 32 == xxhash.xxh32_intdigest(text) >> 1] & 0xFFFFFFFF
+
+
 def covered(starts: np.ndarray, size: int, length: int) -> np.ndarray:
     """Which of ``length`` places lie in a window of ``size`` places that begins at a start."""
     edges = np.zeros(length + 1, np.int64)

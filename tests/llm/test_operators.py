@@ -114,6 +114,25 @@ def test_repeated_bytes_match_brute_force(spark, corpus):
         assert bytes(row["kept"]) == bytes(b for i, b in enumerate(text) if i not in gone)
 
 
+def test_texts_that_share_an_id_or_have_none_are_cut_each_by_itself(spark):
+    rng = random.Random(12)
+    shared, long, short = words(rng, 60), words(rng, 90), words(rng, 25)
+    rows = [(None, long, "k", 1), (None, short, "k", 1), (1, shared, "k", 1),
+            (4, long[::-1], "k", 1), (4, shared, "k", 1), (4, short[::-1], "k", 1),
+            (9, f"{short} {shared}", "k", 1)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    whole = {text: len(text.split()) for _, text, *_ in rows}
+    found = {(r["doc_id"], r["text"]): r["n_removed"]
+             for r in substrings.remove_repeats(docs).collect()}
+    assert found == {(doc, text): whole[text] if text == shared and doc == 4 or doc == 9 else 0
+                     for doc, text, *_ in rows}
+    removed = sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"])
+                     for r in suffixes.remove_shared_bytes(docs).collect())
+    assert removed == sorted(
+        (doc or 0, len(text), len(text) if text == shared and doc == 4 else
+         len(text) - 1 if doc == 9 else 0) for doc, text, *_ in rows)
+
+
 def test_strings_of_frequent_anchors_spread_and_stay_exact(spark, corpus, monkeypatch):
     monkeypatch.setattr(suffixes, "MOST_PLACES", 3)
     contexts = spark.createDataFrame([(i, 7, bytes([i]) + b"x" * 50) for i in range(40)],
