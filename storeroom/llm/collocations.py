@@ -26,8 +26,9 @@ LONGEST = 3  # words
 LEAST = 10  # occurrences of a candidate
 INSIDE = 50  # percent of a phrase's occurrences within one longer candidate that rule it out
 BEST = 2000  # phrases reported for each language
-CHUNK = 2 << 20  # bytes of text hashed at once, or one text if that is longer
+CHUNK = 1 << 19  # bytes of text hashed at once, or one text if that is longer
 GROUPED = 5_000_000  # fingerprints sorted at once before they are sent
+ROWS = 100_000  # rows handed to Spark at once
 
 #: Lower-cases A-Z; 10 ends a piece, 32 ends a word, and every other byte belongs to a word.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else 10 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b
@@ -103,22 +104,29 @@ def _empty_code(lang: str) -> int:
     return int(scramble(np.array([_salt(lang)], np.uint64)).view(np.int64)[0])
 
 
-def _grouped(codes: np.ndarray, checks: np.ndarray, docs: np.ndarray) -> pd.DataFrame:
-    """Equal fingerprints as one row with their number and a document that holds them."""
-    order = np.argsort(codes, kind="stable")
+def _grouped(columns: list[np.ndarray]) -> pd.DataFrame:
+    """Equal fingerprints as one row with their number and a document that holds them.
+
+    Takes the columns out of the list, so that each is freed as soon as it has been sorted.
+    """
+    codes, checks, docs = columns
+    columns.clear()
+    order = np.argsort(codes)
     codes, checks = codes[order], checks[order]
     new = np.ones(len(codes), bool)
     new[1:] = (codes[1:] != codes[:-1]) | (checks[1:] != checks[:-1])
     at = np.flatnonzero(new)
-    back = np.argsort(order[at])  # in the order of the texts, which packs well
-    return pd.DataFrame({"code": codes[at].view(np.int64)[back], "check": checks[at][back],
-                         "doc": docs[order[at]][back],
-                         "n": np.diff(np.append(at, len(codes)))[back]})
+    counts = np.diff(at, append=len(codes))
+    codes, checks, place = codes[at], checks[at], order[at]
+    del order, at, new
+    back = np.argsort(place)  # in the order of the texts, which packs well
+    return pd.DataFrame({"code": codes.view(np.int64)[back], "check": checks[back],
+                         "doc": docs[place[back]], "n": counts[back]})
 
 
 def _count(chunk: int, bits: int, in_full: bool,
            batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    parts: tuple[list[np.ndarray], ...] = ([], [], [])  # fingerprints, second ones, documents
     words: dict[str, list[int]] = {}  # a document of each language, and the number of its words
 
     def add(texts: list[bytes], langs: list[str], docs: list[int]) -> Iterator[pd.DataFrame]:
@@ -127,16 +135,21 @@ def _count(chunk: int, bits: int, in_full: bool,
         for i, n in enumerate(np.bincount(found.text_of, minlength=len(texts)).tolist()):
             words.setdefault(langs[i], [docs[i], 0])[1] += n
         checks = found.checks if in_full else (found.checks >> 48).astype(np.int16)
-        parts.append((found.codes, checks,
-                      np.array(docs, np.int64)[found.text_of[found.first]]))
-        if sum(len(part[0]) for part in parts) >= GROUPED:
+        parts[0].append(found.codes)
+        parts[1].append(checks)
+        parts[2].append(np.array(docs, np.int64)[found.text_of[found.first]])
+        if sum(map(len, parts[0])) >= GROUPED:
             yield from flush()
 
     def flush() -> Iterator[pd.DataFrame]:
-        if parts:
-            columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
-            parts.clear()
-            yield _grouped(*columns)
+        if parts[0]:
+            columns = []
+            for part in parts:
+                columns.append(np.concatenate(part))
+                part.clear()
+            rows = _grouped(columns)
+            for start in range(0, len(rows), ROWS):
+                yield rows.iloc[start:start + ROWS]
 
     for batch in batches:
         texts, langs, docs, held = [], [], [], 0
