@@ -45,8 +45,8 @@ def stream_customer_totals(spark: SparkSession, folder: str, out_folder: str | N
     then write the stored totals of matching shoppers."""
     target = _folder(spark, out_folder, "customer_totals")
     orders = fs.read_table_stream(spark, folder, "shop_orders", max_files)
-    fs.run_to_end(fs.customer_totals_stream(orders, f"{target}/log", f"{target}/checkpoint"))
-    totals = fs.latest_customer_totals(spark, f"{target}/log")
+    fs.run_to_end(fs.customer_totals_stream(orders, f"{target}/checkpoint"))
+    totals = fs.current_customer_totals(spark, f"{target}/checkpoint")
     shoppers = Store.read(spark, folder, ["shoppers"]).shoppers
     joined = shoppers.join(totals.select(
         "customer_id", F.col("total_orders").alias("_n"), F.col("lifetime_value").alias("_v"),
@@ -96,11 +96,12 @@ def stream_change_messages(spark: SparkSession, folder: str, out_folder: str | N
     """Produce log and notification rows of order patches and return decisions as a
     stream; then append them to the activity log and notifications."""
     target = _folder(spark, out_folder, "change_messages")
-    store = Store.read(spark, folder, ["shop_orders", "return_requests", "activity_log",
-                                       "notifications"])
+    store = Store.read(spark, folder, ["activity_log", "notifications"])
     feed = fs.read_table_stream(spark, folder, "store_feed", max_files)
-    fs.run_to_end(fs.change_messages_stream(feed, store.orders, store["return_requests"],
-                                            f"{target}/messages", f"{target}/checkpoint"))
+    orders, returns = (fs.read_table_stream(spark, folder, name)
+                       for name in ("shop_orders", "return_requests"))
+    fs.run_to_end(fs.change_messages_stream(feed, orders, returns, f"{target}/messages",
+                                            f"{target}/checkpoint"))
     messages = fs.latest_messages(spark, f"{target}/messages")
     ordered = messages.withColumn("_order", F.col("seq").cast("double"))
     logs = ordered.where(F.col("target") == "activity_log").select(

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from storeroom.functions.expressions import (
     half_up_ratio,
 )
 from storeroom.schemas import schema_of
+from storeroom.store import table_paths
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
@@ -44,15 +46,19 @@ def read_table_stream(spark: SparkSession, folder: str, table: str,
     """Stream the Parquet files of one store table found in ``folder``.
 
     Files named ``<table>.parquet`` in ``folder`` itself are picked up, or the part
-    files of a ``<table>.parquet`` directory.
+    files of a ``<table>.parquet`` directory, or of every directory that a snapshot's
+    list names for the table.  An absent table has no rows yet.
     """
-    reader = spark.readStream.schema(schema_of(table))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    path = f"{folder}/{table}.parquet"
-    if _is_folder(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
+    def files(path: str) -> DataFrame:
+        if _is_folder(spark, path):
+            return read_stream_dir(spark, path, table, max_files)
+        parent, name = path.rsplit("/", 1)
+        reader = spark.readStream.schema(schema_of(table)).option("pathGlobFilter", name)
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        return reader.parquet(parent)
+
+    return reduce(DataFrame.unionByName, map(files, table_paths(spark, folder, table)))
 
 
 def read_stream_dir(spark: SparkSession, path: str, table: str,
@@ -92,41 +98,42 @@ def land_feed(feed: DataFrame, landed_path: str, checkpoint: str,
 # ----------------------------------------------------------------- customer totals
 
 
-def customer_totals_stream(orders: DataFrame, log_path: str, checkpoint: str,
+def customer_totals_stream(orders: DataFrame, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Keep per-customer order count, amount sum and amount count current.
+    """Keep per-customer order counts and amount sums current.
 
-    Update mode: each micro-batch writes the customers it changed, tagged with
-    its batch id, to ``log_path``; :func:`latest_customer_totals` reads the
-    newest row per customer.  Nothing expires, so late orders still count.
+    The stream's state is the table of totals: up to two rows per customer, for orders
+    with and without an amount, which are replaced when an order arrives and read with
+    :func:`current_customer_totals`.  Nothing else is written, so storage follows the
+    number of customers and a replayed batch changes nothing.  Nothing expires, so late
+    orders still count.
     """
-    totals = (orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-              .agg(F.count(F.lit(1)).alias("total_orders"),
-                   F.sum("total_amount").alias("amount_sum"),
-                   F.count("total_amount").alias("amount_count")))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
-
-    writer = (totals.writeStream.outputMode("update").foreachBatch(write_batch)
+    totals = (orders.where(F.col("customer_id").isNotNull())
+              .withColumn("has_amount", F.col("total_amount").isNotNull())
+              .groupBy("customer_id", "has_amount")
+              .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("amount")))
+    writer = (totals.writeStream.outputMode("update").format("noop")
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def latest_customer_totals(spark: SparkSession, log_path: str) -> DataFrame:
-    """The newest totals per customer from the update log (rewritten batches are identical)."""
-    log = spark.read.parquet(log_path)
-    latest = log.groupBy("customer_id").agg(
-        F.max_by(F.struct("total_orders", "amount_sum", "amount_count"), "batch_id").alias("t"))
-    return latest.select(
-        "customer_id", F.col("t.total_orders").cast("long").alias("total_orders"),
-        F.col("t.amount_sum").alias("amount_sum"), F.col("t.amount_count").alias("amount_count")
-    ).select("customer_id", "total_orders",
-             F.coalesce(F.col("amount_sum"), F.lit(0)).cast(MONEY_SUM).alias("lifetime_value"),
-             F.coalesce(half_up_ratio("amount_sum", "amount_count", 2), F.lit(0))
-             .cast("decimal(10,2)").alias("avg_order_value"))
+def current_customer_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Totals per customer after the last finished batch of :func:`customer_totals_stream`."""
+    # The state names its columns after the sums and counts it keeps.
+    state = spark.read.format("statestore").load(checkpoint).select(
+        "key.customer_id", "key.has_amount", F.col("value.count").alias("orders"),
+        F.col("value.sum").alias("amount"))
+    totals = state.groupBy("customer_id").agg(
+        F.sum("orders").alias("total_orders"),
+        F.sum(F.when(F.col("has_amount"), F.col("amount"))).alias("amount_sum"),
+        F.sum(F.when(F.col("has_amount"), F.col("orders"))).alias("amount_count"))
+    return totals.select(
+        "customer_id", "total_orders",
+        F.coalesce(F.col("amount_sum"), F.lit(0)).cast(MONEY_SUM).alias("lifetime_value"),
+        F.coalesce(half_up_ratio("amount_sum", "amount_count", 2), F.lit(0))
+        .cast("decimal(10,2)").alias("avg_order_value"))
 
 
 # ----------------------------------------------------------------- stock alerts
@@ -251,7 +258,7 @@ MESSAGE_OUT = ("key_order_id long, seq long, target string, user_type string, us
 ORDER_STATE = "exists boolean, body string"
 _MESSAGE_FIELDS = ("seq", "ts", "kind", "set_status", "status", "set_shipping_status",
                    "shipping_status", "set_tracking_number", "return_id", "return_status",
-                   "r_status", "r_customer_id", "refund_amount", "r_exists")
+                   "r_status", "r_customer_id", "refund_amount")
 
 
 def _ne(a, b) -> bool:
@@ -290,7 +297,7 @@ def _replay(order_id: int, snapshot: dict, history: list[dict]) -> list[tuple]:
             out.extend(_order_effects(seq, ts, order_id, customer, old_status, old_ship, cur))
             continue
         status = row["return_status"]
-        if status not in RETURN_STATUSES or not row["r_exists"]:
+        if status not in RETURN_STATUSES:
             continue
         rid = str(int(row["return_id"]))
         old = returns.get(rid, row["r_status"])
@@ -327,11 +334,14 @@ def _messages_fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
     for pdf in batches:
         rows.extend(pdf.to_dict("records"))
     if st is None:
-        first = rows[0]
-        st = {"snapshot": {"exists": bool(first["o_exists"]), "status": _val(first["o_status"]),
-                           "ship": _val(first["o_ship"]),
-                           "customer": _val(first["o_customer_id"])},
+        st = {"snapshot": {"exists": False, "status": None, "ship": None, "customer": None},
               "history": []}
+    if not st["snapshot"]["exists"]:
+        known = next((row for row in rows if row["o_exists"]), None)
+        if known is not None:
+            st["snapshot"] = {"exists": True, "status": _val(known["o_status"]),
+                              "ship": _val(known["o_ship"]),
+                              "customer": _val(known["o_customer_id"])}
     seen = {h["seq"] for h in st["history"]}
     for row in rows:
         seq = int(row["seq"])
@@ -373,41 +383,39 @@ def change_messages_stream(feed: DataFrame, orders: DataFrame, returns: DataFram
                            available_now: bool = True) -> StreamingQuery:
     """Log and notification rows of the feed's order patches and return decisions.
 
-    Return decisions are routed to their return's order, so one per-order state
-    (current status and shipping status, its returns' statuses, the seqs already
-    applied) sees both kinds in seq order; an approval's order change restocks
-    and notifies like a patch.  Every micro-batch has its own folder in ``out_path``,
-    so a batch that is replayed replaces its rows.
+    ``orders`` and ``returns`` are streams too: the first micro-batch puts their rows into
+    the state of two joins, and later ones read only files that are new.  A return decision
+    finds its return and thereby its order; all messages then look for their order.  One
+    state per order that has messages (its first values and the changes so far) sees both
+    kinds in seq order, so an approval's order change notifies like a patch.  Every
+    micro-batch has its own folder in ``out_path``, so a batch that is replayed replaces
+    its rows.
     """
-    ret = returns.select(F.col("id").alias("return_id"), F.col("order_id").alias("r_order_id"),
+    ret = returns.select(F.col("id").alias("return_id"), F.col("order_id").alias("key_order_id"),
                          F.col("status").alias("r_status"),
-                         F.col("customer_id").alias("r_customer_id"), "refund_amount",
-                         F.lit(True).alias("r_exists"))
+                         F.col("customer_id").alias("r_customer_id"),
+                         F.col("refund_amount").cast("double").alias("refund_amount"))
     snap = orders.select(F.col("order_id").alias("key_order_id"),
                          F.col("status").alias("o_status"),
                          F.col("shipping_status").alias("o_ship"),
-                         F.col("customer_id").alias("o_customer_id"),
-                         F.lit(True).alias("o_exists"))
-    msgs = (feed.where(F.col("kind").isin("order_patch", "return_decision"))
-            .join(ret, "return_id", "left")
-            .withColumn("key_order_id", F.when(F.col("kind") == "order_patch", F.col("order_id"))
-                        .otherwise(F.col("r_order_id")))
-            .where(F.col("key_order_id").isNotNull())
-            .join(snap, "key_order_id", "left")
-            .withColumn("o_exists", F.coalesce("o_exists", F.lit(False)))
-            .withColumn("r_exists", F.coalesce("r_exists", F.lit(False)))
-            .select("key_order_id", "seq", "ts", "kind", "set_status", "status",
-                    "set_shipping_status", "shipping_status", "set_tracking_number",
-                    "return_id", "return_status", "r_status", "r_customer_id",
-                    F.col("refund_amount").cast("double").alias("refund_amount"), "r_exists",
-                    "o_status", "o_ship", "o_customer_id", "o_exists"))
-    out = msgs.groupBy("key_order_id").applyInPandasWithState(
-        _messages_fn, MESSAGE_OUT, ORDER_STATE, "update", GroupStateTimeout.NoTimeout)
+                         F.col("customer_id").alias("o_customer_id"))
+    patches = feed.where(F.col("kind") == "order_patch").select(
+        F.col("order_id").alias("key_order_id"), "seq", "ts", "kind", "set_status", "status",
+        "set_shipping_status", "shipping_status", "set_tracking_number")
+    decisions = (feed.where(F.col("kind") == "return_decision")
+                 .select("return_id", "seq", "ts", "kind", "return_status").join(ret, "return_id"))
+    # A decision counts for its return even if the order is unknown or comes later.
+    alone = decisions.withColumn("o_exists", F.lit(False))
+    placed = (patches.unionByName(decisions, allowMissingColumns=True).join(snap, "key_order_id")
+              .withColumn("o_exists", F.lit(True)))
+    out = (placed.unionByName(alone, allowMissingColumns=True).groupBy("key_order_id")
+           .applyInPandasWithState(_messages_fn, MESSAGE_OUT, ORDER_STATE, "append",
+                                   GroupStateTimeout.NoTimeout))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
-    writer = (out.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = (out.writeStream.outputMode("append").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from storeroom.plans import streams
 from storeroom.operators import rules
+from storeroom.schemas import schema_of
 from storeroom.store import Store, table_path
+from storeroom.streaming import feed_streams
 from tests.oracle import assert_same, duckdb_store, spark_rows
 
 
@@ -194,3 +197,76 @@ def test_customer_totals_stream_survives_restart(spark, sf001, scratch):
             .agg(F.count(F.lit(1)).alias("total_orders")))
     assert sorted(spark_rows(got.select("customer_id", "total_orders"))) == \
         sorted(spark_rows(want))
+
+
+def test_customer_totals_stay_as_small_as_the_customers(spark, scratch):
+    """Many batches leave one row per customer, and a replayed batch adds nothing."""
+    source, checkpoint = os.path.join(scratch, "orders"), os.path.join(scratch, "checkpoint")
+    for batch in range(4):
+        spark.range(batch * 6, batch * 6 + 6).selectExpr(
+            "id order_id", "id % 3 customer_id",
+            "if(id % 3 = 2, null, cast(id as decimal(10,2))) total_amount",
+        ).coalesce(1).write.mode("append").parquet(source)
+
+    def run():
+        orders = feed_streams.read_stream_dir(spark, source, "shop_orders", max_files=1)
+        feed_streams.run_to_end(feed_streams.customer_totals_stream(orders, checkpoint))
+        return sorted(spark_rows(feed_streams.current_customer_totals(spark, checkpoint)))
+
+    first = run()
+    assert [row[:2] for row in first] == [(0, 8), (1, 8), (2, 8)]
+    assert [float(row[2]) for row in first] == [84.0, 92.0, 0.0]
+    commits = os.path.join(checkpoint, "commits")
+    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    assert int(last) >= 3
+    for name in (last, f".{last}.crc"):  # the commit and its checksum
+        os.remove(os.path.join(commits, name))
+    assert run() == first
+    assert spark.read.format("statestore").load(checkpoint).count() == 3
+
+
+def test_change_message_stream_reads_each_order_once(spark, sf001, scratch):
+    """Orders and returns enter the state with the first batch; later batches read the feed only."""
+    src = _split_feed(spark, sf001)
+    feed, orders, returns = (
+        feed_streams.read_table_stream(spark, src, name, 1 if name == "store_feed" else None)
+        for name in ("store_feed", "shop_orders", "return_requests"))
+    query = feed_streams.change_messages_stream(
+        feed, orders, returns, os.path.join(scratch, "messages"),
+        os.path.join(scratch, "checkpoint"))
+    feed_streams.run_to_end(query)
+    read = [{source.description.rsplit("/", 1)[-1].split(".")[0]: source.numInputRows
+             for source in batch.sources} for batch in query.recentProgress]
+    assert len(read) >= 4 and read[0]["shop_orders"] and read[0]["return_requests"]
+    assert all(batch["shop_orders"] == batch["return_requests"] == 0 for batch in read[1:])
+
+
+def test_change_messages_of_orders_and_returns_that_come_later(spark, scratch):
+    """A decision counts without its order, and a message waits for an order that isn't there yet."""
+    at = datetime(2025, 1, 1)
+
+    def add(table, *rows):
+        spark.createDataFrame([{**dict.fromkeys(schema_of(table).names), **row} for row in rows],
+                              schema_of(table)).coalesce(1).write.mode("append").parquet(
+            os.path.join(scratch, table))
+
+    def run():
+        sources = (feed_streams.read_stream_dir(spark, os.path.join(scratch, name), name)
+                   for name in ("store_feed", "shop_orders", "return_requests"))
+        feed_streams.run_to_end(feed_streams.change_messages_stream(
+            *sources, os.path.join(scratch, "messages"), os.path.join(scratch, "checkpoint")))
+        rows = feed_streams.latest_messages(spark, os.path.join(scratch, "messages")).collect()
+        return sorted((row["seq"], row["kind"]) for row in rows)
+
+    add("store_feed",
+        {"seq": 1, "ts": at, "kind": "order_patch", "order_id": 7, "set_status": True,
+         "status": "Cancelled"},
+        {"seq": 2, "ts": at, "kind": "return_decision", "return_id": 5,
+         "return_status": "Approved"})
+    add("shop_orders", {"order_id": 8, "order_date": at, "status": "Pending"})
+    add("return_requests", {"id": 5, "order_id": 7, "status": "Requested", "created_at": at})
+    assert run() == [(2, "return_approved")]
+    add("shop_orders", {"order_id": 7, "order_date": at, "status": "Pending",
+                        "shipping_status": "Pending"})
+    assert run() == [(1, "order_cancelled"), (2, "order_cancelled"), (2, "return_approved"),
+                     (2, "shipping_update")]
