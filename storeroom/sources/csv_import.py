@@ -111,6 +111,19 @@ def import_csv(spark: SparkSession, table: DataFrame, table_name: str, path: str
     return append(table, rows), report, spark.read.parquet(f"{scratch}/skipped.parquet")
 
 
+def line_outcomes(table: DataFrame, scratch: str) -> DataFrame:
+    """What became of each line that :func:`import_csv` read, from the folder it worked in.
+
+    Returns ``line_no``, ``reason`` (NULL for lines that were stored) and the columns that the
+    header names, as they were stored; they are NULL for skipped lines.  An id is NULL, too, if
+    the line brought none.
+    """
+    lines = table.sparkSession.read.parquet(f"{scratch}/parsed.parquet")
+    return lines.select("line_no", F.col("_reason").alias("reason"), *[
+        F.when(F.col("_reason").isNull(), F.col(f.name).try_cast(f.dataType)).alias(f.name)
+        for f in table.schema.fields if f.name in lines.columns])
+
+
 def _with_ids(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Add ``key``: the id a row brings as ``_id``, else the next free one in line order."""
     used = table.select(F.col(key).cast("long").alias("id"))

@@ -19,7 +19,7 @@ from storeroom.operators import changes, insights
 from storeroom.plans import feed_jobs, io_jobs, maintenance, reports, summaries
 from storeroom.schemas import SchemaMismatch
 from storeroom.sources import compact, exports, invoices
-from storeroom.sources.csv_import import import_csv
+from storeroom.sources.csv_import import import_csv, line_outcomes
 from storeroom.store import Store, table_path
 from tests.oracle import assert_same, duckdb_store, spark_rows
 
@@ -157,6 +157,9 @@ def test_csv_import_keeps_ids_and_says_why_lines_are_skipped(spark, sf0001, scra
         ("Given", top + 50), ("Fresh", top + 51)}
     assert {(r["line_no"], r["reason"]) for r in skipped.collect()} == {
         (3, "duplicate_id"), (4, "duplicate_id"), (5, "bad_value:customer_id")}
+    lines = line_outcomes(shoppers, os.path.join(scratch, "stage")).orderBy("line_no").collect()
+    assert [(r["customer_id"], r["name"], r["reason"] is None) for r in lines] == [
+        (top + 50, "Given", True), (None, "Fresh", True), *[(None, None, False)] * 3]
 
 
 def test_csv_import_follows_file_order(spark, sf0001, scratch):
