@@ -2,10 +2,11 @@
 
 Every passage of every document queries an inverted index of the benchmark items. BM25 scores are
 taken as a share of what an item scores against itself, and all items above a threshold are
-retrieved: a passage is scored only if the largest weights of its words can reach the threshold,
-and then only in those blocks of items where they can. Retrieved items are verified by the word
-sequences that question and answer share with the document. Where the answer is only a guess, question
-and answer may also reach the share together.
+retrieved. Each item has key words, its heaviest, without enough of which no passage can reach the
+threshold; only their posting lists are read for every passage. Where they suffice, the block of items
+is scored if the largest weights of all the passage's words can reach the threshold in it. Retrieved
+items are verified by the word sequences that question and answer share with the document. Where the
+answer is only a guess, question and answer may also reach the share together.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -24,9 +26,11 @@ from storeroom.llm.words import WordCodes, window_codes
 CELL = 64  # a passage is two cells of this many words, so it holds each part of an item whole
 THRESHOLD = 0.5  # of the score that an item's part has against itself; below OVERLAP, which decides
 OVERLAP = 0.6  # of the question's, and of the answer's, word sequences
+LIGHT = 0.25  # of an item part's own score, at most, is left to words that aren't its key words
 SEQUENCE = 3
 ITEMS_PER_INDEX = 1024
 BLOCK = 8
+TABLE = 1 << 18  # weights of cells and item parts held at once
 K1, B = 1.2, 0.75
 
 WORDS = re.compile(r"\w+").findall
@@ -45,7 +49,10 @@ class ItemIndex:
     block_terms: list[np.ndarray]  # words of each block of parts
     block_weights: list[np.ndarray]  # their weights in each of its parts
     block_most: np.ndarray  # words x blocks
-    most: np.ndarray
+    key_lists: np.ndarray  # where each word's list of the parts that it is a key word of begins
+    key_parts: np.ndarray
+    key_weights: np.ndarray
+    needed: np.ndarray  # weight of key words without which a part can't reach the threshold
     item_of: np.ndarray
     ids: list[int]
     questions: list[np.ndarray]
@@ -92,7 +99,18 @@ class ItemIndex:
             weights[row, part[here] % BLOCK] = weight[here]
             block_terms.append(listed)
             block_weights.append(weights)
-        return cls(words, block_terms, block_weights, block_most, block_most.max(axis=1, initial=0.0), np.array(item_of, int), ids,
+        # Lightest words first, as long as they stay light together; the others are key words.
+        order = np.lexsort((weight, part))
+        sums = np.cumsum(weight[order])
+        firsts = np.searchsorted(part[order], part[order])
+        sums -= (sums - weight[order])[firsts] if len(order) else 0.0
+        key = np.zeros(len(order), bool)
+        key[order] = sums > LIGHT
+        rest = np.bincount(part[~key], weights=weight[~key], minlength=len(parts))
+        by_term = np.flatnonzero(key)[np.argsort(term[key], kind="stable")]
+        return cls(words, block_terms, block_weights, block_most,
+                   np.searchsorted(term[by_term], np.arange(len(words) + 1)), part[by_term],
+                   weight[by_term], THRESHOLD - rest - 1e-6, np.array(item_of, int), ids,
                    [sequences(coded(q)) for q in questions],
                    [sequences(coded(a)) for a in answers],
                    [sequences(coded(f"{q} {a}" if guess else ""))
@@ -103,22 +121,12 @@ class ItemIndex:
         words = WORDS((text or "").lower())
         if not words or not self.words:
             return
-        get = self.words.get
-        terms = np.fromiter((get(w, -1) for w in words), np.int64, len(words))
+        terms = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
         known = np.flatnonzero(terms >= 0)
-        pairs = np.unique(known // CELL * len(self.words) + terms[known])
-        cell, term = np.divmod(pairs, len(self.words))
-        bound = np.bincount(cell, weights=self.most[term], minlength=len(words) // CELL + 2)
-        if (bound[:-1] + bound[1:]).max() < THRESHOLD:
-            return
-        # The same bound for each block of parts; only blocks that reach the threshold are scored.
-        cells, first = np.unique(cell, return_index=True)
-        bounds = np.zeros((len(bound), self.block_most.shape[1]), np.float32)
-        bounds[cells] = np.add.reduceat(self.block_most[term], first, axis=0)
         best: dict[int, float] = {}
-        for at, block in zip(*np.nonzero(bounds[:-1] + bounds[1:] >= THRESHOLD), strict=True):
-            low, high = np.searchsorted(cell, [at, at + 2])
-            for part, score in self.scored(np.unique(term[low:high]), block):
+        for at, block in self.possible_blocks(known // CELL, terms[known]):
+            low, high = np.searchsorted(known, [at * CELL, (at + 2) * CELL])
+            for part, score in self.scored(np.unique(terms[known[low:high]]), block):
                 item = self.item_of[part]
                 best[item] = max(score, best.get(item, 0.0))
         if not best:
@@ -131,6 +139,30 @@ class ItemIndex:
             if min(shares) >= OVERLAP or len(whole) and np.isin(whole, here).mean() >= OVERLAP:
                 yield self.ids[item], min(score, 1.0), *shares
 
+    def possible_blocks(self, cell: np.ndarray, term: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Passages, by their first cell, and blocks that hold a part with enough key words.
+
+        Repeated words count each time, which may only add passages.
+        """
+        begin, end = self.key_lists[term], self.key_lists[term + 1]
+        keys = np.flatnonzero(end > begin)
+        cell, begin, sizes = cell[keys], begin[keys], (end - begin)[keys]
+        parts = len(self.needed)
+        step = max(1, TABLE // parts)  # cells looked at together; the last is also the next first
+        for first in range(0, int(cell[-1]) + 1 if len(cell) else 0, step):
+            low, high = np.searchsorted(cell, [first, first + step + 1])
+            size = sizes[low:high]
+            ends = np.cumsum(size)
+            listed = np.arange(ends[-1] if len(ends) else 0) + np.repeat(
+                begin[low:high] - ends + size, size)
+            rows = min(step, int(cell[-1]) + 1 - first) + 1
+            weights = np.bincount(
+                np.repeat(cell[low:high] - first, size) * parts + self.key_parts[listed],
+                weights=self.key_weights[listed], minlength=rows * parts).reshape(rows, parts)
+            at, part = np.nonzero(weights[:-1] + weights[1:] >= self.needed)
+            yield from sorted(set(zip((at + first).tolist(), (part // BLOCK).tolist(),
+                                      strict=True)))
+
     def scored(self, terms: np.ndarray, block: int) -> Iterator[tuple[int, float]]:
         """Parts of a block that these words give a score above the threshold."""
         terms = terms[self.block_most[terms, block] > 0]

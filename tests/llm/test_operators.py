@@ -246,6 +246,32 @@ def test_leaked_items_are_found_and_clean_texts_are_not(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(1, 50, 2)}
 
 
+@pytest.mark.parametrize("table", [1, 1 << 18])
+def test_key_words_lose_no_passage_above_the_threshold(monkeypatch, table):
+    """Every passage against every part, by all weights; some passages hold most of an item."""
+    monkeypatch.setattr(decontaminate, "TABLE", table)
+    rng = np.random.default_rng(5)
+    vocabulary = np.array([f"w{i}" for i in range(300)])
+    items = [vocabulary[rng.zipf(1.3, n) % 300] for n in rng.integers(1, 150, 60)]
+    index = decontaminate.ItemIndex.build(
+        list(range(60)), [" ".join(item) for item in items], [""] * 60, [True] * 60)
+    hits = 0
+    for item in items:
+        words = np.concatenate([vocabulary[rng.integers(0, 300, rng.integers(0, 200))],
+                                item[rng.random(len(item)) < 0.7], ["unknown"]])
+        terms = np.array([index.words.get(w, -1) for w in words])
+        known = np.flatnonzero(terms >= 0)
+        got = set(index.possible_blocks(known // decontaminate.CELL, terms[known]))
+        for at in range(len(words) // decontaminate.CELL + 1):
+            here = terms[at * decontaminate.CELL:(at + 2) * decontaminate.CELL]
+            for block, (listed, weights) in enumerate(
+                    zip(index.block_terms, index.block_weights, strict=True)):
+                if (weights[np.isin(listed, here)].sum(axis=0) >= decontaminate.THRESHOLD).any():
+                    hits += 1
+                    assert (at, block) in got
+    assert hits > 30
+
+
 def test_leaks_with_an_edited_or_missing_end_are_found(spark):
     rng = random.Random(9)
     question, answer = words(rng, 30), words(rng, 5).split()
