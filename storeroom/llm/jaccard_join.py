@@ -20,7 +20,7 @@ from zlib import compress, decompress
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeroom.llm.components import connected_components
@@ -30,6 +30,7 @@ SHINGLE = 5  # words
 SIMILAR = 80  # percent
 CELL_BITS = 21  # shingles share this many counters, whatever the size of the corpus
 SLICES = 64
+STEPS = 16  # in which counters are told apart, per octave
 LARGEST_SMALL = 16  # sizes above this have too many subsets at any cost
 BITMAP = 1024  # bits; a shingle flips one of them
 FILTER_BITS = 23  # of the filter of ids whose texts are compared, 1 MB
@@ -67,12 +68,16 @@ def _profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _rarity(profile: DataFrame) -> np.ndarray:
-    """Binary order of magnitude of every counter's total: 2 MB at any size of the corpus."""
+    """Every counter's total in steps of a sixteenth of an octave: 2 MB at any size of the corpus.
+
+    Rare shingles that share a counter add up to much the same total everywhere, so coarse steps
+    would hide the frequent ones among them.
+    """
     def total(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         counts = sum(np.frombuffer(decompress(c), np.uint32).astype(np.int64)
                      for c in rows["counts"])
-        return pd.DataFrame([{"slice": key[0], "counts": np.frexp(counts)[1].astype(
-            np.uint8).tobytes()}])
+        steps = np.minimum(np.round(STEPS * np.log2(counts + 1)), 255).astype(np.uint8)
+        return pd.DataFrame([{"slice": key[0], "counts": steps.tobytes()}])
 
     rows = (profile.where("slice is not null").select("slice", "counts").groupBy("slice")
             .applyInPandas(total, "slice int, counts binary").orderBy("slice").collect())
@@ -83,7 +88,7 @@ def _rarity(profile: DataFrame) -> np.ndarray:
 def rare_first(codes: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     """The codes in one order for all sets, by counter and then by code."""
     level = rarity[codes >> np.uint64(64 - CELL_BITS)].astype(np.uint64)
-    return codes[np.argsort(level << np.uint64(58) | codes >> np.uint64(6), kind="stable")]
+    return codes[np.argsort(level << np.uint64(56) | codes >> np.uint64(8), kind="stable")]
 
 
 def subset_keys(codes: np.ndarray) -> list[int]:
@@ -106,7 +111,7 @@ def _boundary(profile: DataFrame, rarity: np.ndarray) -> int:
                 lists = rare_first(codes, rarity)[:size - needed(size) + 1]
                 level = rarity[lists >> np.uint64(64 - CELL_BITS)].astype(float)
                 rows.append((size, float(sum(comb(size, k) for k in range(needed(size), size + 1))),
-                             float((2.0 ** level).sum())))
+                             float((2.0 ** (level / STEPS)).sum())))
             yield pd.DataFrame(rows, columns=["n", "subsets", "lists"])
 
     found = (profile.where("small is not null").select("small")
@@ -121,20 +126,16 @@ def _boundary(profile: DataFrame, rarity: np.ndarray) -> int:
     return boundary
 
 
-def _possible_pairs(pairs: DataFrame, profile: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sizes and bitmaps allow a link, each once.
+def _may_link() -> Column:
+    """Whether sizes and bitmaps of two sets, (n, bits_a) and (m, bits_b), allow a link.
 
     Sets of n and m shingles that link differ in at most (n + m) / 9 of them, and their bitmaps
     differ in no more bits than the sets in shingles.
     """
-    sets = profile.where("n > 0").select("key", "n", "bits")
-    both = (pairs.join(sets.toDF("b", "m", "bits_b"), "b").join(sets.toDF("a", "n", "bits_a"), "a"))
-    flips = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                        F.lit(0), lambda total, n: total + n)
-    size = F.col("n") + F.col("m")
-    return (both.where(f"100 * least(n, m) >= {SIMILAR} * greatest(n, m)")
-            .where((100 + SIMILAR) * flips <= (100 - SIMILAR) * size)
-            .select("a", "b").distinct().checkpoint())
+    flips = sum(F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i]))
+                for i in range(BITMAP // 64))
+    return (F.expr(f"100 * least(n, m) >= {SIMILAR} * greatest(n, m)")
+            & ((100 + SIMILAR) * flips <= (100 - SIMILAR) * (F.col("n") + F.col("m"))))
 
 
 def _with_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -161,7 +162,7 @@ def _with_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
     return texts.where(wanted(cell("key")))
 
 
-def _similar_pairs(pairs: DataFrame, profile: DataFrame, texts: DataFrame) -> DataFrame:
+def _similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose documents link."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder, last, one = WordCodes(), None, np.empty(0, np.uint64)
@@ -175,7 +176,7 @@ def _similar_pairs(pairs: DataFrame, profile: DataFrame, texts: DataFrame) -> Da
                 links.append(100 * both >= SIMILAR * (len(one) + len(two) - both) > 0)
             yield batch.loc[links, ["a", "b"]]
 
-    pairs = _possible_pairs(pairs, profile)
+    pairs = pairs.distinct().checkpoint()
     texts = _with_ids(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     with_b = pairs.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
     return (with_b.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
@@ -217,29 +218,32 @@ def near_copies(docs: DataFrame) -> DataFrame:
             if keys:
                 yield pd.DataFrame({"list": np.concatenate(keys), "doc": np.concatenate(ids)})
 
-    entries = texts.mapInPandas(postings, "list long, doc long")
-    heads = (entries.groupBy("list").agg(F.min("doc").alias("head"), F.count("*").alias("docs"))
-             .where("docs > 1").select("list", "head"))
-    lists = entries.join(heads, "list").checkpoint()
-    first = lists.where("doc <> head").select(F.col("head").alias("a"), F.col("doc").alias("b"))
-    links = _similar_pairs(first.distinct(), profile, texts).checkpoint()
+    members = Window.partitionBy("list")
+    lists = (texts.mapInPandas(postings, "list long, doc long")
+             .select("list", "doc", F.min("doc").over(members).alias("head"),
+                     F.count("*").over(members).alias("docs"))
+             .where("docs > 1").select("list", "doc", "head").checkpoint())
+    # An id has a set for each of its different texts.
+    sets = profile.where("n > 0").select("key", "n", "bits").repartition("key").distinct()
+    first = (lists.where("doc <> head").select(F.col("head").alias("a"), F.col("doc").alias("b"))
+             .distinct().join(sets.toDF("b", "m", "bits_b"), "b")
+             .join(sets.toDF("a", "n", "bits_a"), "a").where(_may_link()).select("a", "b"))
+    links = _similar_pairs(first, texts).checkpoint()
     groups = connected_components(links)
 
-    # Lists whose members are in several components still hold pairs to compare.
-    known = (profile.where("n > 0").groupBy(F.col("key").alias("doc")).agg(
-                 F.min("n").alias("low_n"), F.max("n").alias("n")).join(groups, F.col("doc") == F.col("node"), "left")
-             .select("doc", "low_n", "n", F.coalesce("component", "doc").alias("part")))
-    named = lists.join(known, "doc")
+    # Lists whose members are in several components still hold pairs to compare. Bitmaps go with
+    # the members, so that pairs which can't link are never written.
+    named = (lists.join(groups, F.col("doc") == F.col("node"), "left")
+             .select("list", "doc", "head", F.coalesce("component", "doc").alias("part")))
     open_ = (named.groupBy("list").agg(F.min("part").alias("low"), F.max("part").alias("high"))
              .where("low <> high").select("list"))
-    rest = named.join(open_, "list").where("doc <> head")
-    other = rest.select("list", F.col("doc").alias("b"), F.col("low_n").alias("low_m"),
-                        F.col("n").alias("m"), F.col("part").alias("other"))
-    pairs = (rest.join(other, "list")
-             .where("doc < b and part <> other")
-             .where(f"100 * least(n, m) >= {SIMILAR} * greatest(low_n, low_m)")
-             .select(F.col("doc").alias("a"), "b").distinct())
-    links = links.union(_similar_pairs(pairs, profile, texts))
+    rest = (named.join(open_, "list").where("doc <> head")
+            .join(sets.toDF("doc", "n", "bits_a"), "doc")
+            .select("list", "doc", "part", "n", "bits_a"))
+    pairs = (rest.join(rest.toDF("list", "b", "other", "m", "bits_b"), "list")
+             .where("doc < b and part <> other").where(_may_link())
+             .select(F.col("doc").alias("a"), "b"))
+    links = links.union(_similar_pairs(pairs, texts))
     groups = connected_components(links)
     return (profile.where("n is not null").join(groups, F.col("key") == F.col("node"), "left")
             .select(F.when(F.col("key") != NO_ID, F.col("key")).alias("doc_id"),

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+from zlib import compress
 
 import numpy as np
 import pytest
@@ -71,6 +72,14 @@ def test_near_copies_match_all_pairs(spark, corpus):
         i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_frequent_shingles_stand_out_in_crowded_counters(spark):
+    counts = np.full(1 << 15, 70, np.uint32)
+    counts[::1000] += 30
+    profile = spark.createDataFrame([(0, compress(counts.tobytes()))], "slice int, counts binary")
+    rarity = jaccard_join._rarity(profile)
+    assert rarity[::1000].min() > np.delete(rarity, np.s_[::1000]).max()
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)]
     random.Random(1).shuffle(links)
