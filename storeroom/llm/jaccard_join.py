@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeroom.llm.components import connected_components
-from storeroom.llm.words import ODD, WordCodes, scramble, window_codes
+from storeroom.llm.words import ODD, WordCodes, few_at_once, scramble, window_codes
 
 SHINGLE = 5  # words
 SIMILAR = 80  # percent
@@ -51,7 +51,7 @@ def needed(size: int) -> int:
 def _profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Set sizes, bitmaps and the small sets themselves; at the end, counters of all shingles."""
     coder, counts = WordCodes(), np.zeros(1 << CELL_BITS, np.int64)
-    for batch in batches:
+    for batch in few_at_once(batches):
         sets = [shingles(text, coder) for text in batch["text"]]
         if sets:
             counts += np.bincount(np.concatenate(sets) >> np.uint64(64 - CELL_BITS),
@@ -203,7 +203,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     def postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = WordCodes()
-        for batch in batches:
+        for batch in few_at_once(batches):
             keys, ids = [], []
             for key, text in zip(batch["key"], batch["text"], strict=True):
                 codes = shingles(text, coder)
@@ -238,11 +238,15 @@ def near_copies(docs: DataFrame) -> DataFrame:
     open_ = (named.groupBy("list").agg(F.min("part").alias("low"), F.max("part").alias("high"))
              .where("low <> high").select("list"))
     rest = (named.join(open_, "list").where("doc <> head")
-            .join(sets.toDF("doc", "n", "bits_a"), "doc")
-            .select("list", "doc", "part", "n", "bits_a"))
-    pairs = (rest.join(rest.toDF("list", "b", "other", "m", "bits_b"), "list")
-             .where("doc < b and part <> other").where(_may_link())
-             .select(F.col("doc").alias("a"), "b"))
+            .join(sets.toDF("doc", "n", "bits"), "doc")
+            .select("list", F.struct("doc", "part", "n", "bits").alias("member")))
+    # Both sides only rename the same struct, so Spark writes the members once.
+    pairs = (rest.toDF("list", "one").join(rest.toDF("list", "two"), "list")
+             .where("one.doc < two.doc and one.part <> two.part")
+             .select(F.col("one.doc").alias("a"), F.col("one.n").alias("n"),
+                     F.col("one.bits").alias("bits_a"), F.col("two.doc").alias("b"),
+                     F.col("two.n").alias("m"), F.col("two.bits").alias("bits_b"))
+             .where(_may_link()).select("a", "b"))
     links = links.union(_similar_pairs(pairs, texts))
     groups = connected_components(links)
     return (profile.where("n is not null").join(groups, F.col("key") == F.col("node"), "left")

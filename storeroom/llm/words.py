@@ -5,10 +5,13 @@ Texts come as UTF-8 bytes, so a word is a run of bytes other than ASCII white sp
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import xxhash
 
-MOST_CACHED = 1_000_000  # words whose codes one Python worker keeps
+MOST_CACHED = 100_000  # words whose codes one Python worker keeps
 ODD = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1
 
@@ -26,6 +29,13 @@ class WordCodes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+def few_at_once(batches: Iterator[pd.DataFrame], most: int = 500) -> Iterator[pd.DataFrame]:
+    """The same rows in batches of at most ``most``, so that what is made of them stays small."""
+    for batch in batches:
+        for start in range(0, max(len(batch), 1), most):
+            yield batch.iloc[start:start + most]
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly; different values stay different."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

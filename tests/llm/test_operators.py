@@ -10,6 +10,7 @@ import random
 from zlib import compress
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 
@@ -72,6 +73,13 @@ def test_near_copies_match_all_pairs(spark, corpus):
         i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_texts_are_profiled_a_few_at_once():
+    texts = pd.DataFrame({"key": range(1201), "text": [b"one two"] * 1201})
+    found = list(jaccard_join._profile(iter([texts, texts[:0]])))[:-1]
+    assert max(map(len, found)) <= 500
+    assert [key for part in found for key in part["key"]] == list(range(1201))
+
+
 def test_frequent_shingles_stand_out_in_crowded_counters(spark):
     counts = np.full(1 << 15, 70, np.uint32)
     counts[::1000] += 30
