@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,15 @@ from storeroom.functions.expressions import MONEY_SUM
 from storeroom.store import Store
 
 BLOCK = 200  # products of one buyer that a task pairs with as many others
+TASK_PAIRS = 2_000_000  # pairs that one task makes and counts in memory
+
+
+def pair_tasks(bought: DataFrame) -> int:
+    """Tasks over which the pairs of products with a common buyer are spread."""
+    n = F.col("count")
+    pairs = bought.groupBy("customer_id").count().agg(
+        F.sum((n * (n - 1) / 2).cast("double"))).first()[0]
+    return max(1, math.ceil((pairs or 0) / TASK_PAIRS))
 
 
 def also_bought(store: Store, most: int = 5, block: int = BLOCK) -> DataFrame:
@@ -17,6 +28,7 @@ def also_bought(store: Store, most: int = 5, block: int = BLOCK) -> DataFrame:
     Every order counts, whatever its status, and repeated orders by one customer count once.
     Ties go to the lower product_id.  A buyer's products are cut into blocks of about ``block``,
     and pairs of blocks are spread over all tasks, so a buyer of very many products fills none.
+    The number of tasks follows the number of pairs, which is many times that of the orders.
     """
     bought = (store.orders.where("customer_id is not null")
               .join(store.products.select("product_id"), "product_id", "left_semi")
@@ -30,7 +42,10 @@ def also_bought(store: Store, most: int = 5, block: int = BLOCK) -> DataFrame:
                        every.alias("other"))
     second = own.select("customer_id", F.col("product_id").alias("b"),
                         F.col("block").alias("other"), every.alias("block"))
-    pairs = (first.join(second, ["customer_id", "block", "other"]).where("a < b")
+    blocked = ["customer_id", "block", "other"]
+    tasks = pair_tasks(bought)
+    pairs = (first.repartition(tasks, *blocked)
+             .join(second.repartition(tasks, *blocked), blocked).where("a < b")
              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_buyers")))
     both = pairs.select(F.explode(F.array(
         F.struct(F.col("a").alias("product_id"), F.col("b").alias("other_product_id")),

@@ -76,6 +76,13 @@ def test_blocks_of_products_change_no_pair(spark, sf0001, block):
     assert same_rows(habits.also_bought(store, block=block), habits.also_bought(store))
 
 
+def test_tasks_follow_the_pairs_of_products(spark, monkeypatch):
+    monkeypatch.setattr(habits, "TASK_PAIRS", 100)
+    bought = spark.range(60).selectExpr("id % 2 customer_id", "id product_id")
+    assert habits.pair_tasks(bought) == 9  # 2 buyers of 30 products make 870 pairs
+    assert habits.pair_tasks(bought.limit(0)) == 1
+
+
 def test_checkouts_reach_log_and_totals(spark, sf0001, scratch):
     before = Store.read(spark, sf0001)
     report = feed_jobs.checkout_order_effects(spark, sf0001, out_folder=scratch).collect()
