@@ -3,7 +3,8 @@
 Each table is rewritten to a new location, never over its input: range
 partitioned on its time column (or its key) into at most as many files as it
 had (one at least), each file sorted, so later date filters skip whole files
-and row groups.  Row counts are taken from the written files.
+and row groups.  Files are limited in rows too, as the task that writes one
+sorts all its rows.  Row counts are taken from the written files.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from storeroom.schemas import TABLE_KEY, TABLE_TIME
 from storeroom.store import open_table, table_path
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+TARGET_FILE_ROWS = 3_000_000  # well-packed columns take ten times their file size in a sort
 
 
 def compact_table(spark: SparkSession, folder: str, table: str, out_folder: str) -> dict:
@@ -26,16 +28,18 @@ def compact_table(spark: SparkSession, folder: str, table: str, out_folder: str)
                           F.col("_metadata.file_size").alias("b")).distinct()
     stats = files.agg(F.count(F.lit(1)).alias("n"), F.sum("b").alias("bytes")).first()
     files_in = int(stats["n"] or 0)
-    wanted = max(1, math.ceil((stats["bytes"] or 0) / TARGET_FILE_BYTES))
-    n_out = min(max(files_in, 1), wanted)
-    sort_col = TABLE_TIME.get(table, TABLE_KEY[table])
     data = open_table(spark, folder, table)
+    rows_in = data.count()
+    wanted = max(1, math.ceil((stats["bytes"] or 0) / TARGET_FILE_BYTES),
+                 math.ceil(rows_in / TARGET_FILE_ROWS))
+    n_out = min(max(files_in, 1), wanted)
+    # The key parts rows of the same time, so that they may fill several files.
+    order = [F.col(c).asc_nulls_last() for c in dict.fromkeys(
+        (TABLE_TIME.get(table, TABLE_KEY[table]), TABLE_KEY[table]))]
     target = table_path(out_folder, table)
-    (data.repartitionByRange(n_out, F.col(sort_col).asc_nulls_last())
-     .sortWithinPartitions(F.col(sort_col).asc_nulls_last())
+    (data.repartitionByRange(n_out, *order).sortWithinPartitions(*order)
      .write.mode("errorifexists").parquet(target))
     written = spark.read.parquet(target)
-    rows_in = data.count()
     rows_out = written.count()
     files_out = written.select(F.col("_metadata.file_path")).distinct().count()
     return {"table_name": table, "rows_in": rows_in, "rows_out": rows_out,

@@ -330,6 +330,18 @@ def test_imported_orders_get_their_effects(spark, sf0001, scratch):
     assert s1 == (max(s0 - 1, 0) if s0 is not None and s0 > 0 else s0)
 
 
+def test_compaction_limits_the_rows_of_a_file(spark, scratch, monkeypatch):
+    monkeypatch.setattr(compact, "TARGET_FILE_ROWS", 100)
+    rows = spark.range(400).selectExpr("id activity_id", "'x' details",
+                                       "timestamp_ntz '2024-01-01 00:00:00' created_at")
+    rows.repartition(8).write.parquet(table_path(f"{scratch}/in", "activity_log"))
+    row = compact.compact_table(spark, f"{scratch}/in", "activity_log", f"{scratch}/out")
+    assert (row["rows_in"], row["rows_out"]) == (400, 400)
+    written = spark.read.parquet(table_path(f"{scratch}/out", "activity_log"))
+    sizes = [r["count"] for r in written.groupBy("_metadata.file_path").count().collect()]
+    assert 4 <= len(sizes) <= 8 and max(sizes) < 200
+
+
 def test_compaction_never_adds_files(spark, odd, scratch):
     out = os.path.join(scratch, "compact")
     files_in = spark.read.parquet(table_path(odd, "activity_log")).select(
