@@ -15,10 +15,14 @@ from storeroom.store import Store
 
 
 def export_table(df: DataFrame, path: str) -> int:
-    """Write ``df`` as JSON lines under ``path``; return the number of rows written."""
+    """Write ``df`` as JSON lines under ``path``; return the number of rows written.
+
+    The field names stand in every line, so the files are compressed (gzip).
+    """
     seen = Observation()
     observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+    (observed.write.mode("errorifexists").option("ignoreNullFields", "false")
+     .option("compression", "gzip").json(path))
     return int(seen.get["rows"])
 
 

@@ -342,6 +342,14 @@ def test_compaction_limits_the_rows_of_a_file(spark, scratch, monkeypatch):
     assert 4 <= len(sizes) <= 8 and max(sizes) < 200
 
 
+def test_exports_are_compressed(spark, scratch):
+    rows = spark.range(1000).selectExpr("id", "cast(null as string) nothing")
+    assert exports.export_table(rows, f"{scratch}/numbers") == 1000
+    files = [f for f in os.listdir(f"{scratch}/numbers") if f.startswith("part-")]
+    assert files and all(f.endswith(".json.gz") for f in files)
+    assert compact.same_rows(spark.read.schema(rows.schema).json(f"{scratch}/numbers"), rows)
+
+
 def test_compaction_never_adds_files(spark, odd, scratch):
     out = os.path.join(scratch, "compact")
     files_in = spark.read.parquet(table_path(odd, "activity_log")).select(
