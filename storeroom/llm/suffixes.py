@@ -1,35 +1,40 @@
 """Removal of byte sequences that also stand in a document with a smaller id.
 
-Equal strings share their anchor, the 16-byte group of smallest hash in them, so strings whose
-anchor stands once in the corpus are unique and drop out first. For every other anchor, the bytes
-around it that can belong to a repeated string (its context) go to one place, where a suffix array
-over all contexts of a chunk brings equal strings together. It is sorted in two stages: only
-suffixes smaller than their successor are sorted directly, and scans over the buckets of first
-bytes induce the order of the rest. Neighbours whose common prefix is long enough are copies, and
-the smallest id among them keeps the string.
-
-An anchor that stands in very many places would fill more than one chunk. Its strings are grouped one
-by one instead, each with its smallest id, so they spread over all tasks and equal ones still meet.
-
-Texts are shuffled once, by document; the joins reuse that exchange.
+Equal strings share their anchor, the 16-byte group of smallest hash in them. The bytes around an
+anchor that can belong to a string with it are its context. Every context is first announced by
+hashes of its anchor and its bytes, without its text: documents are dealt into parts, and each part
+sends one packed message to each of as many tables of anchors. Strings whose anchor has only one
+context in the corpus need no comparison, and of equal contexts only the one of smallest id does.
+
+The remaining contexts of an anchor go to one place, where a suffix array over all contexts of a
+chunk brings equal strings together. It is sorted in two stages: only suffixes smaller than their
+successor are sorted directly, and scans over the buckets of first bytes induce the order of the
+rest. Neighbours whose common prefix is long enough are copies, and the smallest id among them
+keeps the string.
+
+An anchor that stands in very many contexts would fill more than one chunk. Its strings are grouped
+one by one instead, each with its smallest id, so they spread over all tasks and equal ones still
+meet.
+
+Texts are shuffled once, by part; all steps reuse that exchange.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeroom.llm.words import (
+    ODD,
     anchor_places,
     covered,
-    own_places,
     scramble,
-    tag_places,
     window_codes,
 )
 
@@ -37,53 +42,145 @@ SPAN = 50  # bytes
 ANCHOR = 16  # bytes
 CHUNK = 2_000_000  # bytes of contexts in one suffix array
 MOST_PLACES = CHUNK // (2 * SPAN - ANCHOR)  # of one anchor; their contexts fit in one chunk
+MESSAGE = 1 << 14  # bytes of text that a message from a part to a table of anchors stands for
+TOGETHER = 1 << 16  # bytes of short texts hashed at once
+KEPT, GONE, ASKED = range(3)  # what is known of a context before texts are compared
 NO_ID = -(1 << 63)  # stands for a NULL id, which comes before all others
+NOWHERE = np.empty(0, np.int64)
 BYTE_CODES = scramble(np.arange(1, 257, dtype=np.uint64))
 
 
-def _anchored(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all byte groups, and for each span the place of its anchor among them."""
-    groups = window_codes(BYTE_CODES[np.frombuffer(text, np.uint8)], ANCHOR)
-    return groups, anchor_places(groups, SPAN - ANCHOR + 1)
+def _contexts(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Of each context: text, first string, number of strings, anchor code and own code."""
+    ends = np.cumsum([len(t) for t in texts])
+    begins = np.concatenate([[0], ends[:-1]])
+    codes = BYTE_CODES[np.frombuffer(b"".join(texts), np.uint8)]
+    groups = window_codes(codes, ANCHOR)
+    at = anchor_places(groups, SPAN - ANCHOR + 1)
+    inside = np.ones(len(codes), bool)  # strings that don't run into the next text
+    for begin, end in zip(begins.tolist(), ends.tolist(), strict=True):
+        inside[max(begin, end - SPAN + 1):end] = False
+    inside = np.flatnonzero(inside[:len(at)])
+    new = np.flatnonzero(np.diff(at[inside], prepend=-1))
+    first, count = inside[new], np.diff(new, append=len(inside))
+    # The first and the last string cover the whole context.
+    strings = window_codes(codes, SPAN)
+    own = scramble(strings[first] * np.uint64(ODD) + strings[first + count - 1]
+                   + count.astype(np.uint64))
+    text = np.searchsorted(begins, first, side="right") - 1
+    return text, first - begins[text], count, groups[at[first]], own
+
+
+class Part:
+    """The documents of one part in a fixed order, and their contexts.
+
+    ``lead`` is the first of the contexts equal to each one here, which has the smallest key.
+    ``sent`` are these first ones in the order of their tables. Every step finds the same order.
+    """
 
-
-def _anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        ids, anchors, places = [], [], []
-        for key, text in zip(batch["key"], batch["text"], strict=True):
-            groups, at = _anchored(text)
-            at = at[np.flatnonzero(np.diff(at, prepend=-1))]
-            ids.append(np.full(len(at), key, np.int64))
-            anchors.append(groups[at].view(np.int64))
-            places.append(tag_places(at, text))
-        if ids:
-            yield pd.DataFrame({"key": np.concatenate(ids), "anchor": np.concatenate(anchors),
-                                "at": np.concatenate(places)})
-
-
-def _contexts(text: bytes, unique: np.ndarray | None) -> tuple[np.ndarray, ...]:
-    """First span, number of spans and anchor code of each context that may repeat."""
-    groups, at = _anchored(text)
-    first = np.flatnonzero(np.diff(at, prepend=-1))
-    count = np.diff(first, append=len(at))
-    alone = np.zeros(len(groups) + 1, bool)
-    alone[own_places(unique, text)] = True
-    shared = ~alone[at[first]]
-    return first[shared], count[shared], groups[at[first[shared]]].view(np.int64)
-
-
-def _around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        ids, anchors, contexts = [], [], []
-        for key, text, unique in zip(batch["key"], batch["text"], batch["found"], strict=True):
-            first, count, anchor = _contexts(text, unique)
-            ids.append(np.full(len(first), key, np.int64))
-            anchors.append(anchor)
-            contexts += [text[a:b] for a, b in zip(first.tolist(), (first + count + SPAN - 1)
-                                                   .tolist(), strict=True)]
-        if ids:
-            yield pd.DataFrame({"key": np.concatenate(ids), "anchor": np.concatenate(anchors),
-                                "context": contexts})
+    def __init__(self, rows: pd.DataFrame, parts: int):
+        docs = sorted(zip(rows["key"].tolist(), rows["text"].tolist(), strict=True))
+        self.docs = docs
+        found, held = [], 0
+        for i, (_, text) in enumerate(docs):
+            held += len(text)
+            if held >= TOGETHER or i == len(docs) - 1:
+                start = found[-1][0] if found else 0
+                found.append((i + 1, start, _contexts([text for _, text in docs[start:i + 1]])))
+                held = 0
+        self.doc = np.concatenate([start + columns[0] for _, start, columns in found])
+        self.first, self.count, anchor, self.code = (
+            np.concatenate(column) for column in zip(*(f[2][1:] for f in found), strict=True))
+        self.key = np.array([key for key, _ in docs], np.int64)[self.doc]
+        self.table = (anchor >> np.uint64(32)).astype(np.int64) % parts
+        self.anchor = (anchor & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        order = np.argsort(self.code, kind="stable")
+        new = np.flatnonzero(np.diff(self.code[order]) != 0) + 1
+        new = np.concatenate([[0], new]) if len(order) else new
+        self.lead = np.empty(len(order), np.int64)
+        self.lead[order] = np.repeat(order[new], np.diff(new, append=len(order)))
+        sent = np.flatnonzero(self.lead == np.arange(len(order)))
+        self.sent = sent[np.argsort(self.table[sent], kind="stable")]
+
+    def states(self, found: pd.DataFrame) -> np.ndarray:
+        """What the tables answered for each context."""
+        found = found[found["answer"].notna()].sort_values("table")
+        state = np.zeros(len(self.lead), np.int8)
+        if len(found):
+            state[self.sent] = np.concatenate([_unpacked(a) for a in found["answer"]])
+        return np.where(self.key > self.key[self.lead], GONE, state[self.lead])
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """Integers by place of their bytes, so that the zeros of small ones stand together."""
+    return values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(body: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(body, np.uint8).reshape(8, -1).T).view(np.int64)[:, 0]
+
+
+def _packed_states(states: np.ndarray) -> bytes:
+    return bytes([len(states) % 4]) + np.packbits(
+        np.stack([states & 1, states >> 1], axis=1).astype(np.uint8).ravel()).tobytes()
+
+
+def _unpacked(answer: bytes) -> np.ndarray:
+    bits = np.unpackbits(np.frombuffer(answer, np.uint8, offset=1)).reshape(-1, 2)
+    bits = bits[:len(bits) - (-answer[0] % 4)]
+    return (bits[:, 0] | bits[:, 1] << 1).astype(np.int8)
+
+
+def _announce(parts: int, key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """One message to each table: anchors, codes and keys of the contexts that belong there."""
+    part = Part(rows, parts)
+    tables = part.table[part.sent]
+    cuts = np.flatnonzero(np.diff(tables)) + 1
+    return pd.DataFrame([
+        (int(key[0]), int(part.table[at[0]]), part.anchor[at].astype(np.uint32).tobytes(),
+         part.code[at].tobytes(), _planes(np.diff(part.key[at], prepend=0)))
+        for at in np.split(part.sent, cuts) if len(at)],
+        columns=["part", "table", "anchors", "codes", "keys"])
+
+
+def _answer(rows: pd.DataFrame) -> pd.DataFrame:
+    """For each context of a table whether it is kept, gone, or has to be compared with others."""
+    anchor = np.concatenate([np.frombuffer(a, np.uint32) for a in rows["anchors"]])
+    code = np.concatenate([np.frombuffer(c, np.uint64) for c in rows["codes"]])
+    key = np.concatenate([np.cumsum(_from_planes(k)) for k in rows["keys"]])
+    order = np.argsort(anchor, kind="stable")
+    same = anchor[order][1:] == anchor[order][:-1]
+    order = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
+    order = order[np.lexsort((key[order], code[order], anchor[order]))]
+    states = np.full(len(anchor), KEPT, np.int8)
+    if len(order):
+        other = np.concatenate([[True], np.diff(anchor[order].astype(np.int64)) != 0])
+        new = other | np.concatenate([[True], code[order][1:] != code[order][:-1]])
+        at = np.flatnonzero(new)
+        lowest = np.repeat(key[order[at]], np.diff(at, append=len(order)))
+        at = np.flatnonzero(other)
+        contexts = np.repeat(np.add.reduceat(new.astype(np.int64), at),
+                             np.diff(at, append=len(order)))
+        states[order] = np.where(key[order] > lowest, GONE, np.where(contexts > 1, ASKED, KEPT))
+    sizes = [len(a) // 4 for a in rows["anchors"]]
+    return pd.DataFrame({
+        "part": rows["part"], "table": rows["table"],
+        "answer": [_packed_states(s) for s in np.split(states, np.cumsum(sizes)[:-1])]})
+
+
+def _around(parts: int, rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+    """The texts of the contexts that have to be compared."""
+    if not len(rows):
+        return pd.DataFrame({"key": [], "anchor": [], "context": []})
+    part = Part(rows, parts)
+    asked = np.sort(part.sent)
+    asked = asked[part.states(found)[asked] == ASKED]
+    ends = part.first + part.count + SPAN - 1
+    return pd.DataFrame({
+        "key": part.key[asked], "anchor": part.table[asked] << 32 | part.anchor[asked],
+        "context": [part.docs[doc][1][a:b] for doc, a, b in zip(
+            part.doc[asked].tolist(), part.first[asked].tolist(), ends[asked].tolist(),
+            strict=True)]})
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
@@ -218,45 +315,59 @@ def _keepers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield solved(rows)
 
 
-def removed_bytes(text: bytes, unique: np.ndarray | None, contexts: np.ndarray | None,
-                  masks: np.ndarray | None) -> np.ndarray:
-    """Which bytes go, given what this document keeps of the contexts that it has first."""
-    first, count, _ = _contexts(text, unique)
-    kept = {} if contexts is None else dict(zip(contexts.tolist(), masks.tolist(), strict=True))
-    starts = []
-    for a, n in zip(first.tolist(), count.tolist(), strict=True):
-        code = xxhash.xxh3_64_intdigest(text[a:a + n + SPAN - 1])
-        mask = kept.get(code - (1 << 64) if code >> 63 else code)
-        if mask is None:  # the strings of frequent anchors are kept one by one
-            mask = 0
-            for i in range(n if kept else 0):
-                code = xxhash.xxh3_64_intdigest(text[a + i:a + i + SPAN])
-                mask |= (kept.get(code - (1 << 64) if code >> 63 else code, 0) & 1) << i
-        if mask != (1 << n) - 1:
-            starts += [a + i for i in range(n) if not mask >> i & 1]
-    return covered(np.array(starts, np.int64), SPAN, len(text))
-
-
-def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for text, *found in zip(batch["text"], batch["found"], batch["contexts"], batch["masks"],
-                                strict=True):
-            gone = removed_bytes(text, *found)
-            edges = np.flatnonzero(np.diff(np.concatenate([[0], gone.astype(np.int8), [0]])))
-            kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
-            rows.append((len(text), int(gone.sum()), edges[::2], edges[1::2] - edges[::2], kept))
-        out = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "starts", "lengths", "kept"])
-        yield pd.concat([batch["key"].reset_index(drop=True), out], axis=1)
+def _stays(text: bytes, count: int, kept: dict[int, int]) -> int:
+    """Bit i says that this document keeps the i-th string of a context that was compared."""
+    def code(part: bytes) -> int:
+        value = xxhash.xxh3_64_intdigest(part)
+        return value - (1 << 64) if value >> 63 else value
+
+    mask = kept.get(code(text))
+    if mask is None:  # the strings of frequent anchors are kept one by one
+        mask = sum((kept.get(code(text[i:i + SPAN]), 0) & 1) << i for i in range(count))
+    return mask
+
+
+def _cut(parts: int, rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+    """What is left of each document of a part."""
+    out = []
+    if len(rows):
+        part = Part(rows, parts)
+        states = part.states(found)
+        masks = found[found["answer"].isna()]
+        kept: dict[int, dict[int, int]] = {}
+        for key, context, mask in zip(masks["key"].tolist(), masks["context"].tolist(),
+                                      masks["mask"].tolist(), strict=True):
+            kept.setdefault(key, {})[context] = mask
+        edges = np.searchsorted(part.doc, np.arange(len(part.docs) + 1)).tolist()
+        for (key, text), low, high in zip(part.docs, edges, edges[1:], strict=False):
+            first, count, state = (a[low:high] for a in (part.first, part.count, states))
+            if not state.any():
+                out.append((key, len(text), 0, NOWHERE, NOWHERE, text))
+                continue
+            gone = state == GONE
+            # The strings of these contexts follow each other without a gap.
+            starts = [np.repeat(first[gone] - np.cumsum(count[gone]) + count[gone], count[gone])
+                      + np.arange(count[gone].sum())]
+            for at in np.flatnonzero(state == ASKED).tolist():
+                a, n = int(first[at]), int(count[at])
+                mask = _stays(text[a:a + n + SPAN - 1], n, kept.get(key, {}))
+                if mask != (1 << n) - 1:
+                    starts.append(np.array([a + i for i in range(n) if not mask >> i & 1]))
+            cut = covered(np.concatenate(starts), SPAN, len(text))
+            runs = np.flatnonzero(np.diff(np.concatenate([[0], cut.astype(np.int8), [0]])))
+            left = np.frombuffer(text, np.uint8)[~cut].tobytes()
+            out.append((key, len(text), int(cut.sum()), runs[::2], runs[1::2] - runs[::2], left))
+    return pd.DataFrame(out, columns=["key", "n_bytes", "n_removed", "starts", "lengths", "kept"])
 
 
 def spread_contexts(contexts: DataFrame, places: DataFrame) -> DataFrame:
     """Distinct contexts with their smallest key: anchor, context, key.
 
-    ``places`` counts the places of each anchor (anchor, n, key, at). Contexts of anchors with more
-    than MOST_PLACES are cut into their strings of 50 bytes, each under an anchor of its own.
+    ``places`` counts the contexts of each anchor (anchor, n, key, at). Those of anchors with more
+    than MOST_PLACES are cut into their strings of 50 bytes, each under an anchor of its own. The
+    result is partitioned by anchor.
     """
-    # Key and place are read too, so that Spark reuses the exchange that finds unique anchors.
+    # Key and place are read too, so that Spark reuses the exchange of the contexts.
     frequent = (places.where((F.col("n") > MOST_PLACES) & F.col("key").isNotNull()
                              & F.col("at").isNotNull())
                 .select("anchor", F.lit(True).alias("frequent")))
@@ -267,7 +378,7 @@ def spread_contexts(contexts: DataFrame, places: DataFrame) -> DataFrame:
                 F.when(F.col("frequent"), strings).otherwise(F.array("context"))).alias("context"))
             .withColumn("anchor", F.when(F.col("frequent"), F.xxhash64("anchor", "context"))
                         .otherwise(F.col("anchor")))
-            .groupBy("anchor", "context").agg(F.min("key").alias("key")))
+            .repartition("anchor").groupBy("anchor", "context").agg(F.min("key").alias("key")))
 
 
 def remove_shared_bytes(docs: DataFrame) -> DataFrame:
@@ -282,22 +393,36 @@ def remove_shared_bytes(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("key"),
                         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    texts = texts.repartition("key")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Parts and tables both grow with the root of the corpus, so messages keep their size.
+    parts = max(ceil((size / MESSAGE) ** 0.5), 1)
+
+    def part(key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+
+    texts = texts.withColumn("part", part("key")).repartition("part")
+    answers = (texts.groupBy("part").applyInPandas(
+        lambda key, rows: _announce(parts, key, rows),
+        "part int, table int, anchors binary, codes binary, keys binary")
+        .groupBy("table").applyInPandas(_answer, "part int, table int, answer binary"))
     # The join on frequent anchors would add this filter on its side only, and the exchange would
     # not be reused.
-    places = (texts.mapInPandas(_anchors, "key long, anchor long, at long")
-              .where("anchor is not null").groupBy("anchor").agg(F.count("*").alias("n"), F.max("key").alias("key"),
-                                     F.max("at").alias("at")))
-    single = places.where("n = 1").groupBy("key").agg(F.collect_list("at").alias("found"))
-    marked = texts.join(single, "key", "left")
-    around = marked.mapInPandas(_around, "key long, anchor long, context binary")
-    kept = (spread_contexts(around, places)
-            .repartition("anchor").sortWithinPartitions("anchor")
-            .mapInPandas(_keepers, "key long, context long, mask long")
-            .groupBy("key").agg(F.collect_list(F.struct("context", "mask")).alias("own"))
-            .select("key", F.col("own.context").alias("contexts"), F.col("own.mask").alias("masks")))
-    cut = marked.join(kept, "key", "left").mapInPandas(
-        _cut, "key long, n_bytes long, n_removed long, starts array<long>, lengths array<long>,"
-              " kept binary")
+    around = (texts.groupBy("part").cogroup(answers.groupBy("part"))
+              .applyInPandas(lambda rows, found: _around(parts, rows, found),
+                             "key long, anchor long, context binary")
+              .where("anchor is not null").repartition("anchor"))
+    places = around.groupBy("anchor").agg(F.count("*").alias("n"), F.max("key").alias("key"),
+                                          F.max(F.length("context")).alias("at"))
+    masks = (spread_contexts(around, places).sortWithinPartitions("anchor")
+             .mapInPandas(_keepers, "key long, context long, mask long"))
+    # Numbers are never NULL here, as pandas would make them floats and round the codes.
+    none = F.lit(0).cast("long")
+    found = (answers.select("*", none.alias("key"), none.alias("context"), none.alias("mask"))
+             .union(masks.select(part("key"), F.lit(0), F.lit(None).cast("binary"), "key",
+                                 "context", "mask")))
+    cut = texts.groupBy("part").cogroup(found.groupBy("part")).applyInPandas(
+        lambda rows, found: _cut(parts, rows, found),
+        "key long, n_bytes long, n_removed long, starts array<long>, lengths array<long>,"
+        " kept binary")
     return cut.withColumn("doc_id", F.when(F.col("key") != NO_ID, F.col("key"))).select(
         "doc_id", "n_bytes", "n_removed", "starts", "lengths", "kept")

@@ -161,6 +161,21 @@ def test_strings_of_frequent_anchors_spread_and_stay_exact(spark, corpus, monkey
     test_repeated_bytes_match_brute_force(spark, corpus)
 
 
+def test_only_different_contexts_of_an_anchor_are_compared():
+    # Made-up texts: 40 copies, one with another end, and one that shares nothing.
+    rng = random.Random(5)
+    text, other = words(rng, 80).encode(), words(rng, 80).encode()
+    texts = [text] * 40 + [text[:-1] + b"#", other]
+    rows = pd.DataFrame({"key": range(42), "text": texts})
+    deals = [rows[rows["key"] % 3 == part] for part in range(3)]
+    sent = pd.concat([suffixes._announce(3, (part,), deal) for part, deal in enumerate(deals)])
+    answers = pd.concat([suffixes._answer(table) for _, table in sent.groupby("table")])
+    compared = pd.concat([suffixes._around(3, deal, answers[answers["part"] == part])
+                          for part, deal in enumerate(deals)])
+    assert set(compared["key"]) == {0, 40}
+    assert compared["context"].str.len().sum() < 4 * suffixes.SPAN
+
+
 @pytest.mark.parametrize("alphabet", [2, 3, 256])
 def test_suffix_order_brings_equal_strings_together(alphabet):
     rng = np.random.RandomState(alphabet)
