@@ -22,6 +22,7 @@ Texts are shuffled once, by part; all steps reuse that exchange.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -413,8 +414,17 @@ def remove_shared_bytes(docs: DataFrame) -> DataFrame:
               .where("anchor is not null").repartition("anchor"))
     places = around.groupBy("anchor").agg(F.count("*").alias("n"), F.max("key").alias("key"),
                                           F.max(F.length("context")).alias("at"))
-    masks = (spread_contexts(around, places).sortWithinPartitions("anchor")
-             .mapInPandas(_keepers, "key long, context long, mask long"))
+    # Only contexts that are cut into strings move again; the others are already in place.
+    frequent = places.where((F.col("n") > MOST_PLACES) & F.col("key").isNotNull()
+                            & F.col("at").isNotNull())
+    marked = around.join(F.broadcast(frequent.select("anchor", F.lit(True).alias("frequent"))),
+                         "anchor", "left")
+    columns = ["anchor", "context", "key"]
+    masks = reduce(DataFrame.union, [
+        rows.select(columns).sortWithinPartitions("anchor")
+        .mapInPandas(_keepers, "key long, context long, mask long")
+        for rows in (marked.where("frequent is null"),
+                     spread_contexts(marked.where("frequent").select(columns), places))])
     # Numbers are never NULL here, as pandas would make them floats and round the codes.
     none = F.lit(0).cast("long")
     found = (answers.select("*", none.alias("key"), none.alias("context"), none.alias("mask"))
