@@ -20,7 +20,7 @@ from storeroom.plans import feed_jobs, io_jobs, maintenance, reports, summaries
 from storeroom.schemas import SchemaMismatch
 from storeroom.sources import compact, exports, invoices
 from storeroom.sources.csv_import import import_csv, line_outcomes
-from storeroom.store import Store, table_path
+from storeroom.store import Store, open_table, table_path
 from tests.oracle import assert_same, duckdb_store, spark_rows
 
 
@@ -192,7 +192,7 @@ def test_return_requests_reach_notices_and_log(spark, odd, scratch):
     for name, key, column, text in (
             ("notifications", "notification_id", "message", "admin_message"),
             ("activity_log", "activity_id", "details", "log_details")):
-        new = spark.read.parquet(table_path(scratch, name))
+        new = open_table(spark, scratch, name)
         added = new.where(F.col(key) > store[name].agg(F.max(key)).first()[0])
         assert new.count() == store[name].count() + rows.count()
         assert _same(added.select(column), rows.select(text))
