@@ -15,7 +15,7 @@ each micro-batch land exactly once in the result.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import pandas as pd
@@ -253,128 +253,91 @@ def latest_stock_summaries(spark: SparkSession, log_path: str) -> DataFrame:
 
 # ----------------------------------------------------------------- change messages
 
-MESSAGE_OUT = ("key_order_id long, seq long, target string, user_type string, user_id long, "
-               "kind string, text string, created_at timestamp_ntz")
-ORDER_STATE = "exists boolean, body string"
-_MESSAGE_FIELDS = ("seq", "ts", "kind", "set_status", "status", "set_shipping_status",
-                   "shipping_status", "set_tracking_number", "return_id", "return_status",
-                   "r_status", "r_customer_id", "refund_amount")
+ORDER_BITS = 6  # 64 neighbouring orders share one state, as every call of Python costs its time
+MESSAGES = ("array<struct<seq: long, target: string, user_type: string, user_id: long, kind: string,"
+            " text: string, created_at: string>>")
+_MESSAGE_FIELDS = ("seq", "target", "user_type", "user_id", "kind", "text", "created_at")
 
 
 def _ne(a, b) -> bool:
     return a is not None and b is not None and a != b
 
 
-def _val(x):
-    if x is None or x is pd.NA or x is pd.NaT:
-        return None
-    if isinstance(x, float) and pd.isna(x):
-        return None
-    if hasattr(x, "item"):
-        return x.item()
-    return x
-
+def _replay(order: dict | None, changes: Iterable[dict]) -> list[tuple]:
+    """All messages of one order's changes, replayed from its first values in seq order.
 
-def _replay(order_id: int, snapshot: dict, history: list[dict]) -> list[tuple]:
-    """All messages of one order's changes, replayed from its snapshot in seq order."""
-    exists = snapshot["exists"]
-    cur = {"status": snapshot["status"], "ship": snapshot["ship"]}
-    customer = snapshot["customer"]
-    returns: dict[str, str] = {}
+    Changes and values lack the fields that are NULL.  ``order`` is None while it is unknown.
+    """
+    cur = {"status": (order or {}).get("status"), "ship": (order or {}).get("ship")}
+    returns: dict[int, str] = {}
     out = []
-    for row in sorted(history, key=lambda r: r["seq"]):
-        seq, ts = row["seq"], pd.Timestamp(row["ts"])
+    for row in sorted(changes, key=lambda r: r["seq"]):
+        seq, ts = row["seq"], row.get("ts")
+        old_status, old_ship = cur["status"], cur["ship"]
         if row["kind"] == "order_patch":
-            flags = [bool(row["set_status"]), bool(row["set_shipping_status"]),
-                     bool(row["set_tracking_number"])]
-            if not any(flags) or not exists:
+            if order is None:
                 continue
-            old_status, old_ship = cur["status"], cur["ship"]
-            if flags[0]:
-                cur["status"] = row["status"]
-            if flags[1]:
-                cur["ship"] = row["shipping_status"]
-            out.extend(_order_effects(seq, ts, order_id, customer, old_status, old_ship, cur))
+            if row.get("set_status"):
+                cur["status"] = row.get("status")
+            if row.get("set_shipping_status"):
+                cur["ship"] = row.get("shipping_status")
+            out.extend(_order_effects(seq, ts, order, old_status, old_ship, cur))
             continue
-        status = row["return_status"]
+        status = row.get("return_status")
         if status not in RETURN_STATUSES:
             continue
-        rid = str(int(row["return_id"]))
-        old = returns.get(rid, row["r_status"])
+        rid, customer = row["return_id"], row.get("r_customer_id")
+        old = returns.get(rid, row.get("r_status"))
         returns[rid] = status
-        r_customer = None if row["r_customer_id"] is None else int(row["r_customer_id"])
         if old == "Requested" and status == "Approved":
-            if exists:
-                old_status, old_ship = cur["status"], cur["ship"]
+            if order is not None:
                 cur["ship"] = "Returned"
-                out.extend(_order_effects(seq, ts, order_id, customer, old_status, old_ship, cur))
-            amount = row["refund_amount"]
+                out.extend(_order_effects(seq, ts, order, old_status, old_ship, cur))
+            amount = row.get("refund_amount")
             text = (None if amount is None else
                     f"Your return #{rid} has been approved. Refund: ₹{amount:.2f}")
-            out.append((seq, "notifications", "customer", r_customer, "return_approved", text, ts))
+            out.append((seq, "notifications", "customer", customer, "return_approved", text, ts))
         elif old == "Requested" and status == "Rejected":
-            out.append((seq, "notifications", "customer", r_customer, "return_rejected",
+            out.append((seq, "notifications", "customer", customer, "return_rejected",
                         f"Your return request #{rid} has been rejected", ts))
     return out
 
 
 def _messages_fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    """Keep one order's change history; emit all of its messages, replayed in seq order.
+    """Keep the change histories of neighbouring orders; emit all messages of those that changed.
 
     A message that arrives after a higher seq is still replayed at its place, and
-    a redelivered seq is kept once, so the latest emission per order is exact.
+    a redelivered seq is kept once, so the latest emission per order is exact.  An order
+    is emitted even without messages, as earlier ones may have disappeared.
     """
-    order_id = int(key[0])
-    if state.exists:
-        _, body = state.get
-        st = json.loads(body)
-    else:
-        st = None
-    rows = []
+    known = json.loads(state.get[0]) if state.exists else {}
+    touched = {}
     for pdf in batches:
-        rows.extend(pdf.to_dict("records"))
-    if st is None:
-        st = {"snapshot": {"exists": False, "status": None, "ship": None, "customer": None},
-              "history": []}
-    if not st["snapshot"]["exists"]:
-        known = next((row for row in rows if row["o_exists"]), None)
-        if known is not None:
-            st["snapshot"] = {"exists": True, "status": _val(known["o_status"]),
-                              "ship": _val(known["o_ship"]),
-                              "customer": _val(known["o_customer_id"])}
-    seen = {h["seq"] for h in st["history"]}
-    for row in rows:
-        seq = int(row["seq"])
-        if seq in seen:
-            continue
-        seen.add(seq)
-        entry = {f: _val(row[f]) for f in _MESSAGE_FIELDS}
-        entry["seq"] = seq
-        entry["ts"] = str(pd.Timestamp(row["ts"]))
-        st["history"].append(entry)
-    state.update((st["snapshot"]["exists"], json.dumps(st)))
-    # A marker row (no target) records this emission even when it holds no message,
-    # so an order whose messages all disappeared still has a latest emission.
-    out = [(None, None, None, None, None, None, None)]
-    out.extend(_replay(order_id, st["snapshot"], st["history"]))
-    frame = pd.DataFrame(out, columns=["seq", "target", "user_type", "user_id", "kind", "text",
-                                       "created_at"]).astype({"user_id": "Int64",
-                                                              "seq": "Int64"})
-    frame.insert(0, "key_order_id", order_id)
-    yield frame
-
-
-def _order_effects(seq, ts, order_id, customer, old_status, old_ship, st):
+        for name, body in zip(pdf["subject"].tolist(), pdf["change"].tolist(), strict=True):
+            change = json.loads(body)
+            order = change.pop("order", None)
+            kept = touched[name] = known.setdefault(name, {"order": None, "changes": {}})
+            if kept["order"] is None:
+                kept["order"] = order
+            kept["changes"].setdefault(str(change["seq"]), change)
+    state.update((json.dumps(known),))
+    yield pd.DataFrame({"subject": list(touched), "messages": [
+        json.dumps([dict(zip(_MESSAGE_FIELDS, message, strict=True))
+                    for message in _replay(kept["order"], kept["changes"].values())])
+        for kept in touched.values()]})
+
+
+def _order_effects(seq, ts, order, old_status, old_ship, cur):
     effects = []
-    customer = None if customer is None else int(customer)
-    cancelled = _ne(old_status, "Cancelled") and st["status"] == "Cancelled"
-    returned = _ne(old_ship, "Returned") and st["ship"] == "Returned"
+    customer = order.get("customer")
+    cancelled = _ne(old_status, "Cancelled") and cur["status"] == "Cancelled"
+    returned = _ne(old_ship, "Returned") and cur["ship"] == "Returned"
     if cancelled or returned:
         effects.append((seq, "activity_log", "system", customer, "order_cancelled",
-                        f"Order #{order_id} cancelled/returned", ts))
-    if _ne(old_ship, st["ship"]):
+                        f"Order #{order['id']} cancelled/returned", ts))
+    if _ne(old_ship, cur["ship"]):
         effects.append((seq, "notifications", "customer", customer, "shipping_update",
-                        f"Your order #{order_id} status: {st['ship']}", ts))
+                        f"Your order #{order['id']} status: {cur['ship']}", ts))
     return effects
 
 
@@ -385,32 +348,38 @@ def change_messages_stream(feed: DataFrame, orders: DataFrame, returns: DataFram
 
     ``orders`` and ``returns`` are streams too: the first micro-batch puts their rows into
     the state of two joins, and later ones read only files that are new.  A return decision
-    finds its return and thereby its order; all messages then look for their order.  One
-    state per order that has messages (its first values and the changes so far) sees both
+    finds its return and thereby its order; all messages then look for their order.  The
+    state of each order that has messages (its first values and the changes so far) sees both
     kinds in seq order, so an approval's order change notifies like a patch.  Every
     micro-batch has its own folder in ``out_path``, so a batch that is replayed replaces
     its rows.
     """
-    ret = returns.select(F.col("id").alias("return_id"), F.col("order_id").alias("key_order_id"),
+    ret = returns.select(F.col("id").alias("return_id"), "order_id",
                          F.col("status").alias("r_status"),
                          F.col("customer_id").alias("r_customer_id"),
                          F.col("refund_amount").cast("double").alias("refund_amount"))
-    snap = orders.select(F.col("order_id").alias("key_order_id"),
-                         F.col("status").alias("o_status"),
-                         F.col("shipping_status").alias("o_ship"),
-                         F.col("customer_id").alias("o_customer_id"))
+    snap = orders.select("order_id", F.struct(
+        F.col("order_id").alias("id"), "status", F.col("shipping_status").alias("ship"),
+        F.col("customer_id").alias("customer")).alias("order"))
+    ts = F.col("ts").cast("string").alias("ts")
     patches = feed.where(F.col("kind") == "order_patch").select(
-        F.col("order_id").alias("key_order_id"), "seq", "ts", "kind", "set_status", "status",
-        "set_shipping_status", "shipping_status", "set_tracking_number")
+        "order_id", "seq", ts, "kind", "set_status", "status", "set_shipping_status",
+        "shipping_status")
     decisions = (feed.where(F.col("kind") == "return_decision")
-                 .select("return_id", "seq", "ts", "kind", "return_status").join(ret, "return_id"))
+                 .select("return_id", "seq", ts, "kind", "return_status").join(ret, "return_id"))
     # A decision counts for its return even if the order is unknown or comes later.
-    alone = decisions.withColumn("o_exists", F.lit(False))
-    placed = (patches.unionByName(decisions, allowMissingColumns=True).join(snap, "key_order_id")
-              .withColumn("o_exists", F.lit(True)))
-    out = (placed.unionByName(alone, allowMissingColumns=True).groupBy("key_order_id")
-           .applyInPandasWithState(_messages_fn, MESSAGE_OUT, ORDER_STATE, "append",
-                                   GroupStateTimeout.NoTimeout))
+    changes = (patches.unionByName(decisions, allowMissingColumns=True).join(snap, "order_id")
+               .unionByName(decisions, allowMissingColumns=True))
+    # Returns without an order are told apart by their own id.
+    subject = F.coalesce(F.col("order_id").cast("string"), F.concat(F.lit("return "), "return_id"))
+    out = (changes.select(
+        F.shiftright(F.coalesce("order_id", "return_id"), ORDER_BITS).alias("neighbours"),
+        subject.alias("subject"),
+        F.to_json(F.struct(*[c for c in changes.columns if c != "order_id"])).alias("change"))
+        .groupBy("neighbours")
+        .applyInPandasWithState(_messages_fn, "subject string, messages string", "known string",
+                                "append", GroupStateTimeout.NoTimeout)
+        .select("subject", F.from_json("messages", MESSAGES).alias("messages")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
@@ -424,8 +393,6 @@ def change_messages_stream(feed: DataFrame, orders: DataFrame, returns: DataFram
 
 def latest_messages(spark: SparkSession, out_path: str) -> DataFrame:
     """Each order's messages from the latest micro-batch that touched it."""
-    log = spark.read.parquet(out_path)
-    latest = log.groupBy("key_order_id").agg(F.max("batch_id").alias("batch_id"))
-    return (log.join(latest, ["key_order_id", "batch_id"], "left_semi")
-            .where(F.col("target").isNotNull())
-            .select("seq", "target", "user_type", "user_id", "kind", "text", "created_at"))
+    return (spark.read.parquet(out_path).groupBy("subject")
+            .agg(F.max_by("messages", "batch_id").alias("messages")).select(F.inline("messages"))
+            .withColumn("created_at", F.col("created_at").cast("timestamp_ntz")))

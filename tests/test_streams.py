@@ -270,3 +270,32 @@ def test_change_messages_of_orders_and_returns_that_come_later(spark, scratch):
                         "shipping_status": "Pending"})
     assert run() == [(1, "order_cancelled"), (2, "order_cancelled"), (2, "return_approved"),
                      (2, "shipping_update")]
+
+
+def test_change_messages_of_neighbouring_orders_share_a_state(spark, scratch):
+    """Sixty-four orders take one call of Python; a return without an order still gives messages."""
+    at = datetime(2025, 1, 1)
+    tables = {
+        "store_feed": [{"seq": i, "ts": at, "kind": "order_patch", "order_id": i,
+                        "set_shipping_status": True, "shipping_status": "Shipped"}
+                       for i in range(64)]
+        + [{"seq": 64, "ts": at, "kind": "return_decision", "return_id": 5,
+            "return_status": "Rejected"}],
+        "shop_orders": [{"order_id": i, "order_date": at, "shipping_status": "Pending"}
+                        for i in range(64)],
+        "return_requests": [{"id": 5, "status": "Requested", "created_at": at}]}
+    for name, rows in tables.items():
+        spark.createDataFrame([{**dict.fromkeys(schema_of(name).names), **row} for row in rows],
+                              schema_of(name)).coalesce(1).write.parquet(
+            os.path.join(scratch, name))
+    query = feed_streams.change_messages_stream(
+        *(feed_streams.read_stream_dir(spark, os.path.join(scratch, name), name)
+          for name in tables), os.path.join(scratch, "messages"),
+        os.path.join(scratch, "checkpoint"))
+    feed_streams.run_to_end(query)
+    states = [operator.numRowsTotal for operator in query.recentProgress[-1].stateOperators
+              if operator.operatorName == "applyInPandasWithState"]
+    assert states == [1]
+    rows = feed_streams.latest_messages(spark, os.path.join(scratch, "messages")).collect()
+    assert sorted((row["seq"], row["kind"]) for row in rows) == [
+        *((i, "shipping_update") for i in range(64)), (64, "return_rejected")]
