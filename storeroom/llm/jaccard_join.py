@@ -6,9 +6,10 @@ which the larger has n shingles have a subset of ceil(0.8 n) in common. Large se
 through inverted lists of their rarest shingles, one of which any similar set must hold. The size
 at which the join changes over is the one of least cost, counted from the data.
 
-A list of near copies isn't expanded into all pairs. Its members are first compared with one of
-them. Members that this puts into one component need no further comparison, so only pairs
-between components follow.
+Documents of equal sets are linked by a hash of the set, and only the one of smallest id is compared
+with others. A list of near copies isn't expanded into all pairs. Its members are first compared
+with one of them. Members that this puts into one component need no further comparison, so only
+pairs between components follow.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from zlib import compress, decompress
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,21 +52,21 @@ def needed(size: int) -> int:
 
 def _profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Set sizes, bitmaps and the small sets themselves; at the end, counters of all shingles."""
-    coder, counts = WordCodes(), np.zeros(1 << CELL_BITS, np.int64)
+    coder, counts = WordCodes(), np.zeros(1 << CELL_BITS, np.uint32)
     for batch in few_at_once(batches):
         sets = [shingles(text, coder) for text in batch["text"]]
-        if sets:
-            counts += np.bincount(np.concatenate(sets) >> np.uint64(64 - CELL_BITS),
-                                  minlength=len(counts))
+        for codes in sets:  # in place, as a table of new counts would take 16 MB for each batch
+            np.add.at(counts, (codes >> np.uint64(64 - CELL_BITS)).view(np.int64), np.uint32(1))
         yield pd.DataFrame({
             "key": batch["key"], "n": [len(s) for s in sets], "slice": None, "counts": None,
+            "equal": [xxhash.xxh3_64_intdigest(s) - (1 << 63) for s in sets],
             "bits": [np.packbits(np.bincount(s & np.uint64(BITMAP - 1), minlength=BITMAP)
                                  .astype(np.uint8) & 1).view(np.int64) for s in sets],
             "small": [s.view(np.int64) if 0 < len(s) <= LARGEST_SMALL else None for s in sets]})
     yield pd.DataFrame({
-        "key": None, "n": None, "small": None, "bits": None, "slice": range(SLICES),
-        "counts": [compress(part.astype(np.uint32).tobytes(), 1)
-                   for part in np.split(counts, SLICES)]})
+        "key": None, "n": None, "equal": None, "small": None, "bits": None,
+        "slice": range(SLICES),
+        "counts": [compress(part.tobytes(), 1) for part in np.split(counts, SLICES)]})
 
 
 def _rarity(profile: DataFrame) -> np.ndarray:
@@ -195,7 +197,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("key"),
                         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     profile = texts.mapInPandas(
-        _profile, "key long, n int, small array<long>, bits array<long>, slice int,"
+        _profile, "key long, n int, equal long, small array<long>, bits array<long>, slice int,"
                   " counts binary").checkpoint()
     rarity = _rarity(profile)
     boundary = _boundary(profile, rarity)
@@ -223,17 +225,22 @@ def near_copies(docs: DataFrame) -> DataFrame:
              .select("list", "doc", F.min("doc").over(members).alias("head"),
                      F.count("*").over(members).alias("docs"))
              .where("docs > 1").select("list", "doc", "head").checkpoint())
-    # An id has a set for each of its different texts.
-    sets = profile.where("n > 0").select("key", "n", "bits").repartition("key").distinct()
+    # An id has a set for each of its different texts. Equal sets are in the same lists, so the
+    # smallest id of each stands for all, and the head of a list is one of these.
+    alike = (profile.where("n > 0").select("key", "n", "equal", "bits")
+             .withColumn("first", F.min("key").over(Window.partitionBy("equal", "n"))))
+    copies = alike.where("key <> first").select(F.col("key").alias("a"), F.col("first").alias("b"))
+    sets = alike.where("key = first").select("key", "n", "bits").repartition("key").distinct()
     first = (lists.where("doc <> head").select(F.col("head").alias("a"), F.col("doc").alias("b"))
              .distinct().join(sets.toDF("b", "m", "bits_b"), "b")
              .join(sets.toDF("a", "n", "bits_a"), "a").where(_may_link()).select("a", "b"))
-    links = _similar_pairs(first, texts).checkpoint()
+    links = copies.union(_similar_pairs(first, texts)).checkpoint()
     groups = connected_components(links)
 
     # Lists whose members are in several components still hold pairs to compare. Bitmaps go with
     # the members, so that pairs which can't link are never written.
-    named = (lists.join(groups, F.col("doc") == F.col("node"), "left")
+    named = (lists.join(sets.select(F.col("key").alias("doc")), "doc", "left_semi")
+             .join(groups, F.col("doc") == F.col("node"), "left")
              .select("list", "doc", "head", F.coalesce("component", "doc").alias("part")))
     open_ = (named.groupBy("list").agg(F.min("part").alias("low"), F.max("part").alias("high"))
              .where("low <> high").select("list"))

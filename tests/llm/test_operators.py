@@ -73,6 +73,22 @@ def test_near_copies_match_all_pairs(spark, corpus):
         i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_equal_sets_are_linked_without_their_texts(spark, monkeypatch):
+    """Of forty copies each of two similar texts, one pair of texts is compared."""
+    compared, similar = [], jaccard_join._similar_pairs
+
+    def count(pairs, texts):
+        compared.append(pairs.distinct().count())
+        return similar(pairs, texts)
+
+    monkeypatch.setattr(jaccard_join, "_similar_pairs", count)
+    text = " ".join(f"w{i}" for i in range(100))
+    docs = spark.createDataFrame([(i, text + " end" * (i % 2)) for i in range(80)],
+                                 "doc_id long, text string")
+    assert {row["component_id"] for row in jaccard_join.near_copies(docs).collect()} == {0}
+    assert sum(compared) == 1
+
+
 def test_texts_are_profiled_a_few_at_once():
     texts = pd.DataFrame({"key": range(1201), "text": [b"one two"] * 1201})
     found = list(jaccard_join._profile(iter([texts, texts[:0]])))[:-1]
